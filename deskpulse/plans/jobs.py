@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.operators import reports
+from deskpulse.operators import enrich, quality, reports
 from deskpulse.sources import tables
 
 
@@ -80,3 +80,62 @@ def open_backlog_by_department(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def agent_monthly_workload(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.agent_monthly_workload(tables.tickets(spark, base_dir))
+
+
+# Data quality
+
+
+def check_missing(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_missing(tables.tickets(spark, base_dir))
+
+
+def check_allowed_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_allowed_values(tables.tickets(spark, base_dir))
+
+
+def check_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_duplicates(tables.tickets(spark, base_dir))
+
+
+def check_date_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.check_date_order(tables.tickets(spark, base_dir))
+
+
+def sla_by_priority(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.sla_by_priority(tables.tickets(spark, base_dir))
+
+
+def validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.validation_report(tables.tickets(spark, base_dir))
+
+
+def invalid_value_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.invalid_value_rows(tables.tickets(spark, base_dir))
+
+
+def reversed_date_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.reversed_date_rows(tables.tickets(spark, base_dir))
+
+
+def derived_column_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.derived_column_audit(tables.tickets(spark, base_dir), tables.sla_targets(spark, base_dir))
+
+
+def ticket_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.ticket_column_profile(tables.tickets(spark, base_dir))
+
+
+def duplicate_ticket_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_ticket_ids(tables.tickets(spark, base_dir))
+
+
+def quarantine_invalid_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.quarantine_invalid_tickets(tables.tickets(spark, base_dir))
+
+
+def clean_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.clean_tickets(tables.tickets(spark, base_dir), tables.sla_targets(spark, base_dir))
+
+
+def derive_sla_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich.derive_sla_columns(tables.tickets(spark, base_dir), tables.sla_targets(spark, base_dir))
