@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.operators import enrich, quality, reports
+from deskpulse.operators import agents, enrich, quality, reports
 from deskpulse.sources import tables
 
 
@@ -139,3 +139,34 @@ def clean_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def derive_sla_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.derive_sla_columns(tables.tickets(spark, base_dir), tables.sla_targets(spark, base_dir))
+
+
+# Agents
+
+
+def agent_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.agent_performance(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
+
+
+def agent_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.agent_scorecard(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
+
+
+def idle_agents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.idle_agents(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
+
+
+def unknown_agent_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.unknown_agent_tickets(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
+
+
+def seniority_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.seniority_performance(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
+
+
+def top_agents_per_department(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.top_agents_per_department(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
+
+
+def tickets_with_agents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.tickets_with_agents(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
