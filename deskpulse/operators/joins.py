@@ -105,3 +105,23 @@ def top_k_per_group(
     candidates = df.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k).drop("_local")
     final = Window.partitionBy(*group_cols).orderBy(*order)
     return candidates.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+
+
+def keep_matching(
+    df: DataFrame,
+    keys: DataFrame,
+    key: str,
+    keep: bool = True,
+    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is (``keep``) or is not in the distinct ``keys``.
+
+    When the key set is proven small it is broadcast, so ``df`` is filtered in
+    place without a shuffle; otherwise both sides are shuffled on the key and
+    adaptive execution splits a hot key's partition.
+    """
+    distinct_keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    how = "left_semi" if keep else "left_anti"
+    if row_count_at_most(distinct_keys, max_broadcast_rows):
+        return df.join(F.broadcast(distinct_keys), on=key, how=how)
+    return df.join(distinct_keys, on=key, how=how)

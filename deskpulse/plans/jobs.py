@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.operators import agents, enrich, quality, reports
+from deskpulse.operators import agents, enrich, quality, reports, updates
 from deskpulse.sources import tables
 
 
@@ -170,3 +170,30 @@ def top_agents_per_department(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tickets_with_agents(spark: SparkSession, base_dir: str) -> DataFrame:
     return agents.tickets_with_agents(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
+
+
+# Change feed
+
+
+def dedupe_update_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return updates.dedupe_update_feed(tables.ticket_updates(spark, base_dir))
+
+
+def late_update_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return updates.late_update_report(tables.ticket_updates(spark, base_dir))
+
+
+def update_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return updates.update_conflicts(tables.ticket_updates(spark, base_dir))
+
+
+def orphan_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return updates.orphan_updates(tables.tickets(spark, base_dir), tables.ticket_updates(spark, base_dir))
+
+
+def apply_ticket_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return updates.apply_ticket_updates(tables.tickets(spark, base_dir), tables.ticket_updates(spark, base_dir))
+
+
+def ticket_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    return updates.ticket_state_as_of(tables.tickets(spark, base_dir), tables.ticket_updates(spark, base_dir))
