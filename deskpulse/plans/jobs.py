@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.operators import agents, enrich, quality, reports, updates
-from deskpulse.sources import tables
+from deskpulse.sources import export_files, tables
 
 
 def volume_by_dept(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -197,3 +197,14 @@ def apply_ticket_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ticket_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     return updates.ticket_state_as_of(tables.tickets(spark, base_dir), tables.ticket_updates(spark, base_dir))
+
+
+# Export files
+
+
+def export_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export_files.export_file_inventory(tables.export_lines(spark, base_dir))
+
+
+def load_ticket_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    return export_files.load_ticket_export(tables.export_lines(spark, base_dir))
