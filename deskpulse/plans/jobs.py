@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.operators import agents, enrich, quality, reports, updates
+from deskpulse.operators import agents, dashboards, enrich, quality, reports, updates
+from deskpulse.plans import outputs
+from deskpulse.session import ensure_checkpoint_dir, new_work_dir
 from deskpulse.sources import export_files, tables
 
 
@@ -208,3 +210,61 @@ def export_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_ticket_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_files.load_ticket_export(tables.export_lines(spark, base_dir))
+
+
+# Dashboards and stored outputs
+
+
+def department_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboards.department_dashboard(tables.tickets(spark, base_dir))
+
+
+def monthly_trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboards.monthly_trend_series(tables.tickets(spark, base_dir))
+
+
+def resolution_vs_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboards.resolution_vs_target(tables.tickets(spark, base_dir))
+
+
+def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    out_dir = new_work_dir(spark, "dashboard_refresh")
+    return outputs.dashboard_refresh(spark, tables.tickets(spark, base_dir), out_dir)
+
+
+def export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    out_dir = new_work_dir(spark, "export_reports")
+    return outputs.export_reports(spark, tables.tickets(spark, base_dir), tables.agents(spark, base_dir), out_dir)
+
+
+def publish_ticket_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    location_root = new_work_dir(spark, "published_tables")
+    return outputs.publish_ticket_tables(
+        spark, tables.tickets(spark, base_dir), tables.agents(spark, base_dir), location_root
+    )
+
+
+def run_standalone_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outputs.run_sql(
+        spark,
+        outputs.AGENT_RANKING_STATEMENT,
+        tickets=tables.tickets(spark, base_dir),
+        agents=tables.agents(spark, base_dir),
+    )
+
+
+def write_tickets_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    path = new_work_dir(spark, "tickets_by_month")
+    return outputs.write_tickets_by_month(tables.tickets(spark, base_dir), path)
+
+
+def store_ticket_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse the export lines and store accepted rows and rejected lines apart."""
+    ensure_checkpoint_dir(spark)
+    root = new_work_dir(spark, "ticket_export")
+    counts = export_files.store_ticket_export(
+        tables.export_lines(spark, base_dir), f"{root}/accepted", f"{root}/rejected"
+    )
+    return spark.createDataFrame(sorted(counts.items()), "output string, rows_written bigint")
