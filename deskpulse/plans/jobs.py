@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.operators import agents, dashboards, enrich, quality, reports, updates
+from deskpulse.operators import agents, approx, dashboards, enrich, quality, reports, updates
 from deskpulse.plans import outputs
 from deskpulse.session import ensure_checkpoint_dir, new_work_dir
 from deskpulse.sources import export_files, tables
@@ -268,3 +268,18 @@ def store_ticket_export(spark: SparkSession, base_dir: str) -> DataFrame:
         tables.export_lines(spark, base_dir), f"{root}/accepted", f"{root}/rejected"
     )
     return spark.createDataFrame(sorted(counts.items()), "output string, rows_written bigint")
+
+
+# Approximate answers
+
+
+def approx_busiest_agents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_busiest_agents(spark, tables.tickets(spark, base_dir))
+
+
+def approx_distinct_tickets_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_tickets_by_month(tables.tickets(spark, base_dir))
+
+
+def approx_resolution_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_resolution_quantiles(tables.tickets(spark, base_dir))
