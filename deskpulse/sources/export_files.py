@@ -58,26 +58,25 @@ def _typed(field: Column, data_type: str) -> Column:
     return field
 
 
-def parse_export_lines(lines: DataFrame, **join_options) -> DataFrame:
-    """Every distinct data line with its typed fields and a reject reason (NULL when accepted).
+def header_verdicts(lines: DataFrame) -> DataFrame:
+    """One row per file that has a line 1: (file_name, _header_ok)."""
+    return lines.where(F.col("line_no") == 1).select("file_name", _header_ok(F.col("line")).alias("_header_ok"))
 
-    Empty lines are skipped.  Reasons, first failing wins: ``bad_header``
-    (the file's header is wrong), ``bad_quoting``, ``field_count`` (not
-    exactly twelve fields), ``bad_date`` (not a yyyy-MM-dd calendar day),
-    ``bad_number``.  Empty, 'NA' and 'NaN' fields are NULL.
-    """
-    distinct_lines = lines.distinct()
-    verdicts = (
-        distinct_lines.where(F.col("line_no") == 1)
-        .groupBy("file_name")
-        .agg(F.max(_header_ok(F.col("line"))).alias("_header_ok"))
-    )
-    data = (
-        distinct_lines.where(F.col("line_no") > 1)
+
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Lines after the header, without one trailing carriage return, empty ones skipped."""
+    return (
+        lines.where(F.col("line_no") > 1)
         .withColumn("_text", C.drop_trailing_cr(F.col("line")))
         .where(F.col("_text") != "")
     )
-    data = lookup_join(data, verdicts, "file_name", how="left", **join_options)
+
+
+def parse_data_lines(data: DataFrame) -> DataFrame:
+    """Type the fields of data lines that carry their file's header verdict (``_header_ok``).
+
+    Row-level projections only, so the same code serves batch loads and streams.
+    """
     well_formed = C.is_well_formed(F.col("_text"))
     split = data.select(
         "file_name",
@@ -119,20 +118,40 @@ def parse_export_lines(lines: DataFrame, **join_options) -> DataFrame:
     return with_values.select("file_name", "line_no", "line", *TICKET_COLUMNS, reason.alias("reject_reason"))
 
 
-def load_ticket_export(lines: DataFrame, **join_options) -> DataFrame:
-    """Accepted export lines as typed ticket rows, with file_name and line_no."""
-    parsed = parse_export_lines(lines, **join_options)
+def accepted_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNull()).select("file_name", "line_no", *TICKET_COLUMNS)
 
 
-def rejected_export_lines(lines: DataFrame, **join_options) -> DataFrame:
-    """Rejected export lines with file_name, line_no, the raw text and the reason."""
-    parsed = parse_export_lines(lines, **join_options)
+def rejected_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reject_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("reject_reason").alias("reason")
     )
 
 
+def parse_export_lines(lines: DataFrame, **join_options) -> DataFrame:
+    """Every distinct data line with its typed fields and a reject reason (NULL when accepted).
+
+    Empty lines are skipped.  Reasons, first failing wins: ``bad_header``
+    (the file's header is wrong or missing), ``bad_quoting``, ``field_count``
+    (not exactly twelve fields), ``bad_date`` (not a yyyy-MM-dd calendar
+    day), ``bad_number``.  Empty, 'NA' and 'NaN' fields are NULL.
+    """
+    distinct_lines = lines.distinct()
+    verdicts = header_verdicts(distinct_lines).groupBy("file_name").agg(F.max("_header_ok").alias("_header_ok"))
+    data = lookup_join(data_lines(distinct_lines), verdicts, "file_name", how="left", **join_options)
+    return parse_data_lines(data)
+
+
+def load_ticket_export(lines: DataFrame, **join_options) -> DataFrame:
+    """Accepted export lines as typed ticket rows, with file_name and line_no."""
+    return accepted_rows(parse_export_lines(lines, **join_options))
+
+
+def rejected_export_lines(lines: DataFrame, **join_options) -> DataFrame:
+    """Rejected export lines with file_name, line_no, the raw text and the reason."""
+    return rejected_rows(parse_export_lines(lines, **join_options))
+
+
 def store_ticket_export(lines: DataFrame, accepted_path: str, quarantine_path: str, **join_options) -> dict:
     """Parse once and write accepted rows and rejected lines as two Parquet outputs (replacing both).
 
@@ -140,10 +159,6 @@ def store_ticket_export(lines: DataFrame, accepted_path: str, quarantine_path: s
     writes do not parse twice.  Returns the row counts written.
     """
     parsed = parse_export_lines(lines, **join_options).checkpoint(eager=True)
-    accepted = parsed.where(F.col("reject_reason").isNull()).select("file_name", "line_no", *TICKET_COLUMNS)
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
-        "file_name", "line_no", "line", F.col("reject_reason").alias("reason")
-    )
-    accepted.write.mode("overwrite").parquet(accepted_path)
-    rejected.write.mode("overwrite").parquet(quarantine_path)
-    return {"accepted": accepted.count(), "rejected": rejected.count()}
+    accepted_rows(parsed).write.mode("overwrite").parquet(accepted_path)
+    rejected_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
+    return {"accepted": accepted_rows(parsed).count(), "rejected": rejected_rows(parsed).count()}
