@@ -125,3 +125,29 @@ def keep_matching(
     if row_count_at_most(distinct_keys, max_broadcast_rows):
         return df.join(F.broadcast(distinct_keys), on=key, how=how)
     return df.join(distinct_keys, on=key, how=how)
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number rows 1..n in ``order`` without moving them all into one task.
+
+    The frame is range-partitioned and sorted, checkpointed so that every later
+    read sees the same partitions, and each row's rank is its position inside
+    its partition plus the row count of the partitions before it (a table of
+    one row per partition).
+    """
+    ordered = df.orderBy(*order).select(
+        "*",
+        F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().alias("_mid"),
+    ).checkpoint(eager=True)
+    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_pid",
+        (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    )
+    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    return (
+        ordered.join(F.broadcast(offsets), on="_pid", how="inner")
+        .withColumn(rank_col, (F.coalesce(F.col("_offset"), F.lit(0)) + position + 1).cast("bigint"))
+        .drop("_pid", "_mid", "_offset")
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.operators import agents, approx, dashboards, enrich, quality, reports, updates
+from deskpulse.operators import agents, approx, dashboards, enrich, models, quality, reports, updates
 from deskpulse.plans import outputs
 from deskpulse.session import ensure_checkpoint_dir, new_work_dir
 from deskpulse.sources import export_files, tables
@@ -283,3 +283,19 @@ def approx_distinct_tickets_by_month(spark: SparkSession, base_dir: str) -> Data
 
 def approx_resolution_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_resolution_quantiles(tables.tickets(spark, base_dir))
+
+
+# Models
+
+
+def sla_breach_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.sla_breach_risk_model(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
+
+
+def monthly_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.monthly_volume_forecast(tables.tickets(spark, base_dir))
+
+
+def adjusted_agent_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return models.adjusted_agent_ranking(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
