@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.measures import is_present, month_of, nan_to_null
 from deskpulse.operators.joins import global_rank, lookup_join
+from deskpulse.session import new_work_dir
 
 OPEN_STATUSES = ("Open", "Escalated")
 RISK_FEATURES = ("department", "category", "priority", "agent_seniority", "agent_department", "open_weekday")
@@ -137,12 +138,24 @@ def fit_additive_satisfaction(cells: DataFrame, iterations: int = 10, agent_shri
 
     Each sweep sets one factor's effects to the weighted mean residual of its
     cells (agent effects shrunk towards zero by ``agent_shrinkage`` pseudo
-    tickets).  Effects are checkpointed after every sweep to keep the plan
-    short.  Returns (overall mean, agent, category and priority effect tables).
+    tickets).  Cells and every new effect table are written as tables in a
+    fresh folder under the shared checkpoint folder and read back: this cuts
+    the lineage and gives the optimizer real sizes (a checkpoint would carry
+    the compounding join-size estimates of earlier sweeps along).  Returns
+    (overall mean, agent, category and priority effect tables).
     """
+    spark = cells.sparkSession
+    work = new_work_dir(spark, "additive_fit")
+    step = iter(range(1_000_000))
+
+    def materialize(df: DataFrame) -> DataFrame:
+        path = f"{work}/{next(step)}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
     totals = cells.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
     mean = (totals["s"] or 0.0) / totals["n"] if totals["n"] else 0.0
-    cells = cells.withColumn("y", F.col("s") / F.col("n") - F.lit(mean)).checkpoint(eager=True)
+    cells = materialize(cells.withColumn("y", F.col("s") / F.col("n") - F.lit(mean)))
 
     def zero(key: str) -> DataFrame:
         return cells.select(key).distinct().withColumn(f"e_{key}", F.lit(0.0))
@@ -156,10 +169,10 @@ def fit_additive_satisfaction(cells: DataFrame, iterations: int = 10, agent_shri
             for other in others:
                 joined = joined.join(effects[other], on=other, how="left")
             residual = F.col("y") - sum(F.coalesce(F.col(f"e_{o}"), F.lit(0.0)) for o in others)
-            effects[key] = (
-                joined.groupBy(key)
-                .agg((F.sum(F.col("n") * residual) / (F.sum("n") + F.lit(shrink[key]))).alias(f"e_{key}"))
-                .checkpoint(eager=True)
+            effects[key] = materialize(
+                joined.groupBy(key).agg(
+                    (F.sum(F.col("n") * residual) / (F.sum("n") + F.lit(shrink[key]))).alias(f"e_{key}")
+                )
             )
     return mean, effects["agent_id"], effects["category"], effects["priority"]
 
