@@ -91,7 +91,7 @@ def approx_busiest_agents(
     return spark.createDataFrame(sorted(listed), "agent_id string, estimated_rows bigint")
 
 
-def approx_distinct_tickets_by_month(t: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_tickets_by_month(t: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-NULL ticket ids per month opened (HyperLogLog++)."""
     return t.groupBy(month_of("open_date").alias("month")).agg(
         F.approx_count_distinct("ticket_id", rsd).alias("distinct_tickets")

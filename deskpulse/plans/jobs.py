@@ -299,3 +299,8 @@ def monthly_volume_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def adjusted_agent_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return models.adjusted_agent_ranking(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
+
+
+def rejected_export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export lines that fail parsing, with the reason, for tracing and re-delivery."""
+    return export_files.rejected_export_lines(tables.export_lines(spark, base_dir))

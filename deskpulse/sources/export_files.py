@@ -115,7 +115,13 @@ def parse_data_lines(data: DataFrame) -> DataFrame:
         .when(F.col("_bad_date"), F.lit("bad_date"))
         .when(F.col("_bad_number"), F.lit("bad_number"))
     )
-    return with_values.select("file_name", "line_no", "line", *TICKET_COLUMNS, reason.alias("reject_reason"))
+    parsed = F.struct(
+        "file_name", "line_no", "line", *TICKET_COLUMNS, reason.alias("reject_reason")
+    )
+    # The one-element inline keeps later filters on reject_reason above the
+    # parse: pushed below it, a filter would inline every field expression
+    # (each holding the line's regular expressions) once per reference.
+    return with_values.select(F.inline(F.array(parsed)))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
