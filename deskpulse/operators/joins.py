@@ -120,9 +120,12 @@ def keep_matching(
     place without a shuffle; otherwise both sides are shuffled on the key and
     adaptive execution splits a hot key's partition.
     """
-    distinct_keys = keys.select(key).where(F.col(key).isNotNull()).distinct()
+    raw_keys = keys.select(key).where(F.col(key).isNotNull())
+    distinct_keys = raw_keys.distinct()
     how = "left_semi" if keep else "left_anti"
-    if row_count_at_most(distinct_keys, max_broadcast_rows):
+    # Bounding the raw key rows bounds the distinct keys, and the limited count
+    # stops reading early instead of computing the distinct set twice.
+    if row_count_at_most(raw_keys, max_broadcast_rows):
         return df.join(F.broadcast(distinct_keys), on=key, how=how)
     return df.join(distinct_keys, on=key, how=how)
 
