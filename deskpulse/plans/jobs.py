@@ -132,11 +132,17 @@ def duplicate_ticket_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quarantine_invalid_tickets(tables.tickets(spark, base_dir))
+    """Quarantined rows, written apart from the clean rows; returns the stored quarantine."""
+    out_dir = new_work_dir(spark, "quarantine")
+    return outputs.store_quarantine(tables.tickets(spark, base_dir), out_dir, tables.sla_targets(spark, base_dir))
 
 
 def clean_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.clean_tickets(tables.tickets(spark, base_dir), tables.sla_targets(spark, base_dir))
+    """The clean ticket table, published bucketed by ticket_id; returns the published table."""
+    location = new_work_dir(spark, "clean_tickets")
+    return outputs.publish_clean_tickets(
+        tables.tickets(spark, base_dir), tables.sla_targets(spark, base_dir), location
+    )
 
 
 def derive_sla_columns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,7 +177,9 @@ def top_agents_per_department(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tickets_with_agents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return agents.tickets_with_agents(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
+    """The wide reporting table, written for reporting tools; returns the stored table."""
+    wide = agents.tickets_with_agents(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
+    return outputs.store(wide, new_work_dir(spark, "tickets_with_agents"))
 
 
 # Change feed
@@ -194,7 +202,9 @@ def orphan_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def apply_ticket_updates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return updates.apply_ticket_updates(tables.tickets(spark, base_dir), tables.ticket_updates(spark, base_dir))
+    """Merged ticket state, stored with orphan updates quarantined; returns the stored state."""
+    out_dir = new_work_dir(spark, "ticket_state")
+    return outputs.store_ticket_state(tables.tickets(spark, base_dir), tables.ticket_updates(spark, base_dir), out_dir)
 
 
 def ticket_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,14 +219,20 @@ def export_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_ticket_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    return export_files.load_ticket_export(tables.export_lines(spark, base_dir))
+    """Accepted export rows, stored apart from the quarantined lines; returns the stored rows."""
+    ensure_checkpoint_dir(spark)
+    root = new_work_dir(spark, "ticket_export")
+    export_files.store_ticket_export(tables.export_lines(spark, base_dir), f"{root}/accepted", f"{root}/rejected")
+    return spark.read.parquet(f"{root}/accepted")
 
 
 # Dashboards and stored outputs
 
 
 def department_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dashboards.department_dashboard(tables.tickets(spark, base_dir))
+    """The department dataset, written for the dashboard tool; returns the stored dataset."""
+    dataset = dashboards.department_dashboard(tables.tickets(spark, base_dir))
+    return outputs.store(dataset, new_work_dir(spark, "department_dashboard"))
 
 
 def monthly_trend_series(spark: SparkSession, base_dir: str) -> DataFrame:

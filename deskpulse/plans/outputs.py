@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.measures import month_of
-from deskpulse.operators import agents, dashboards, reports
+from deskpulse.operators import agents, dashboards, quality, reports, updates
 from deskpulse.sources.csv_files import write_csv
 
 
@@ -116,3 +116,49 @@ def write_tickets_by_month(t: DataFrame, path: str) -> DataFrame:
         .parquet(path)
     )
     return with_month.groupBy("month").agg(F.count(F.lit(1)).alias("rows_written"))
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing it) and return the stored rows."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def publish_keyed_table(df: DataFrame, name: str, key: str, location: str | None = None,
+                        buckets: int | None = None) -> DataFrame:
+    """Publish ``df`` as a named table bucketed and sorted by ``key``.
+
+    Later joins and aggregations on the key read the buckets in place instead of
+    shuffling the table.  ``buckets`` defaults to the session's shuffle
+    partition count.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.write.mode("overwrite").format("parquet").bucketBy(n, key).sortBy(key)
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
+    return spark.table(name)
+
+
+def publish_clean_tickets(t: DataFrame, targets: DataFrame | None, location: str | None = None,
+                          name: str = "clean_tickets") -> DataFrame:
+    """Publish the clean ticket table, keyed (bucketed) by ticket_id."""
+    return publish_keyed_table(quality.clean_tickets(t, targets), name, "ticket_id", location)
+
+
+def store_quarantine(t: DataFrame, out_dir: str, targets: DataFrame | None = None) -> DataFrame:
+    """Write quarantined rows (with reasons) and the clean table to separate outputs; return the quarantine."""
+    store(quality.clean_tickets(t, targets), f"{out_dir}/clean")
+    return store(quality.quarantine_invalid_tickets(t), f"{out_dir}/quarantine")
+
+
+def store_ticket_state(t: DataFrame, u: DataFrame, out_dir: str) -> DataFrame:
+    """Upsert the change feed into the stored ticket state and quarantine orphan updates.
+
+    The state is a deterministic function of the tickets and the feed (latest
+    value wins, replays count once), so rerunning with the same feed writes the
+    same table.  Returns the stored state.
+    """
+    store(updates.orphan_updates(t, u), f"{out_dir}/orphan_updates")
+    return store(updates.apply_ticket_updates(t, u), f"{out_dir}/ticket_state")

@@ -105,3 +105,24 @@ def test_store_ticket_export_accounts_for_every_data_line(spark, odd_dir, scratc
     )
     data = export_files.data_lines(lines.distinct()).count()
     assert counts["accepted"] + counts["rejected"] == data
+
+
+def test_clean_table_is_published_keyed_by_ticket_id(spark, small_dir, scratch_dir):
+    t, s = tables.tickets(spark, small_dir), tables.sla_targets(spark, small_dir)
+    published = outputs.publish_clean_tickets(t, s, os.path.join(scratch_dir, "clean"), name="clean_tickets_test")
+    from deskpulse.operators import quality
+
+    assert as_multiset(published.collect()) == as_multiset(quality.clean_tickets(t, s).collect())
+    grouped = spark.table("clean_tickets_test").groupBy("ticket_id").count()
+    assert "Exchange" not in grouped._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ticket_state_rerun_changes_nothing(spark, small_dir, scratch_dir):
+    t, u = tables.tickets(spark, small_dir), tables.ticket_updates(spark, small_dir)
+    first = as_multiset(outputs.store_ticket_state(t, u, scratch_dir).collect())
+    second = as_multiset(outputs.store_ticket_state(t, u, scratch_dir).collect())
+    assert first == second
+    orphans = spark.read.parquet(os.path.join(scratch_dir, "orphan_updates"))
+    from deskpulse.operators import updates
+
+    assert as_multiset(orphans.collect()) == as_multiset(updates.orphan_updates(t, u).collect())
