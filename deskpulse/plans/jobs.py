@@ -265,7 +265,7 @@ def publish_ticket_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_standalone_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     return outputs.run_sql(
         spark,
-        outputs.AGENT_RANKING_STATEMENT,
+        outputs.SENIORITY_PRIORITY_STATEMENT,
         tickets=tables.tickets(spark, base_dir),
         agents=tables.agents(spark, base_dir),
     )

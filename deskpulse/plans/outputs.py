@@ -45,17 +45,18 @@ def run_sql(spark: SparkSession, statement: str, **named: DataFrame) -> DataFram
     return spark.sql(statement)
 
 
-# The analysis run's agent ranking, as a user would type it against the published tables.
-AGENT_RANKING_STATEMENT = """
-SELECT a.agent_id, a.agent_name, a.seniority,
-       COUNT(t.ticket_id) AS tickets_handled,
-       ROUND(AVG(nanvl(t.resolution_days, NULL)), 2) AS avg_resolution_days,
-       ROUND(AVG(nanvl(t.satisfaction_score, NULL)), 2) AS avg_satisfaction,
-       SUM(t.sla_met) AS sla_met_count
-FROM agents a JOIN tickets t ON a.agent_id = t.agent_id
-GROUP BY a.agent_id, a.agent_name, a.seniority
-ORDER BY avg_satisfaction DESC NULLS LAST, a.agent_id
-LIMIT 10
+# An example of a statement a user runs against the published tables: SLA
+# compliance and backlog by agent seniority and priority, in Spark SQL.
+SENIORITY_PRIORITY_STATEMENT = """
+SELECT a.seniority,
+       t.priority,
+       count(t.ticket_id) AS tickets,
+       count_if(t.status IN ('Open', 'Escalated')) AS backlog,
+       round(try_divide(100D * sum(t.sla_met), count(*)), 2) AS sla_compliance_pct
+FROM tickets t
+JOIN agents a ON a.agent_id = t.agent_id
+GROUP BY a.seniority, t.priority
+ORDER BY a.seniority NULLS FIRST, t.priority NULLS FIRST
 """
 
 

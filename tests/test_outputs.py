@@ -51,10 +51,13 @@ def test_publish_replaces_rather_than_appends(spark, small_dir, scratch_dir):
 
 def test_run_sql_over_published_tables(spark, small_dir):
     t, a = tables.tickets(spark, small_dir), tables.agents(spark, small_dir)
-    out = outputs.run_sql(spark, outputs.AGENT_RANKING_STATEMENT, tickets=t, agents=a)
-    from deskpulse.operators import agents
-
-    assert [tuple(r) for r in out.collect()] == [tuple(r) for r in agents.agent_performance(t, a).collect()]
+    out = outputs.run_sql(spark, outputs.SENIORITY_PRIORITY_STATEMENT, tickets=t, agents=a)
+    joined = t.join(a.select("agent_id", "seniority"), "agent_id")
+    expected = joined.groupBy("seniority", "priority").agg(
+        F.count("ticket_id"), F.count_if(F.col("status").isin("Open", "Escalated")),
+        F.round(F.try_divide(F.lit(100.0) * F.sum("sla_met"), F.count(F.lit(1))), 2),
+    )
+    assert as_multiset(out.collect()) == as_multiset(expected.collect())
 
 
 def test_export_reports_writes_seven_sorted_csvs(spark, small_dir, scratch_dir):
