@@ -32,19 +32,23 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def hot_keys(fact: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Non-NULL keys holding more than ``hot_share`` of the fact rows.
-
-    At most ``1 / hot_share`` keys can qualify, so the collected list is
-    bounded whatever the data size.  Both passes are partial aggregations over
-    the key column alone.
+    """Non-NULL keys holding more than about ``hot_share`` of the fact rows.
+
+    Found in one pass with mergeable Misra-Gries summaries (no shuffle of the
+    key column; memory per task bounded).  Estimates never exceed true counts
+    and fall short by at most 0.05% of the rows, so every key above
+    ``hot_share + 0.05%`` is found; borderline keys may land on either side,
+    which changes only the plan, never the result.  At most ``1 / hot_share``
+    keys can qualify.
     """
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    if total == 0:
+    from deskpulse.operators.approx import heavy_hitters
+
+    keys = fact.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias(key))
+    estimates, rows = heavy_hitters(keys, key)
+    if rows == 0:
         return []
-    limit = int(1 / hot_share) + 1
-    rows = counts.where(F.col("_n") > F.lit(total * hot_share)).select(key).limit(limit).collect()
-    return [r[0] for r in rows]
+    hot = sorted((k for k, n in estimates.items() if n > hot_share * rows), key=lambda k: -estimates[k])
+    return hot[: int(1 / hot_share)]
 
 
 def lookup_join(
