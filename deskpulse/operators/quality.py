@@ -437,10 +437,10 @@ FROM v GROUP BY ticket_id HAVING SUM(c) >= 2
 """
 
 
-def conflicting_ticket_ids(t: DataFrame) -> DataFrame:
+def conflicting_ticket_ids(t: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Ids stored in two or more rows that differ in some column."""
     return (
-        ticket_versions(t)
+        (versions if versions is not None else ticket_versions(t))
         .groupBy("ticket_id")
         .agg(F.count(F.lit(1)).alias("_versions"))
         .where(F.col("_versions") >= 2)
@@ -451,7 +451,7 @@ def conflicting_ticket_ids(t: DataFrame) -> DataFrame:
 QUARANTINE_RULES = ("bad_priority", "bad_status", "conflicting_versions", "null_id", "reversed_dates")
 
 
-def quarantine_invalid_tickets(t: DataFrame) -> DataFrame:
+def quarantine_invalid_tickets(t: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Every ticket row that breaks a rule, repeats kept, with the sorted list of rules it breaks.
 
     Rules: ``null_id``; ``conflicting_versions`` (its id is stored in rows that
@@ -459,9 +459,10 @@ def quarantine_invalid_tickets(t: DataFrame) -> DataFrame:
     NULL included); ``reversed_dates``.  Exact repeats alone and missing
     values break no rule.  The conflicting ids are found on the collapsed
     versions and joined back on ``ticket_id``; a left outer join, so adaptive
-    execution can split a hot id's partition across tasks.
+    execution can split a hot id's partition across tasks.  ``versions``
+    (from ``ticket_versions``) may be passed in when it is already stored.
     """
-    flagged = t.join(conflicting_ticket_ids(t), on="ticket_id", how="left")
+    flagged = t.join(conflicting_ticket_ids(t, versions), on="ticket_id", how="left")
     reasons = F.array_compact(
         F.array(
             F.when(not_in_list("priority", VALID_PRIORITIES), F.lit("bad_priority")),
@@ -499,7 +500,9 @@ SELECT * FROM r WHERE len(reasons) > 0
 """
 
 
-def clean_tickets(t: DataFrame, targets: DataFrame | dict[str, int] | None = None) -> DataFrame:
+def clean_tickets(
+    t: DataFrame, targets: DataFrame | dict[str, int] | None = None, versions: DataFrame | None = None
+) -> DataFrame:
     """One trustworthy row per ticket: rows breaking a rule removed, repeats collapsed, SLA recomputed.
 
     Works on the collapsed versions: an id is kept when it has exactly one
@@ -507,7 +510,7 @@ def clean_tickets(t: DataFrame, targets: DataFrame | dict[str, int] | None = Non
     a window over versions, whose partitions hold a few rows each because
     copies were already combined.
     """
-    versions = ticket_versions(t)
+    versions = versions if versions is not None else ticket_versions(t)
     per_id = Window.partitionBy("ticket_id")
     single = versions.withColumn("_versions", F.count(F.lit(1)).over(per_id)).where(F.col("_versions") == 1)
     passing = single.where(

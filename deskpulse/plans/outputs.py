@@ -73,18 +73,25 @@ def analysis_reports(t: DataFrame, a: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def export_reports(spark: SparkSession, t: DataFrame, a: DataFrame, out_dir: str) -> DataFrame:
+def export_reports(
+    spark: SparkSession, t: DataFrame, a: DataFrame, out_dir: str, single_file_rows: int = 1_000_000
+) -> DataFrame:
     """Write the seven reports as headed CSV outputs named after them; report rows written.
 
-    Each report is an aggregate of a few rows, checkpointed once so that the
-    stored file and the reported row count come from the same computation.
-    Output ``<out_dir>/<report>/`` holds one sorted part file.
+    Each report is an aggregate, checkpointed once so that the stored file and
+    the reported row count come from the same computation.  Output
+    ``<out_dir>/<report>/`` holds one sorted part file when the report has at
+    most ``single_file_rows`` rows.
     """
     rows = []
     for name, df in analysis_reports(t, a).items():
         stored = df.checkpoint(eager=True)
-        write_csv(stored, f"{out_dir.rstrip('/')}/{name}", single_file=True)
-        rows.append((name, stored.count()))
+        count = stored.count()
+        # A report of bounded size goes to one file; a larger one (for example
+        # categories with many free-text values) keeps its sorted, range-
+        # partitioned part files, whose name order is the report order.
+        write_csv(stored, f"{out_dir.rstrip('/')}/{name}", single_file=count <= single_file_rows)
+        rows.append((name, count))
     return spark.createDataFrame(rows, "report_name string, rows_written bigint")
 
 
@@ -149,9 +156,14 @@ def publish_clean_tickets(t: DataFrame, targets: DataFrame | None, location: str
 
 
 def store_quarantine(t: DataFrame, out_dir: str, targets: DataFrame | None = None) -> DataFrame:
-    """Write quarantined rows (with reasons) and the clean table to separate outputs; return the quarantine."""
-    store(quality.clean_tickets(t, targets), f"{out_dir}/clean")
-    return store(quality.quarantine_invalid_tickets(t), f"{out_dir}/quarantine")
+    """Write quarantined rows (with reasons) and the clean table to separate outputs; return the quarantine.
+
+    The collapsed row versions both outputs start from are computed once and
+    stored alongside.
+    """
+    versions = store(quality.ticket_versions(t), f"{out_dir}/versions")
+    store(quality.clean_tickets(t, targets, versions), f"{out_dir}/clean")
+    return store(quality.quarantine_invalid_tickets(t, versions), f"{out_dir}/quarantine")
 
 
 def store_ticket_state(t: DataFrame, u: DataFrame, out_dir: str) -> DataFrame:
