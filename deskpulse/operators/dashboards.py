@@ -52,7 +52,7 @@ def _series_of_trend(trend: DataFrame) -> DataFrame:
 
 def monthly_trend_series(t: DataFrame) -> DataFrame:
     """Monthly total, resolved and escalated counts in long form (month, series, tickets)."""
-    return _series_of_trend(reports.monthly_trend(t).select("month", "total_tickets", "resolved", "escalated"))
+    return _series_of_trend(reports.monthly_trend_measures(t).select("month", "total_tickets", "resolved", "escalated"))
 
 
 MONTHLY_TREND_SERIES_SQL = f"""

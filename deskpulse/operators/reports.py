@@ -5,8 +5,11 @@ values (NULL is a group, case and spaces matter), counts of tickets count
 non-NULL ids while status counts count rows, and means skip NULL and NaN.
 Grouping is partial-then-final hash aggregation, so a hot key (a busy
 department or a shared queue agent) is combined map-side before the shuffle
-and the shuffle carries one row per key per task.  Sorts run on the small
-aggregated result and end in the group keys so ties have one order.
+and the shuffle carries one row per key per task.  Reports with a defined
+presentation order sort the aggregated result (a distributed range sort) and
+end the sort in the group keys so ties have one order; the others are left
+unsorted, which keeps large outputs such as per-agent months free of a
+global sort.
 """
 
 from __future__ import annotations
@@ -141,13 +144,14 @@ def _trend_measures():
     ]
 
 
+def monthly_trend_measures(t: DataFrame) -> DataFrame:
+    """The monthly trend rows, unsorted (for outputs that define no order)."""
+    return t.groupBy(month_of("open_date").alias("month")).agg(*_trend_measures())
+
+
 def monthly_trend(t: DataFrame) -> DataFrame:
-    """Tickets by month opened with resolved and escalated counts and mean satisfaction."""
-    return (
-        t.groupBy(month_of("open_date").alias("month"))
-        .agg(*_trend_measures())
-        .orderBy(F.asc_nulls_first("month"))
-    )
+    """Tickets by month opened with resolved and escalated counts and mean satisfaction, oldest first."""
+    return monthly_trend_measures(t).orderBy(F.asc_nulls_first("month"))
 
 
 MONTHLY_TREND_SQL = f"""
@@ -167,7 +171,6 @@ def monthly_trend_by_department(t: DataFrame) -> DataFrame:
     return (
         t.groupBy(month_of("open_date").alias("month"), "department")
         .agg(*_trend_measures())
-        .orderBy(F.asc_nulls_first("month"), F.asc_nulls_first("department"))
     )
 
 
@@ -199,7 +202,6 @@ def monthly_sla_compliance(t: DataFrame) -> DataFrame:
             pct("sla_met_count", "total_tickets").alias("sla_compliance_pct"),
             "avg_resolution_days",
         )
-        .orderBy(F.asc_nulls_first("month"))
     )
 
 
@@ -359,7 +361,6 @@ def escalation_rate_by_category(t: DataFrame) -> DataFrame:
         t.groupBy("category")
         .agg(F.count("ticket_id").alias("total_tickets"), count_eq("status", "Escalated").alias("escalated"))
         .withColumn("escalation_rate_pct", pct("escalated", "total_tickets"))
-        .orderBy(F.desc_nulls_last("escalation_rate_pct"), F.asc_nulls_first("category"))
     )
 
 
@@ -379,7 +380,6 @@ def sla_by_dept_priority(t: DataFrame) -> DataFrame:
         t.groupBy("department", "priority")
         .agg(F.count("ticket_id").alias("total_tickets"), F.sum("sla_met").alias("sla_met_count"))
         .withColumn("sla_compliance_pct", pct("sla_met_count", "total_tickets"))
-        .orderBy(F.asc_nulls_first("department"), F.asc_nulls_first("priority"))
     )
 
 
@@ -408,9 +408,7 @@ def satisfaction_distribution(t: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("tickets"))
     )
     per_dept = Window.partitionBy("department")
-    return counts.withColumn("share_pct", pct("tickets", F.sum("tickets").over(per_dept))).orderBy(
-        F.asc_nulls_first("department"), "score"
-    )
+    return counts.withColumn("share_pct", pct("tickets", F.sum("tickets").over(per_dept)))
 
 
 SATISFACTION_DISTRIBUTION_SQL = f"""
@@ -436,7 +434,6 @@ def open_backlog_by_department(t: DataFrame, as_of: str = "2026-06-01") -> DataF
             F.round(F.avg(age), 2).alias("avg_age_days"),
             F.min("open_date").alias("oldest_open_date"),
         )
-        .orderBy(F.asc_nulls_first("department"), F.asc_nulls_first("priority"))
     )
 
 
@@ -462,7 +459,6 @@ def agent_monthly_workload(t: DataFrame) -> DataFrame:
             F.sum("sla_met").alias("sla_met_count"),
             count_eq("status", "Escalated").alias("escalated"),
         )
-        .orderBy(F.asc_nulls_first("agent_id"), F.asc_nulls_first("month"))
     )
 
 
