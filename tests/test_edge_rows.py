@@ -1,4 +1,4 @@
-"""Hand-written tickets with known answers: inclusive SLA bound, month rollover, missing values,
+"""Hand-written tickets (made up for the test) with known answers: inclusive SLA bound, month rollover, missing values,
 duplicate and NULL ids, wrong-case values, reversed dates, unknown and idle agents, empty groups."""
 
 from __future__ import annotations
