@@ -242,3 +242,42 @@ SELECT t.ticket_id, t.department, t.category, t.priority, t.status, t.open_date,
        a.agent_id IS NOT NULL AS agent_known
 FROM tickets t LEFT JOIN agents a ON t.agent_id = a.agent_id
 """
+
+
+def agent_backlog(t: DataFrame, a: DataFrame, as_of: str = "2026-06-01") -> DataFrame:
+    """Open and escalated tickets per stored agent_id with their age at ``as_of``, for workload balancing.
+
+    One row per agent_id that holds backlog (unknown and NULL ids included, so
+    unassigned work shows up); agent_name is NULL when the id matches no agent.
+    backlog_tickets counts non-NULL ticket ids, critical_backlog those with
+    priority exactly 'Critical'; avg_age_days is the mean age in days of
+    backlog rows with an open date (2 places), oldest_open_date the earliest.
+    """
+    age = F.datediff(F.lit(as_of).cast("date"), F.col("open_date"))
+    per_agent = (
+        t.where(F.col("status").isin("Open", "Escalated"))
+        .groupBy("agent_id")
+        .agg(
+            F.count("ticket_id").alias("backlog_tickets"),
+            F.count_if(F.col("priority") == "Critical").alias("critical_backlog"),
+            F.round(F.avg(age), 2).alias("avg_age_days"),
+            F.min("open_date").alias("oldest_open_date"),
+        )
+    )
+    return per_agent.join(a.select("agent_id", "agent_name"), on="agent_id", how="left").select(
+        "agent_id", "agent_name", "backlog_tickets", "critical_backlog", "avg_age_days", "oldest_open_date"
+    )
+
+
+AGENT_BACKLOG_SQL = """
+SELECT t.agent_id, a.agent_name,
+       COUNT(t.ticket_id) AS backlog_tickets,
+       COUNT(*) FILTER (WHERE t.priority = 'Critical') AS critical_backlog,
+       CASE WHEN COUNT(t.open_date) > 0 THEN
+         CAST((200 * SUM(DATE '2026-06-01' - t.open_date) + COUNT(t.open_date)) // (2 * COUNT(t.open_date)) AS DOUBLE) / 100
+       END AS avg_age_days,
+       MIN(t.open_date) AS oldest_open_date
+FROM tickets t LEFT JOIN agents a ON a.agent_id = t.agent_id
+WHERE t.status IN ('Open', 'Escalated')
+GROUP BY t.agent_id, a.agent_name
+"""

@@ -320,3 +320,7 @@ def adjusted_agent_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 def rejected_export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export lines that fail parsing, with the reason, for tracing and re-delivery."""
     return export_files.rejected_export_lines(tables.export_lines(spark, base_dir))
+
+
+def agent_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    return agents.agent_backlog(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
