@@ -70,14 +70,17 @@ UNION ALL SELECT month, 'escalated', escalated FROM m
 
 
 def _target_series(grouped: DataFrame) -> DataFrame:
+    """Two rows per (priority, target): the mean resolution days and the target as a double."""
     return grouped.select(
         "priority",
         "sla_target_days",
-        F.col("avg_resolution_days").alias("avg_resolution_days"),
-        F.col("sla_target_days").cast("double").alias("_target"),
-    ).unpivot(
-        ["priority", "sla_target_days"], [("avg_resolution_days"), ("_target")], "series", "days"
-    ).withColumn("series", F.when(F.col("series") == "_target", "sla_target_days").otherwise(F.col("series")))
+        F.inline(
+            F.array(
+                F.struct(F.lit("avg_resolution_days").alias("series"), F.col("avg_resolution_days").alias("days")),
+                F.struct(F.lit("sla_target_days").alias("series"), F.col("sla_target_days").cast("double").alias("days")),
+            )
+        ),
+    )
 
 
 def resolution_vs_target(t: DataFrame) -> DataFrame:
