@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskpulse.operators.approx import heavy_hitters
+
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_HOT_SHARE = 0.01
 
@@ -41,8 +43,6 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) ->
     which changes only the plan, never the result.  At most ``1 / hot_share``
     keys can qualify.
     """
-    from deskpulse.operators.approx import heavy_hitters
-
     keys = fact.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias(key))
     estimates, rows = heavy_hitters(keys, key)
     if rows == 0:
@@ -75,7 +75,9 @@ def lookup_join(
 
     keyed = fact.where(F.col(key).isNotNull())
     hot = hot_keys(keyed, key, hot_share)
-    if hot:
+    # The hot keys' dimension rows are broadcast only once counted (the key is
+    # meant to be unique there, which bounds them by the number of hot keys).
+    if hot and row_count_at_most(dim.where(F.col(key).isin(hot)), max(len(hot), 1) * 4):
         is_hot: Column = F.col(key).isin(hot)
         hot_part = keyed.where(is_hot).join(F.broadcast(dim.where(is_hot)), on=key, how=how)
         cold_part = keyed.where(~is_hot).join(dim.where(~is_hot), on=key, how=how)
