@@ -17,7 +17,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.functions.measures import count_eq, is_missing, is_present, month_of, nan_to_null, pct, rounded_mean
+from deskpulse.functions.measures import (
+    count_eq,
+    is_missing,
+    is_present,
+    month_of,
+    nan_to_null,
+    pct,
+    rounded_mean,
+    rounded_ratio,
+)
 from deskpulse.functions.reference_sql import mean_sql, month_sql, pct_sql, present_sql
 
 
@@ -470,3 +479,99 @@ SELECT agent_id, {month_sql("open_date")} AS month,
 FROM tickets
 GROUP BY 1, 2
 """
+
+
+# grouping_id of each set over (department, priority, sla_target_days, category, month);
+# the first column is the most significant bit and a set bit means "not grouped".
+_BY_DEPARTMENT = 0b01111
+_BY_PRIORITY_TARGET = 0b10011
+_BY_CATEGORY = 0b11101
+_BY_MONTH = 0b11110
+
+
+def analysis_measures(t: DataFrame) -> DataFrame:
+    """One aggregation over the grouping sets of five reports, from a single read of the tickets.
+
+    Sets: (department), (priority, sla_target_days), (category), (month).
+    Measures restricted to rows with a resolution time are conditional
+    aggregates, so every set sees all rows and each report picks its own.
+    """
+    days_ok = is_present("resolution_days")
+    score = nan_to_null("satisfaction_score")
+    prepared = t.select(
+        "department",
+        "priority",
+        "sla_target_days",
+        "category",
+        month_of("open_date").alias("month"),
+        "ticket_id",
+        "status",
+        "sla_met",
+        F.when(days_ok, F.col("resolution_days")).alias("_days"),
+        F.when(days_ok, F.col("ticket_id")).alias("_id_with_days"),
+        score.alias("_score"),
+        F.when(days_ok, score).alias("_score_with_days"),
+    )
+    return prepared.groupingSets(
+        [["department"], ["priority", "sla_target_days"], ["category"], ["month"]],
+        "department",
+        "priority",
+        "sla_target_days",
+        "category",
+        "month",
+    ).agg(
+        F.grouping_id().alias("_set"),
+        F.count("ticket_id").alias("ids"),
+        count_eq("status", "Resolved").alias("resolved"),
+        count_eq("status", "Escalated").alias("escalated"),
+        F.sum("sla_met").alias("sla_met_count"),
+        F.count("_id_with_days").alias("ids_with_days"),
+        F.sum("_days").alias("days_sum"),
+        F.count("_days").alias("days_n"),
+        F.sum("_score").alias("score_sum"),
+        F.count("_score").alias("score_n"),
+        F.sum("_score_with_days").alias("score_days_sum"),
+        F.count("_score_with_days").alias("score_days_n"),
+    )
+
+
+def reports_from_measures(m: DataFrame) -> dict[str, DataFrame]:
+    """volume_by_dept, resolution_by_priority_short, sla_by_dept, volume_by_category and
+    monthly_trend, each sorted as it defines, from ``analysis_measures``."""
+    dept = m.where(F.col("_set") == _BY_DEPARTMENT)
+    prio = m.where((F.col("_set") == _BY_PRIORITY_TARGET) & (F.col("days_n") > 0))
+    cat = m.where((F.col("_set") == _BY_CATEGORY) & (F.col("days_n") > 0))
+    month = m.where(F.col("_set") == _BY_MONTH)
+    return {
+        "volume_by_dept": dept.select(
+            "department",
+            F.col("ids").alias("total_tickets"),
+            F.col("resolved").alias("resolved_tickets"),
+            pct("resolved", "ids").alias("resolution_rate_pct"),
+        ).orderBy(F.desc("total_tickets"), F.asc_nulls_first("department")),
+        "resolution_by_priority_short": prio.select(
+            "priority",
+            F.col("ids_with_days").alias("total_tickets"),
+            rounded_ratio("days_sum", "days_n").alias("avg_resolution_days"),
+            "sla_target_days",
+        ).orderBy(F.asc_nulls_first("sla_target_days"), F.asc_nulls_first("priority")),
+        "sla_by_dept": dept.select(
+            "department",
+            F.col("ids").alias("total_tickets"),
+            "sla_met_count",
+            pct("sla_met_count", "ids").alias("sla_compliance_pct"),
+        ).orderBy(F.desc_nulls_last("sla_compliance_pct"), F.asc_nulls_first("department")),
+        "volume_by_category": cat.select(
+            "category",
+            F.col("ids_with_days").alias("total_tickets"),
+            rounded_ratio("days_sum", "days_n").alias("avg_resolution_days"),
+            rounded_ratio("score_days_sum", "score_days_n").alias("avg_satisfaction"),
+        ).orderBy(F.desc("total_tickets"), F.asc_nulls_first("category")),
+        "monthly_trend": month.select(
+            "month",
+            F.col("ids").alias("total_tickets"),
+            "resolved",
+            "escalated",
+            rounded_ratio("score_sum", "score_n").alias("avg_satisfaction"),
+        ).orderBy(F.asc_nulls_first("month")),
+    }

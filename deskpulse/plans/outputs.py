@@ -73,6 +73,20 @@ def analysis_reports(t: DataFrame, a: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def analysis_reports_shared_scan(t: DataFrame, a: DataFrame) -> dict[str, DataFrame]:
+    """The seven reports with five of them sharing one grouping-sets aggregation.
+
+    The shared aggregate (a few rows per group) is checkpointed, so the tickets
+    are read three times in all (shared aggregate, agent ranking, missing-value
+    counts) instead of seven.
+    """
+    shared = reports.reports_from_measures(reports.analysis_measures(t).checkpoint(eager=True))
+    shared["agent_performance"] = agents.agent_performance(t, a)
+    shared["data_quality_report"] = reports.data_quality_report(t)
+    order = list(analysis_reports(t, a))
+    return {name: shared[name] for name in order}
+
+
 def export_reports(
     spark: SparkSession, t: DataFrame, a: DataFrame, out_dir: str, single_file_rows: int = 1_000_000
 ) -> DataFrame:
@@ -84,7 +98,7 @@ def export_reports(
     most ``single_file_rows`` rows.
     """
     rows = []
-    for name, df in analysis_reports(t, a).items():
+    for name, df in analysis_reports_shared_scan(t, a).items():
         stored = df.checkpoint(eager=True)
         count = stored.count()
         # A report of bounded size goes to one file; a larger one (for example

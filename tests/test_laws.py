@@ -56,3 +56,17 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     one = updates.apply_ticket_updates(t.repartition(1), u.repartition(1)).collect()
     many = updates.apply_ticket_updates(t.repartition(11), u.repartition(17)).collect()
     assert as_multiset(one) == as_multiset(many)
+
+
+def test_shared_scan_reports_equal_the_single_reports(spark, odd_dir):
+    t = tables.tickets(spark, odd_dir)
+    shared = reports.reports_from_measures(reports.analysis_measures(t))
+    single = {
+        "volume_by_dept": reports.volume_by_dept(t),
+        "resolution_by_priority_short": reports.resolution_by_priority(t, extremes=False),
+        "sla_by_dept": reports.sla_by_dept(t),
+        "volume_by_category": reports.volume_by_category(t),
+        "monthly_trend": reports.monthly_trend(t),
+    }
+    for name, df in single.items():
+        assert [tuple(r) for r in shared[name].collect()] == [tuple(r) for r in df.collect()], name
