@@ -23,7 +23,8 @@ from deskpulse.schema import EXPORT_HEADER, TICKET_COLUMNS, TICKET_SCHEMA
 REJECT_REASONS = ("bad_header", "bad_quoting", "field_count", "bad_date", "bad_number")
 
 
-def _header_ok(line: Column) -> Column:
+def header_ok(line: Column) -> Column:
+    """True when a header line lists the twelve ticket columns in order (BOM and CR ignored)."""
     return C.drop_trailing_cr(C.drop_leading_bom(line)) == F.lit(EXPORT_HEADER)
 
 
@@ -34,7 +35,7 @@ def export_file_inventory(lines: DataFrame) -> DataFrame:
     per_file = lines.groupBy("file_name").agg(
         F.count_if(first).alias("deliveries"),
         F.count_distinct(F.when((F.col("line_no") > 1) & (content != ""), F.col("line_no"))).alias("data_lines"),
-        F.coalesce(F.max(F.when(first, _header_ok(F.col("line")))), F.lit(False)).alias("header_ok"),
+        F.coalesce(F.max(F.when(first, header_ok(F.col("line")))), F.lit(False)).alias("header_ok"),
     )
     return per_file
 
@@ -60,7 +61,7 @@ def _typed(field: Column, data_type: str) -> Column:
 
 def header_verdicts(lines: DataFrame) -> DataFrame:
     """One row per file that has a line 1: (file_name, _header_ok)."""
-    return lines.where(F.col("line_no") == 1).select("file_name", _header_ok(F.col("line")).alias("_header_ok"))
+    return lines.where(F.col("line_no") == 1).select("file_name", header_ok(F.col("line")).alias("_header_ok"))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

@@ -1,0 +1,83 @@
+"""Per-file state for streamed export lines.
+
+Each export file is a group.  Its state is the header verdict (once line 1 has
+been seen), the line numbers already released (so a file delivered twice, or
+a line replayed, is released once) and the data lines that arrived before the
+header, which are held only until the header comes.  State therefore stays
+small per file: a verdict and a list of line numbers, not the lines.
+
+Only the bookkeeping runs in Python; the header test and the field parsing
+are Spark expressions applied before and after this step.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Task code defined here travels to the Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RELEASED_SCHEMA = "file_name string, line_no bigint, line string, _header_ok boolean"
+STATE_SCHEMA = (
+    "header_known boolean, header_ok boolean, released array<bigint>, "
+    "pending_no array<bigint>, pending_line array<string>"
+)
+
+
+def _release_lines(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    file_name = key[0]
+    if state.exists:
+        header_known, header_ok, released, pending_no, pending_line = state.get
+        released = set(released)
+        pending = dict(zip(pending_no, pending_line))
+    else:
+        header_known, header_ok, released, pending = False, False, set(), {}
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows[~rows["line_no"].isin(released)].drop_duplicates("line_no")
+    headers = rows[rows["line_no"] == 1]
+    if not header_known and len(headers):
+        header_known, header_ok = True, bool(headers["_verdict"].iloc[0])
+        released.add(1)
+    data = rows[rows["line_no"] > 1]
+    for no, line in zip(data["line_no"].tolist(), data["line"].tolist()):
+        pending.setdefault(int(no), line)
+    out_no: list[int] = []
+    out_line: list[str] = []
+    if header_known and pending:
+        out_no, out_line = list(pending), list(pending.values())
+        released.update(out_no)
+        pending = {}
+    state.update((header_known, header_ok, sorted(released), list(pending), list(pending.values())))
+    yield pd.DataFrame(
+        {
+            "file_name": [file_name] * len(out_no),
+            "line_no": pd.Series(out_no, dtype="int64"),
+            "line": pd.Series(out_line, dtype="object"),
+            "_header_ok": [header_ok] * len(out_no),
+        }
+    )
+
+
+def release_lines_per_file(lines: DataFrame, header_verdict) -> DataFrame:
+    """Data lines released once per (file, line), each with its file's header verdict.
+
+    ``lines`` carries file_name, line_no and line; ``header_verdict`` is a
+    boolean Column evaluated on line 1.  Data lines that are empty after
+    dropping one carriage return are dropped before they reach the state.
+    """
+    prepared = lines.select(
+        "file_name",
+        "line_no",
+        "line",
+        F.when(F.col("line_no") == 1, header_verdict).alias("_verdict"),
+    )
+    return prepared.groupBy("file_name").applyInPandasWithState(
+        _release_lines, RELEASED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
