@@ -160,3 +160,23 @@ def test_top_k_keeps_lowest_ids_among_ties(spark):
         spark.createDataFrame(data, TICKET_SCHEMA), spark.createDataFrame(agent_rows, AGENT_SCHEMA)
     )
     assert [r[0] for r in out.collect()] == [f"A{i:02d}" for i in range(10)]
+
+
+def test_checks_can_return_the_offending_rows(t):
+    bad_values = quality.check_allowed_values(t, rows=True).collect()
+    assert sorted((r["ticket_id"] or "", r["status"] or "", r["priority"] or "") for r in bad_values) == [
+        ("", "", "High"), ("", "Open", ""), ("T5", "resolved", "Urgent")
+    ]
+    reversed_rows = quality.check_date_order(t, rows=True).collect()
+    assert [r["ticket_id"] for r in reversed_rows] == ["T5"]
+    only_status = quality.check_allowed_values(t, {"status": ["Resolved", "Open", "Escalated"]}).collect()
+    assert [tuple(r) for r in only_status] == [("status", 2)]
+
+
+def test_enrichment_steps_one_at_a_time(spark, t):
+    base = t.drop("resolution_date", "sla_target_days", "sla_met")
+    step = enrich.with_sla_met(enrich.with_sla_target(enrich.with_resolution_date(base), {"Low": 14, "High": 3}))
+    got = {(r["ticket_id"], r["open_date"]): (r["sla_target_days"], r["sla_met"]) for r in step.collect()}
+    assert got[("T4", D("2025-02-10"))] == (14, 1)
+    assert got[("T1", D("2025-01-31"))] == (None, 0)
+    assert got[(None, D("2025-03-06"))] == (3, 1)
