@@ -48,13 +48,13 @@ def sla_breach_training_rows(features: DataFrame) -> DataFrame:
     )
 
 
-def fit_sla_breach_model(training: DataFrame, num_features: int = 1 << 12, reg: float = 0.01):
+def fit_sla_breach_model(training: DataFrame, num_features: int = 1 << 12, reg: float = 0.01, max_iter: int = 25):
     """Logistic regression on hashed categorical features (bounded width for any vocabulary)."""
     hasher = FeatureHasher(
         inputCols=list(RISK_FEATURES), outputCol="features", numFeatures=num_features,
         categoricalCols=list(RISK_FEATURES),
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter)
     return Pipeline(stages=[hasher, lr]).fit(training)
 
 
