@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import heapq
 import sys
 from collections.abc import Iterator
 
@@ -30,36 +31,43 @@ DEFAULT_CAPACITY = 2000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _prune(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest counter, keep positives."""
+def _prune(counts: dict, capacity: int) -> dict:
+    """Misra-Gries reduction: subtract the (capacity+1)-th largest counter, keep positives.
+
+    Each reduction by d removes at least (capacity + 1) * d from the counters
+    and lowers any key's count by at most d, so however often it runs the
+    total undercount stays below N / (capacity + 1).
+    """
     if len(counts) <= capacity:
         return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
+    cut = heapq.nlargest(capacity + 1, counts.values())[-1]
+    return {k: c - cut for k, c in counts.items() if c > cut}
 
 
 def _summarize(column: str, capacity: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
+        counts: dict = {}
         rows = 0
         for pdf in batches:
             rows += len(pdf)
-            batch = pdf[column].dropna().value_counts()
-            counts = _prune(counts.add(batch, fill_value=0).astype("int64"), capacity)
-        yield pd.DataFrame(
-            {"keys": [list(counts.index)], "counts": [[int(c) for c in counts.values]], "rows": [rows]}
-        )
+            batch = pdf[column].value_counts(dropna=True)
+            for k, c in zip(batch.index.tolist(), batch.tolist()):
+                counts[k] = counts.get(k, 0) + c
+            if len(counts) > 4 * capacity:
+                counts = _prune(counts, capacity)
+        counts = _prune(counts, capacity)
+        yield pd.DataFrame({"keys": [list(counts)], "counts": [list(counts.values())], "rows": [rows]})
 
     return summarize
 
 
 def _merge(capacity: int):
     def merge(left, right):
-        a = pd.Series(left[1], index=left[0], dtype="int64")
-        b = pd.Series(right[1], index=right[0], dtype="int64")
-        merged = _prune(a.add(b, fill_value=0).astype("int64"), capacity)
-        return (list(merged.index), [int(c) for c in merged.values], left[2] + right[2])
+        counts = dict(zip(left[0], left[1]))
+        for k, c in zip(right[0], right[1]):
+            counts[k] = counts.get(k, 0) + c
+        merged = _prune(counts, capacity)
+        return (list(merged), list(merged.values()), left[2] + right[2])
 
     return merge
 

@@ -22,7 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.operators.approx import heavy_hitters
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_HOT_SHARE = 0.01
@@ -34,21 +33,24 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 
 
 def hot_keys(fact: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Non-NULL keys holding more than about ``hot_share`` of the fact rows.
-
-    Found in one pass with mergeable Misra-Gries summaries (no shuffle of the
-    key column; memory per task bounded).  Estimates never exceed true counts
-    and fall short by at most 0.05% of the rows, so every key above
-    ``hot_share + 0.05%`` is found; borderline keys may land on either side,
-    which changes only the plan, never the result.  At most ``1 / hot_share``
-    keys can qualify.
+    """Non-NULL keys holding more than ``hot_share`` of the fact rows.
+
+    Two passes over the key column, both inside the JVM and without a shuffle:
+    Spark's frequent-items sketch proposes at most ``1 / hot_share``
+    candidates (every hot key among them, possibly a few others), then one
+    global aggregation counts the rows of each candidate exactly.
     """
-    keys = fact.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias(key))
-    estimates, rows = heavy_hitters(keys, key)
-    if rows == 0:
+    keyed = fact.where(F.col(key).isNotNull()).select(key)
+    found = keyed.stat.freqItems([key], hot_share).first()
+    candidates = [v for v in (found[0] if found else []) if v is not None][: int(1 / hot_share) + 1]
+    if not candidates:
         return []
-    hot = sorted((k for k, n in estimates.items() if n > hot_share * rows), key=lambda k: -estimates[k])
-    return hot[: int(1 / hot_share)]
+    counts = keyed.agg(
+        F.count(F.lit(1)).alias("_total"),
+        *[F.count_if(F.col(key) == F.lit(c)).alias(f"_c{i}") for i, c in enumerate(candidates)],
+    ).first()
+    total = counts["_total"]
+    return [c for i, c in enumerate(candidates) if counts[f"_c{i}"] > hot_share * total]
 
 
 def lookup_join(
