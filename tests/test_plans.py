@@ -49,3 +49,17 @@ def test_sla_derivation_does_not_shuffle(spark, small_dir):
 def test_small_dimension_is_broadcast(spark, small_dir):
     p = plan(agents.tickets_with_agents(tables.tickets(spark, small_dir), tables.agents(spark, small_dir)))
     assert "BroadcastHashJoin" in p
+
+
+def test_id_keyed_jobs_do_not_shuffle_a_bucketed_table(spark, small_dir, scratch_dir):
+    import os
+
+    from deskpulse.operators import updates
+    from deskpulse.plans import outputs
+
+    t = tables.tickets(spark, small_dir)
+    bucketed = outputs.publish_keyed_table(t, "tickets_by_id_test", "ticket_id", os.path.join(scratch_dir, "t"), 8)
+    for df in (quality.clean_tickets(bucketed), quality.duplicate_ticket_ids(bucketed),
+               quality.check_duplicates(bucketed), quality.quarantine_invalid_tickets(bucketed),
+               updates.base_ticket_rows(bucketed)):
+        assert "Exchange hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
