@@ -11,22 +11,10 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.measures import month_of
 from deskpulse.operators import agents, dashboards, quality, reports, updates
+from deskpulse.sources.catalog import publish_keyed_table, publish_table
 from deskpulse.sources.csv_files import write_csv
 
 
-def publish_table(df: DataFrame, name: str, location: str | None = None) -> int:
-    """Create or wholly replace the named table with ``df``; return the rows stored.
-
-    With ``location`` the table's files live there (an external table);
-    otherwise in the session's warehouse.
-    """
-    writer = df.write.mode("overwrite").format("parquet")
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name).count()
-
-
 def publish_ticket_tables(
     spark: SparkSession, t: DataFrame, a: DataFrame, location_root: str | None = None
 ) -> DataFrame:
@@ -146,23 +134,6 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def publish_keyed_table(df: DataFrame, name: str, key: str, location: str | None = None,
-                        buckets: int | None = None) -> DataFrame:
-    """Publish ``df`` as a named table bucketed and sorted by ``key``.
-
-    Later joins and aggregations on the key read the buckets in place instead of
-    shuffling the table.  ``buckets`` defaults to the session's shuffle
-    partition count.
-    """
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = df.write.mode("overwrite").format("parquet").bucketBy(n, key).sortBy(key)
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
-    return spark.table(name)
-
-
 def publish_clean_tickets(t: DataFrame, targets: DataFrame | None, location: str | None = None,
                           name: str = "clean_tickets") -> DataFrame:
     """Publish the clean ticket table, keyed (bucketed) by ticket_id."""

@@ -55,10 +55,10 @@ def test_id_keyed_jobs_do_not_shuffle_a_bucketed_table(spark, small_dir, scratch
     import os
 
     from deskpulse.operators import updates
-    from deskpulse.plans import outputs
+    from deskpulse.sources import catalog
 
     t = tables.tickets(spark, small_dir)
-    bucketed = outputs.publish_keyed_table(t, "tickets_by_id_test", "ticket_id", os.path.join(scratch_dir, "t"), 8)
+    bucketed = catalog.publish_keyed_table(t, "tickets_by_id_test", "ticket_id", os.path.join(scratch_dir, "t"), 8)
     for df in (quality.clean_tickets(bucketed), quality.duplicate_ticket_ids(bucketed),
                quality.check_duplicates(bucketed), quality.quarantine_invalid_tickets(bucketed),
                updates.base_ticket_rows(bucketed)):
