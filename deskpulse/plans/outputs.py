@@ -27,22 +27,26 @@ def publish_ticket_tables(
 
 
 def run_sql(spark: SparkSession, statement: str, **named: DataFrame) -> DataFrame:
-    """Run a user's SELECT over the given DataFrames, each visible under its keyword name."""
-    for name, df in named.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(statement)
+    """Run a user's SELECT.
+
+    Plain table names resolve in the session catalog (for example the tables
+    stored by ``publish_ticket_tables``).  DataFrames passed by keyword are
+    referenced as ``{name}`` in the statement; Spark binds them for this one
+    statement, so no view is left behind to shadow a published table.
+    """
+    return spark.sql(statement, **named) if named else spark.sql(statement)
 
 
-# An example of a statement a user runs against the published tables: SLA
-# compliance and backlog by agent seniority and priority, in Spark SQL.
+# An example of a statement a user runs: SLA compliance and backlog by agent
+# seniority and priority, in Spark SQL.
 SENIORITY_PRIORITY_STATEMENT = """
 SELECT a.seniority,
        t.priority,
        count(t.ticket_id) AS tickets,
        count_if(t.status IN ('Open', 'Escalated')) AS backlog,
        round(try_divide(100D * sum(t.sla_met), count(*)), 2) AS sla_compliance_pct
-FROM tickets t
-JOIN agents a ON a.agent_id = t.agent_id
+FROM {tickets} t
+JOIN {agents} a ON a.agent_id = t.agent_id
 GROUP BY a.seniority, t.priority
 ORDER BY a.seniority NULLS FIRST, t.priority NULLS FIRST
 """
