@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    spark-submit -m deskpulse <job> <base_dir> [--out PATH] [--format parquet|csv] [--show N]
+    python -m deskpulse <job> <base_dir> [--out PATH] [--format parquet|csv] [--show N]
+    spark-submit --py-files deskpulse.zip deskpulse/__main__.py <job> <base_dir> ...
 
 ``<job>`` is any function name of ``deskpulse.plans.jobs`` or
 ``deskpulse.plans.stream_jobs``; ``<base_dir>`` holds the stored tables.
