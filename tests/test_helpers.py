@@ -73,3 +73,11 @@ def test_global_rank_equals_row_number(spark):
     expected = sorted(tuple(r) for r in df.withColumn("rank", F.row_number().over(Window.orderBy(*order))).collect())
     got = sorted(tuple(r) for r in global_rank(df, order).select("u", "score", "rank").collect())
     assert got == expected
+
+
+def test_split_join_falls_back_when_hot_dimension_rows_repeat(spark, skewed):
+    fact, dim = skewed
+    # The dimension repeats the hot key many times, so its rows may not be broadcast.
+    repeated = dim.unionByName(spark.createDataFrame([("HOT", f"dup{i}") for i in range(20)], "k string, v string"))
+    expected = _rows(fact.join(repeated, "k", "left"))
+    assert _rows(lookup_join(fact, repeated, "k", how="left", max_broadcast_rows=0, hot_share=0.1)) == expected
