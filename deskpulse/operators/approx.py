@@ -89,13 +89,15 @@ def approx_busiest_agents(
 ) -> DataFrame:
     """Agent ids (as stored, NULL excluded) carrying more than ``share`` of all ticket rows.
 
-    An id is listed when its estimate exceeds ``share`` minus half the
-    estimation bound, which lists every id truly above ``share`` and none
-    truly below ``share`` minus the bound.
+    Estimates never exceed the true count and fall short by at most
+    N / (capacity + 1).  An id is listed when its estimate exceeds ``share``
+    minus that bound: every id truly above ``share`` is listed, and an id truly
+    below ``share`` minus the bound (4.95% with the defaults) never is.  Keep
+    ``capacity`` at 1000 or more for estimates within 0.1% of the row count.
     """
     estimates, rows = heavy_hitters(t, "agent_id", capacity)
-    slack = rows / (capacity + 1) / 2
-    listed = [(k, int(v)) for k, v in estimates.items() if v > share * rows - slack]
+    bound = rows / (capacity + 1)
+    listed = [(k, int(v)) for k, v in estimates.items() if v > share * rows - bound]
     return spark.createDataFrame(sorted(listed), "agent_id string, estimated_rows bigint")
 
 
