@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from deskpulse.llm import near_duplicates, packing, token_files
+from deskpulse.llm import licenses, near_duplicates, packing, personal_data, quality, token_files
 
 
 def vocabulary() -> str:
@@ -33,3 +33,31 @@ def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's group of near copies (3-word shingles, 85 per cent shared) and whether it represents it."""
     return near_duplicates.near_duplicates(_table(spark, base_dir, "documents"), size=3, percent=85)
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's personal data: counts by kind, a digest of the four numbered kinds, and all spans."""
+    found = personal_data.personal_data(_table(spark, base_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s.kind.isin("email", "ip", "card", "phone"))
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def quality_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's quality score from a model fitted on two thirds of the labels; the other third is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, base_dir, "labels").where(~held_out)
+    scored = quality.quality_scores(_table(spark, base_dir, "documents"), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's licence phrases and notices, summed up for each document."""
+    found = licenses.license_places(_table(spark, base_dir, "documents"))
+    exact = F.filter("places", lambda p: p.exact_phrase)
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(places.label)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(exact.word).alias("first_word"), F.array_max(exact.word).alias("last_word"),
+        labels(exact).alias("base_labels"), labels(F.col("places")).alias("labels"), F.coalesce(F.array_max("places.score"), F.lit(0.0)).alias("score"),
+    )
