@@ -180,3 +180,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
         F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),
         F.when(F.col("id").isNull(), F.col("component_id").isNull()).otherwise(F.col("id") == component).alias("kept"),
     )
+
+
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, that represent their group of near copies; rows with a null id stay."""
+    copies = near_duplicates(docs, size, percent, id_column, text_column).where(~F.col("kept") & F.col(id_column).isNotNull())
+    return docs.join(copies.select(id_column), id_column, "left_anti").select(docs.columns)

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 BUCKETS = 1 << 18
@@ -117,19 +118,15 @@ def score(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(mean + bias, -50, 50)))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> DataFrame:
-    """``id_column`` and ``score``, the probability that a text is of the better class, for each row of ``docs``.
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality") -> Broadcast:
+    """The weights and bias for ``score``, fitted in one task on at most ``rows`` labelled texts, those whose ids hash lowest.
 
-    The model is fitted in one task on at most ``rows`` labelled texts, those
-    whose ids hash lowest; everything else is scored where it is read.  Only the
-    text enters a score.  Labels that are null or have no text are passed over.
-    Null and empty texts get the score of a text without features; without
-    any label every score is 0.5.  Repeated rows are scored row by row.
+    Labels that are null or have no text are passed over.  Without any label
+    every weight is 0, which gives each text a score of 0.5.
     """
     chosen = labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("good"))
     chosen = chosen.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(rows)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sample = texts.where("text is not null").join(F.broadcast(chosen), "id")
+    sample = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null").join(F.broadcast(chosen), "id")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
@@ -140,13 +137,37 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS
 
     fitted = sample.repartition(1).mapInArrow(fit, "weights binary, bias double").collect()
     weights = np.frombuffer(fitted[0].weights, dtype="<f4") if fitted else np.zeros(BUCKETS, dtype=np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast((weights, fitted[0].bias if fitted else 0.0))
+    return docs.sparkSession.sparkContext.broadcast((weights, fitted[0].bias if fitted else 0.0))
+
+
+def _scored(batches: Iterator[pa.RecordBatch], column: int, model: Broadcast) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            yield part, score(part.column(column), *model.value)
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``id_column`` and ``score``, the probability that a text is of the better class, for each row of ``docs``.
+
+    Only the text enters a score.  Null and empty texts get the score of a text
+    without features; repeated rows and null ids are scored row by row.
+    """
+    model, kind = fit_quality(docs, labels, id_column=id_column, text_column=text_column), docs.schema[id_column].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, scores in _scored(batches, 1, model):
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(scores)], ["id", "score"])
+
+    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_column)
+
+
+def keep_good_texts(docs: DataFrame, labels: DataFrame, least: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores at least ``least``."""
+    model, column = fit_quality(docs, labels, text_column=text_column), docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(score(part.column(1), *shared.value))], ["id", "score"])
+        for part, scores in _scored(batches, column, model):
+            yield part.filter(pa.array(scores >= least))
 
-    kind = docs.schema[id_column].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_column)
+    return docs.mapInArrow(run, docs.schema)

@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from deskpulse.llm import licenses, near_duplicates, packing, personal_data, quality, token_files
+from deskpulse.llm import archives, decontaminate, forest, licenses, near_duplicates, packing, personal_data, quality, suffix_tree, token_files
+from deskpulse.session import new_work_dir
 
 
 def vocabulary() -> str:
@@ -61,3 +62,27 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size(exact).cast("long").alias("n_base"), F.array_min(exact.word).alias("first_word"), F.array_max(exact.word).alias("last_word"),
         labels(exact).alias("base_labels"), labels(F.col("places")).alias("labels"), F.coalesce(F.array_max("places.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def text_log_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's log-probability by models of nine tenths of the documents; the other tenth is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scored = suffix_tree.text_scores(_table(spark, base_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as read back from new WARC archives: its payload's size and digest, and what a revisit refers to."""
+    manifest = archives.write_archives(_table(spark, base_dir, "pages"), new_work_dir(spark, "archives"))
+    read = archives.read_archives(manifest, with_html=False)
+    return read.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest other vectors found for every hundredth vector."""
+    return forest.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every benchmark passage that a document contains, with its place and similarity."""
+    return decontaminate.benchmark_passages(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))

@@ -24,6 +24,6 @@ def committed(uri: str) -> Iterator[NativeFile]:
     system, path = locate(uri)
     system.create_dir(path.rpartition("/")[0], recursive=True)
     temporary = f"{path}.{uuid.uuid4().hex}.tmp"
-    with system.open_output_stream(temporary) as out:
+    with system.open_output_stream(temporary, compression=None) as out:
         yield out
     system.move(temporary, path)
