@@ -97,13 +97,18 @@ class SharedTree:
                 return self._at_level(0, before, _run(before, token), self.base[_find(self.words, token)[0]])
 
     def _at_level(self, level: int, context: np.ndarray, run: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """``value``, the log10 probability after the shorter context, changed wherever the tree has the context."""
         runs, values, contexts, rests = self.levels[level]
-        at, seen = _find(runs, run)
         place, known = _find(contexts, context)
-        value = value + np.where(known, rests[place], 0) if len(contexts) else value
-        return np.where(seen, values[at], value) if len(runs) else value
+        known = np.flatnonzero(known)
+        if len(known):
+            at, seen = _find(runs, run[known])
+            value = value.copy()
+            value[known] = np.where(seen, values[at], value[known] + rests[place[known]])
+        return value
 
     def score(self, tokens: np.ndarray, before: np.ndarray, earlier: np.ndarray, base: np.ndarray) -> np.ndarray:
+        """log10 probability of each token, given that behind single words."""
         value = self._at_level(0, before, _run(before, tokens), base)
         pair = _run(earlier, before)
         return self._at_level(1, pair, _run(pair, tokens), value)
@@ -154,14 +159,16 @@ def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", tex
         for batch in batches:
             tokens, before, earlier, owner = _tokens(batch.column(2))
             at, frequent = _find(tree.words, tokens)
-            led = _find(tree.words, before)[1]
-            base = np.where(frequent, tree.base[at], 0)
-            known = frequent & (tree.counts[at] > 0)
-            value = np.where(led, tree.score(tokens, before, earlier, base), 0)
+            led = np.concatenate([_find(tree.words, before[:1])[1], frequent[:-1]])
+            base = np.where(frequent, tree.base[at], 0) if len(tree.words) else np.zeros(len(tokens))
+            known = frequent & (tree.counts[at] > 0) if len(tree.words) else frequent
+            value = np.zeros(len(tokens))
+            value[led] = tree.score(tokens[led], before[led], earlier[led], base[led])
             # What is left: rare words, and frequent ones behind a rare context.
             left = np.flatnonzero(~(frequent & led))
             context = np.where(led, np.uint64(0), before)[left]
-            order = np.lexsort((context, tokens[left], owner[left]))
+            order = np.argsort(mix(tokens[left] ^ context), kind="stable")  # equal pairs of a text together
+            order = order[np.argsort(owner[left][order], kind="stable")]
             left, context = left[order], context[order]
             new = np.ones(len(left), dtype=bool)
             new[1:] = (owner[left][1:] != owner[left][:-1]) | (tokens[left][1:] != tokens[left][:-1]) | (context[1:] != context[:-1])
@@ -190,7 +197,7 @@ def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", tex
     context, pair = Window.partitionBy("context"), Window.partitionBy("context", "key")
     learnt_n = F.when(F.col("learn"), F.col("n")).otherwise(0)
     behind = rest.where("context is not null").withColumn("together", F.sum(learnt_n).over(pair)).withColumn("total", F.sum(learnt_n).over(context))
-    kept = F.coalesce(F.col("together") * (F.ln(F.col("together") / F.col("total")) - F.col("base") * float(np.log(10))) >= float(np.log(max(2, learnt))), F.lit(False))
+    kept = F.coalesce(F.col("together") * (F.ln(F.try_divide("together", "total")) - F.col("base") * float(np.log(10))) >= float(np.log(max(2, learnt))), F.lit(False))
     behind = behind.withColumn("kept", kept).withColumn("taken", F.sum(F.when(F.col("kept"), learnt_n * (1 - KEPT_BACK / F.col("together"))).otherwise(0.0)).over(context))
     chance = F.when(F.col("kept"), F.log10((F.col("together") - KEPT_BACK) / F.col("total"))).when(F.col("taken") > 0, F.col("base") + F.log10(1 - F.col("taken") / F.col("total"))).otherwise(F.col("base"))
     rest = behind.withColumn("score", chance).select("row", "n", "known", "rare", "base", "score").unionByName(rest.where("context is null").select("row", "n", "known", "rare", "base", F.col("base").alias("score")))
