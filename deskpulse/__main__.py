@@ -1,12 +1,13 @@
 """Run one job from the command line.
 
-    python -m deskpulse <job> <base_dir> [--out PATH] [--format parquet|csv] [--show N]
+    python -m deskpulse <job> <base_dir> [--out PATH] [--format parquet|csv] [--show N] [--results DIR]
     spark-submit --py-files deskpulse.zip deskpulse/__main__.py <job> <base_dir> ...
 
 ``<job>`` is any function name of ``deskpulse.plans.jobs`` or
 ``deskpulse.plans.stream_jobs``; ``<base_dir>`` holds the stored tables.
 With ``--out`` the result is written (replacing PATH), otherwise the first
-rows are printed.
+rows are printed.  Jobs that store results themselves keep them under
+``--results``, replace them when run again, and resume streams there.
 """
 
 from __future__ import annotations
@@ -35,9 +36,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--results", help="folder for what jobs store; replaced or resumed by later runs")
     args = parser.parse_args(argv)
 
     spark = build_session()
+    if args.results:
+        spark.conf.set("spark.deskpulse.output.dir", args.results)
     result = registry[args.job](spark, args.base_dir)
     if args.out:
         writer = result.write.mode("overwrite")

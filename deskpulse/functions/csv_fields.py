@@ -11,11 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive repeats: a field of any length is matched without recursion.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # A whole line that is a comma-separated sequence of well-formed fields.
-WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
+WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # Each field starts at the beginning of the line or right after a comma.
 FIELD_PATTERN = rf"(?:^|(?<=,))({_FIELD})"
+DECIMAL_NUMBER = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 NULL_MARKERS = ("", "NA", "NaN")
 
@@ -59,4 +61,5 @@ def parse_date(value: Column) -> Column:
 
 
 def parse_number(value: Column, type_name: str) -> Column:
-    return value.try_cast(type_name)
+    """A plain decimal number, else NULL: type suffixes, hexadecimal numbers and infinities fail."""
+    return F.when(F.regexp_like(value, F.lit(DECIMAL_NUMBER)), value.try_cast(type_name))

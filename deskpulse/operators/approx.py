@@ -1,11 +1,7 @@
 """Approximate one-pass answers: heavy-hitter agents, distinct tickets, resolution quantiles.
 
-* ``approx_busiest_agents`` keeps a Misra-Gries summary of at most
-  ``capacity`` counters per task and merges the summaries pairwise up a tree.
-  Each counter under-counts by at most N / (capacity + 1) (the bound survives
-  merging), so with the default capacity every estimate is within 0.05% of
-  the table's row count, memory per task is bounded, and the merged result
-  has at most ``capacity`` entries whatever the data size.
+* ``approx_busiest_agents`` uses Spark's frequent-items sketch, whose memory is
+  fixed by the number of tracked items.
 * ``approx_distinct_tickets_by_month`` uses HyperLogLog++ per month.
 * ``approx_resolution_quantiles`` uses Spark's percentile sketch, whose rank
   error is at most n / accuracy.
@@ -13,92 +9,23 @@
 
 from __future__ import annotations
 
-import heapq
-import sys
-from collections.abc import Iterator
+import math
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.measures import is_present, month_of
 
-DEFAULT_CAPACITY = 2000
 
-# Task code defined here travels to the Python workers by value, so executors
-# need only pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _prune(counts: dict, capacity: int) -> dict:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest counter, keep positives.
-
-    Each reduction by d removes at least (capacity + 1) * d from the counters
-    and lowers any key's count by at most d, so however often it runs the
-    total undercount stays below N / (capacity + 1).
-    """
-    if len(counts) <= capacity:
-        return counts
-    cut = heapq.nlargest(capacity + 1, counts.values())[-1]
-    return {k: c - cut for k, c in counts.items() if c > cut}
-
-
-def _summarize(column: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            batch = pdf[column].value_counts(dropna=True)
-            for k, c in zip(batch.index.tolist(), batch.tolist()):
-                counts[k] = counts.get(k, 0) + c
-            if len(counts) > 4 * capacity:
-                counts = _prune(counts, capacity)
-        counts = _prune(counts, capacity)
-        yield pd.DataFrame({"keys": [list(counts)], "counts": [list(counts.values())], "rows": [rows]})
-
-    return summarize
-
-
-def _merge(capacity: int):
-    def merge(left, right):
-        counts = dict(zip(left[0], left[1]))
-        for k, c in zip(right[0], right[1]):
-            counts[k] = counts.get(k, 0) + c
-        merged = _prune(counts, capacity)
-        return (list(merged), list(merged.values()), left[2] + right[2])
-
-    return merge
-
-
-def heavy_hitters(df: DataFrame, column: str, capacity: int = DEFAULT_CAPACITY, depth: int = 3) -> tuple[dict, int]:
-    """One pass over ``column``: (estimated counts of the frequent non-NULL values, total rows)."""
-    summaries = df.select(column).mapInPandas(
-        _summarize(column, capacity), "keys array<string>, counts array<bigint>, rows bigint"
-    )
-    empty = ([], [], 0)
-    keys, counts, rows = summaries.rdd.map(lambda r: (r[0], r[1], r[2])).treeAggregate(
-        empty, _merge(capacity), _merge(capacity), depth=depth
-    )
-    return dict(zip(keys, counts)), rows
-
-
-def approx_busiest_agents(
-    spark: SparkSession, t: DataFrame, share: float = 0.05, capacity: int = DEFAULT_CAPACITY
-) -> DataFrame:
+def approx_busiest_agents(t: DataFrame, share: float = 0.05, tracked: int = 10_000) -> DataFrame:
     """Agent ids (as stored, NULL excluded) carrying more than ``share`` of all ticket rows.
 
-    Estimates never exceed the true count and fall short by at most
-    N / (capacity + 1).  An id is listed when its estimate exceeds ``share``
-    minus that bound: every id truly above ``share`` is listed, and an id truly
-    below ``share`` minus the bound (4.95% with the defaults) never is.  Keep
-    ``capacity`` at 1000 or more for estimates within 0.1% of the row count.
+    An estimate never falls below the true count, so every id truly above
+    ``share`` is listed; it exceeds it by at most about 4 / ``tracked`` of the rows.
     """
-    estimates, rows = heavy_hitters(t, "agent_id", capacity)
-    bound = rows / (capacity + 1)
-    listed = [(k, int(v)) for k, v in estimates.items() if v > share * rows - bound]
-    return spark.createDataFrame(sorted(listed), "agent_id string, estimated_rows bigint")
+    top = F.expr(f"approx_top_k(agent_id, {math.ceil(1 / share) + 1}, {tracked}) FILTER (WHERE agent_id IS NOT NULL)")
+    found = t.agg(top.alias("top"), F.count(F.lit(1)).alias("rows")).select("rows", F.inline("top"))
+    return found.where(F.col("count") > share * F.col("rows")).select(F.col("item").alias("agent_id"), F.col("count").alias("estimated_rows"))
 
 
 def approx_distinct_tickets_by_month(t: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -1,10 +1,7 @@
 """SLA enrichment: derive resolution date, SLA target and SLA flag from the business rules.
 
-The SLA target table is a lookup keyed by priority (one row per priority, a
-handful of rows that do not grow with the ticket volume).  It is read once,
-checked to be that small, and turned into a literal map, so the lookup is a
-projection inside generated code: no join and no shuffle of the ticket table,
-which would otherwise be hash-partitioned onto four priority keys.
+The SLA target of a priority comes from a table of any size, by a join that
+broadcasts the table only after counting it, or from a dict, as a literal map.
 """
 
 from __future__ import annotations
@@ -13,31 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse.functions.measures import nan_to_null
+from deskpulse.operators.joins import lookup_join
 from deskpulse.schema import BASE_TICKET_COLUMNS, DEFAULT_SLA_TARGETS, TICKET_COLUMNS
 
-MAX_SLA_TARGET_ROWS = 10_000
-
-
-def sla_target_map(targets: DataFrame | dict[str, int] | None) -> dict[str, int]:
-    """The SLA target per priority as a dict, from a table, a dict or the defaults.
-
-    A table larger than ``MAX_SLA_TARGET_ROWS`` is refused: a priority lookup
-    of that size is not a lookup table, and it would not belong in a literal.
-    """
-    if targets is None:
-        return dict(DEFAULT_SLA_TARGETS)
-    if isinstance(targets, dict):
-        return dict(targets)
-    rows = targets.select("priority", "sla_target_days").limit(MAX_SLA_TARGET_ROWS + 1).collect()
-    if len(rows) > MAX_SLA_TARGET_ROWS:
-        raise ValueError(f"sla_targets has more than {MAX_SLA_TARGET_ROWS} rows; expected one row per priority")
-    out: dict[str, int] = {}
-    for r in rows:
-        if r["priority"] is not None and r["sla_target_days"] is not None:
-            out[r["priority"]] = int(r["sla_target_days"])
-    return out
-
-
 def sla_target_expr(priority: Column, targets: dict[str, int]) -> Column:
     """Target days for ``priority`` by exact match; NULL for any other value."""
     if not targets:
@@ -64,8 +39,15 @@ def with_resolution_date(t: DataFrame) -> DataFrame:
     return t.withColumn("resolution_date", resolution_date_expr(F.col("open_date"), F.col("resolution_days")))
 
 
-def with_sla_target(t: DataFrame, targets: DataFrame | dict[str, int] | None = None) -> DataFrame:
-    return t.withColumn("sla_target_days", sla_target_expr(F.col("priority"), sla_target_map(targets)))
+def with_sla_target(
+    t: DataFrame, targets: DataFrame | dict[str, int] | None = None, name: str = "sla_target_days"
+) -> DataFrame:
+    """``t`` with the target days of each row's priority, by exact match, as column ``name``."""
+    if not isinstance(targets, DataFrame):
+        return t.withColumn(name, sla_target_expr(F.col("priority"), DEFAULT_SLA_TARGETS if targets is None else targets))
+    known = targets.where("priority IS NOT NULL").select("priority", F.col("sla_target_days").cast("int").alias(name))
+    base = t.drop(name)
+    return lookup_join(base, known, "priority").select(*base.columns, name)
 
 
 def with_sla_met(t: DataFrame) -> DataFrame:
@@ -78,16 +60,15 @@ def derive_sla_columns(t: DataFrame, targets: DataFrame | dict[str, int] | None
     The base columns are kept as stored except that NaN in the two doubles
     becomes NULL.
     """
-    target_map = sla_target_map(targets)
     base = t.select(
         *[nan_to_null(c).alias(c) if c in ("resolution_days", "satisfaction_score") else F.col(c)
           for c in BASE_TICKET_COLUMNS]
     )
-    target = sla_target_expr(F.col("priority"), target_map)
-    return base.select(
+    target = F.col("sla_target_days")
+    return with_sla_target(base, targets).select(
         *BASE_TICKET_COLUMNS,
         resolution_date_expr(F.col("open_date"), F.col("resolution_days")).alias("resolution_date"),
-        target.alias("sla_target_days"),
+        target,
         sla_met_expr(F.col("resolution_days"), target).alias("sla_met"),
     ).select(*TICKET_COLUMNS)
 

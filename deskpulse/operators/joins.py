@@ -28,8 +28,8 @@ DEFAULT_HOT_SHARE = 0.01
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads no more than max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; a plain count, which sends one number from each task."""
+    return df.count() <= max_rows
 
 
 def hot_keys(fact: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
@@ -42,7 +42,7 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) ->
     """
     keyed = fact.where(F.col(key).isNotNull()).select(key)
     found = keyed.stat.freqItems([key], hot_share).first()
-    candidates = [v for v in (found[0] if found else []) if v is not None][: int(1 / hot_share) + 1]
+    candidates = [v for v in (found[0] if found else []) if v is not None]
     if not candidates:
         return []
     counts = keyed.agg(
@@ -131,8 +131,7 @@ def keep_matching(
     raw_keys = keys.select(key).where(F.col(key).isNotNull())
     distinct_keys = raw_keys.distinct()
     how = "left_semi" if keep else "left_anti"
-    # Bounding the raw key rows bounds the distinct keys, and the limited count
-    # stops reading early instead of computing the distinct set twice.
+    # Bounding the raw key rows bounds the distinct keys without computing them twice.
     if row_count_at_most(raw_keys, max_broadcast_rows):
         return df.join(F.broadcast(distinct_keys), on=key, how=how)
     return df.join(distinct_keys, on=key, how=how)

@@ -42,8 +42,8 @@ def _opening_features(t: DataFrame, a: DataFrame) -> DataFrame:
 
 
 def sla_breach_training_rows(features: DataFrame) -> DataFrame:
-    """Tickets whose SLA outcome is known (a resolution time is present); label 1 = breached."""
-    return features.where(is_present("resolution_days")).withColumn(
+    """Resolved tickets with a resolution time, whose SLA outcome is known; label 1 = breached."""
+    return features.where((F.col("status") == "Resolved") & is_present("resolution_days")).withColumn(
         "label", (F.col("sla_met") == 0).cast("double")
     )
 
@@ -63,11 +63,17 @@ def sla_breach_risk_model(t: DataFrame, a: DataFrame) -> DataFrame:
 
     Trained on tickets with a known outcome; scored from opening-time facts
     only (department, category, priority, weekday opened, agent seniority and
-    team), so no resolution information leaks into the score.
+    team), so no resolution information leaks into the score.  A ticket with
+    several open rows is scored once, by its latest and then greatest row, and
+    none of its rows is trained on.
     """
     features = _opening_features(t, a)
-    model = fit_sla_breach_model(sla_breach_training_rows(features))
-    open_tickets = features.where(F.col("status").isin(*OPEN_STATUSES))
+    is_open = F.col("status").isin(*OPEN_STATUSES)
+    columns = [c for c in features.columns if c != "ticket_id"]
+    latest = F.max(F.struct("open_date", *[c for c in columns if c != "open_date"])).alias("row")
+    open_tickets = features.where(is_open).groupBy("ticket_id").agg(latest).select("ticket_id", "row.*")
+    settled = features.join(features.where(is_open).select("ticket_id"), "ticket_id", "left_anti")
+    model = fit_sla_breach_model(sla_breach_training_rows(settled))
     scored = model.transform(open_tickets)
     return scored.select(
         "ticket_id", "status", "department", "category", "priority", "open_date",
@@ -167,7 +173,8 @@ def fit_additive_satisfaction(cells: DataFrame, iterations: int = 10, agent_shri
             others = [k for k in effects if k != key]
             joined = cells
             for other in others:
-                joined = joined.join(effects[other], on=other, how="left")
+                same = F.col(f"left.{other}").eqNullSafe(F.col(f"right.{other}"))  # a missing value has an effect of its own
+                joined = joined.alias("left").join(effects[other].alias("right"), same, "left").select("left.*", f"e_{other}")
             residual = F.col("y") - sum(F.coalesce(F.col(f"e_{o}"), F.lit(0.0)) for o in others)
             effects[key] = materialize(
                 joined.groupBy(key).agg(

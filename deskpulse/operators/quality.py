@@ -312,9 +312,9 @@ WHERE resolution_date < open_date
 
 def derived_column_audit(t: DataFrame, targets: DataFrame | dict[str, int] | None = None) -> DataFrame:
     """Rows whose stored resolution date, SLA target or SLA flag disagrees with the rules."""
-    target_map = enrich.sla_target_map(targets)
+    t = enrich.with_sla_target(t, targets, "_target")
     exp_date = enrich.resolution_date_expr(F.col("open_date"), F.col("resolution_days"))
-    exp_target = enrich.sla_target_expr(F.col("priority"), target_map)
+    exp_target = F.col("_target")
     exp_met = enrich.sla_met_expr(F.col("resolution_days"), exp_target)
     checks = [
         ("resolution_date", exp_date),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskpulse.operators import agents, approx, dashboards, enrich, models, quality, reports, updates
 from deskpulse.plans import outputs
-from deskpulse.session import ensure_checkpoint_dir, new_work_dir
+from deskpulse.session import ensure_checkpoint_dir, output_dir
 from deskpulse.sources import export_files, tables
 
 
@@ -161,13 +161,13 @@ def duplicate_ticket_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarantine_invalid_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined rows, written apart from the clean rows; returns the stored quarantine."""
-    out_dir = new_work_dir(spark, "quarantine")
+    out_dir = output_dir(spark, "quarantine")
     return outputs.store_quarantine(tables.tickets(spark, base_dir), out_dir, tables.sla_targets(spark, base_dir))
 
 
 def clean_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean ticket table, published bucketed by ticket_id; returns the published table."""
-    location = new_work_dir(spark, "clean_tickets")
+    location = output_dir(spark, "clean_tickets")
     return outputs.publish_clean_tickets(
         tables.tickets(spark, base_dir), tables.sla_targets(spark, base_dir), location
     )
@@ -214,7 +214,7 @@ def top_agents_per_department(spark: SparkSession, base_dir: str) -> DataFrame:
 def tickets_with_agents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide reporting table, written for reporting tools; returns the stored table."""
     wide = agents.tickets_with_agents(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
-    return outputs.store(wide, new_work_dir(spark, "tickets_with_agents"))
+    return outputs.store(wide, output_dir(spark, "tickets_with_agents"))
 
 
 # Change feed
@@ -242,7 +242,7 @@ def orphan_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def apply_ticket_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged ticket state, stored with orphan updates quarantined; returns the stored state."""
-    out_dir = new_work_dir(spark, "ticket_state")
+    out_dir = output_dir(spark, "ticket_state")
     return outputs.store_ticket_state(tables.tickets(spark, base_dir), tables.ticket_updates(spark, base_dir), out_dir)
 
 
@@ -262,7 +262,7 @@ def export_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_ticket_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted export rows, stored apart from the quarantined lines; returns the stored rows."""
     ensure_checkpoint_dir(spark)
-    root = new_work_dir(spark, "ticket_export")
+    root = output_dir(spark, "ticket_export")
     export_files.store_ticket_export(tables.export_lines(spark, base_dir), f"{root}/accepted", f"{root}/rejected")
     return spark.read.parquet(f"{root}/accepted")
 
@@ -273,7 +273,7 @@ def load_ticket_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def department_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """The department dataset, written for the dashboard tool; returns the stored dataset."""
     dataset = dashboards.department_dashboard(tables.tickets(spark, base_dir))
-    return outputs.store(dataset, new_work_dir(spark, "department_dashboard"))
+    return outputs.store(dataset, output_dir(spark, "department_dashboard"))
 
 
 def monthly_trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -289,20 +289,20 @@ def resolution_vs_target(spark: SparkSession, base_dir: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the three dashboard datasets (Parquet, replaced on rerun) from one read of the tickets."""
     ensure_checkpoint_dir(spark)
-    out_dir = new_work_dir(spark, "dashboard_refresh")
+    out_dir = output_dir(spark, "dashboard_refresh")
     return outputs.dashboard_refresh(spark, tables.tickets(spark, base_dir), out_dir)
 
 
 def export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the seven reports as headed CSV outputs named after them; report rows written."""
     ensure_checkpoint_dir(spark)
-    out_dir = new_work_dir(spark, "export_reports")
+    out_dir = output_dir(spark, "export_reports")
     return outputs.export_reports(spark, tables.tickets(spark, base_dir), tables.agents(spark, base_dir), out_dir)
 
 
 def publish_ticket_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store tickets and agents as the named tables 'tickets' and 'agents'; report rows written."""
-    location_root = new_work_dir(spark, "published_tables")
+    location_root = output_dir(spark, "published_tables")
     return outputs.publish_ticket_tables(
         spark, tables.tickets(spark, base_dir), tables.agents(spark, base_dir), location_root
     )
@@ -320,14 +320,14 @@ def run_standalone_sql(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_tickets_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store tickets partitioned by open month, replacing only the months present in ``t``."""
-    path = new_work_dir(spark, "tickets_by_month")
+    path = output_dir(spark, "tickets_by_month")
     return outputs.write_tickets_by_month(tables.tickets(spark, base_dir), path)
 
 
 def store_ticket_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse the export lines and store accepted rows and rejected lines apart."""
     ensure_checkpoint_dir(spark)
-    root = new_work_dir(spark, "ticket_export")
+    root = output_dir(spark, "ticket_export")
     counts = export_files.store_ticket_export(
         tables.export_lines(spark, base_dir), f"{root}/accepted", f"{root}/rejected"
     )
@@ -339,7 +339,7 @@ def store_ticket_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_busiest_agents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Agent ids (as stored, NULL excluded) carrying more than ``share`` of all ticket rows."""
-    return approx.approx_busiest_agents(spark, tables.tickets(spark, base_dir))
+    return approx.approx_busiest_agents(tables.tickets(spark, base_dir))
 
 
 def approx_distinct_tickets_by_month(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -79,24 +79,18 @@ def analysis_reports_shared_scan(t: DataFrame, a: DataFrame) -> dict[str, DataFr
     return {name: shared[name] for name in order}
 
 
-def export_reports(
-    spark: SparkSession, t: DataFrame, a: DataFrame, out_dir: str, single_file_rows: int = 1_000_000
-) -> DataFrame:
+def export_reports(spark: SparkSession, t: DataFrame, a: DataFrame, out_dir: str) -> DataFrame:
     """Write the seven reports as headed CSV outputs named after them; report rows written.
 
     Each report is an aggregate, checkpointed once so that the stored file and
-    the reported row count come from the same computation.  Output
-    ``<out_dir>/<report>/`` holds one sorted part file when the report has at
-    most ``single_file_rows`` rows.
+    the reported row count come from the same computation.
+    ``<out_dir>/<report>/`` holds sorted part files, whose name order is the report's.
     """
     rows = []
     for name, df in analysis_reports_shared_scan(t, a).items():
         stored = df.checkpoint(eager=True)
         count = stored.count()
-        # A report of bounded size goes to one file; a larger one (for example
-        # categories with many free-text values) keeps its sorted, range-
-        # partitioned part files, whose name order is the report order.
-        write_csv(stored, f"{out_dir.rstrip('/')}/{name}", single_file=count <= single_file_rows)
+        write_csv(stored, f"{out_dir.rstrip('/')}/{name}")
         rows.append((name, count))
     return spark.createDataFrame(rows, "report_name string, rows_written bigint")
 

@@ -67,3 +67,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/deskpulse/{job}/{uuid.uuid4().hex}"
+
+
+def output_dir(spark: SparkSession, job: str) -> str:
+    """Where ``job`` stores its results: ``<spark.deskpulse.output.dir>/<job>``, or a fresh folder without that setting.
+
+    With the setting a job that runs again replaces its earlier results, and a
+    stream resumes where it stopped.
+    """
+    root = spark.conf.get("spark.deskpulse.output.dir", None)
+    return f"{root.rstrip('/')}/{job}" if root else new_work_dir(spark, job)

@@ -35,18 +35,14 @@ def read_agents(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, AGENT_SCHEMA)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Write with a header and no index column, replacing ``path``.
 
     Text is written as stored: Spark's writer would otherwise trim leading and
     trailing spaces, turning ' Open' into 'Open'.
-
-    ``single_file`` gathers the rows into one part file and keeps the frame's
-    order; use it only for small, already aggregated reports.
     """
-    out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

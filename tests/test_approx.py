@@ -11,7 +11,7 @@ from deskpulse.sources import tables
 def _check_busiest(spark, t):
     n = t.count()
     exact = {r[0]: r[1] for r in t.where(F.col("agent_id").isNotNull()).groupBy("agent_id").count().collect()}
-    got = {r[0]: r[1] for r in approx.approx_busiest_agents(spark, t).collect()}
+    got = {r[0]: r[1] for r in approx.approx_busiest_agents(t).collect()}
     assert {k for k, v in exact.items() if v > 0.05 * n} <= set(got)
     assert not {k for k, v in exact.items() if v < 0.049 * n} & set(got)
     assert all(abs(got[k] - exact[k]) <= 0.001 * n for k in got)
@@ -36,15 +36,6 @@ def test_busiest_agents_with_a_dominant_key(spark):
     assert "Q" in got and "NEAR" in got
 
 
-def test_small_capacity_still_bounded(spark):
-    t = spark.range(0, 20_000, numPartitions=8).select(
-        F.when(F.col("id") % 4 == 0, F.lit("HOT")).otherwise(F.format_string("A%05d", F.col("id"))).alias("agent_id")
-    )
-    estimates, rows = approx.heavy_hitters(t, "agent_id", capacity=50)
-    assert rows == 20_000 and len(estimates) <= 50
-    assert abs(estimates["HOT"] - 5000) <= rows / 51
-
-
 def test_distinct_and_quantiles(spark, odd_dir):
     t = tables.tickets(spark, odd_dir)
     exact = {r[0]: r[1] for r in t.groupBy(F.date_format("open_date", "yyyy-MM").alias("m"))

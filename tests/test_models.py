@@ -24,7 +24,7 @@ def test_risk_model_beats_chance_on_held_out_tickets(spark, mid_dir):
 def test_risk_scores_every_open_ticket_once(spark, small_dir):
     t, a = tables.tickets(spark, small_dir), tables.agents(spark, small_dir)
     out = models.sla_breach_risk_model(t, a)
-    open_rows = t.where(F.col("ticket_id").isNotNull() & F.col("status").isin("Open", "Escalated")).count()
+    open_rows = t.where(F.col("ticket_id").isNotNull() & F.col("status").isin("Open", "Escalated")).select("ticket_id").distinct().count()
     assert out.count() == open_rows
     assert out.where((F.col("breach_probability") < 0) | (F.col("breach_probability") > 1)).count() == 0
 

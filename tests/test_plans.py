@@ -43,7 +43,7 @@ def test_partial_aggregation_before_shuffle(spark, small_dir):
 
 def test_sla_derivation_does_not_shuffle(spark, small_dir):
     p = plan(enrich.derive_sla_columns(tables.tickets(spark, small_dir), tables.sla_targets(spark, small_dir)))
-    assert "Exchange" not in p and "Join" not in p
+    assert "Exchange" not in p.replace("BroadcastExchange", "") and "SortMergeJoin" not in p
 
 
 def test_small_dimension_is_broadcast(spark, small_dir):
