@@ -23,22 +23,27 @@ from deskpulse.llm import words
 SHINGLE = 5
 SIMILARITY = 0.8
 RADIUS = 15
-SIZE_STEP = 1.08  # items up to this much longer share a window size
-STRIDE = 2  # shingles from one window to the next
+SIZE_STEP = 1.15  # items up to this much longer share a window size
+STRIDE_SHARE = 8  # windows start an eighth of their length apart
 BLOCK_ITEMS = 10_000
 _BLOCKS = 4
-_CHUNK = 1 << 16
+_CHUNK = 1 << 13
 
 _NEAR = np.array([v for v in range(1 << 16) if bin(v).count("1") <= RADIUS // _BLOCKS], dtype=np.uint16)
 
 
+def _running_sums(shingles: np.ndarray) -> np.ndarray:
+    """How many of the first 0, 1, 2, ... shingles have each bit set, modulo 65536, which windows never exceed."""
+    bits = np.unpackbits(shingles.view(np.uint8)).reshape(-1, 64)
+    sums = np.zeros((len(bits) + 1, 64), dtype=np.uint16)
+    np.cumsum(bits, axis=0, dtype=np.uint16, out=sums[1:])
+    return sums
+
+
 def fingerprints(shingles: np.ndarray, length: int, stride: int) -> np.ndarray:
     """SimHash of the windows of ``length`` shingles that start at 0, ``stride``, 2 * ``stride``, ..."""
-    bits = np.unpackbits(shingles.view(np.uint8)).reshape(-1, 64)
-    sums = np.zeros((len(bits) + 1, 64), dtype=np.int32)
-    np.cumsum(bits, axis=0, dtype=np.int32, out=sums[1:])
-    starts = np.arange(0, len(shingles) - length + 1, stride)
-    return np.packbits(2 * (sums[starts + length] - sums[starts]) > length, axis=1).view(np.uint64)[:, 0]
+    sums = _running_sums(shingles)
+    return np.packbits(sums[length::stride] - sums[: len(sums) - length : stride] > length // 2, axis=1).view(np.uint64)[:, 0]
 
 
 class Items:
@@ -83,14 +88,12 @@ class Items:
         longest = max(self.by_size, default=1)
         for base in range(0, len(shingles), _CHUNK):
             part = shingles[base : base + _CHUNK + longest]
-            bits = np.unpackbits(part.view(np.uint8)).reshape(-1, 64)
-            sums = np.zeros((len(bits) + 1, 64), dtype=np.int32)
-            np.cumsum(bits, axis=0, dtype=np.int32, out=sums[1:])
+            sums = _running_sums(part)
             for size, (members, marks, tables) in self.by_size.items():
-                starts = np.arange(0, min(_CHUNK, len(part) - size + 1), STRIDE if size >= 4 * STRIDE else 1)
+                step = max(1, size // STRIDE_SHARE)
+                starts = np.arange(0, min(_CHUNK, len(part) - size + 1), step)
                 if not len(starts):
                     continue
-                step = int(starts[1]) if len(starts) > 1 else 1
                 count = sums[size::step][: len(starts)] - sums[::step][: len(starts)]
                 made = np.packbits(count > size // 2, axis=1)
                 blocks = made.view(np.uint16)
@@ -100,13 +103,13 @@ class Items:
                     for at in near[np.bitwise_count(made ^ mark) <= RADIUS]:
                         place = base + int(starts[at])
                         text = int(np.searchsorted(bounds, place, side="right")) - 1
-                        if place + size > bounds[text + 1]:
+                        known = best.get((text, item))
+                        if place + size > bounds[text + 1] or known and known[0] == 1:
                             continue
                         room = len(self.shingles[item]) // 2
                         low = max(int(bounds[text]), place - room)
                         alike, start = self.similarity(item, shingles[low : min(int(bounds[text + 1]), place + size + 2 * room)])
                         if alike >= SIMILARITY:
-                            known = best.get((text, item))
                             found = (alike, -(low + start - int(bounds[text])))
                             best[text, item] = max(known, found) if known else found
         return [(text, int(item), -start, alike) for (text, item), (alike, start) in sorted(best.items())]
