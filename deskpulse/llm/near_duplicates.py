@@ -170,7 +170,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
         .withColumn("share", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(shares))).otherwise(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other"))))
         .select(F.col("node").alias("id"), F.col("component").alias("cluster"), "share")
     )
-    links = texts.join(placed, "id").groupBy("share").applyInArrow(_verified(size, percent), "node long, to long")
+    # The same plan at every size: the texts are shuffled, no list of ids is broadcast.
+    links = texts.join(placed.hint("merge"), "id").groupBy("share").applyInArrow(_verified(size, percent), "node long, to long")
     confirmed = connected_components(links)
 
     groups = classes.join(confirmed.withColumnRenamed("node", "first"), "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
@@ -185,4 +186,4 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
 def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows of ``docs``, unchanged, that represent their group of near copies; rows with a null id stay."""
     copies = near_duplicates(docs, size, percent, id_column, text_column).where(~F.col("kept") & F.col(id_column).isNotNull())
-    return docs.join(copies.select(id_column), id_column, "left_anti").select(docs.columns)
+    return docs.join(copies.select(id_column).hint("merge"), id_column, "left_anti").select(docs.columns)
