@@ -13,6 +13,7 @@ from deskpulse.functions.measures import nan_to_null
 from deskpulse.operators.joins import lookup_join
 from deskpulse.schema import BASE_TICKET_COLUMNS, DEFAULT_SLA_TARGETS, TICKET_COLUMNS
 
+
 def sla_target_expr(priority: Column, targets: dict[str, int]) -> Column:
     """Target days for ``priority`` by exact match; NULL for any other value."""
     if not targets:
@@ -54,15 +55,18 @@ def with_sla_met(t: DataFrame) -> DataFrame:
     return t.withColumn("sla_met", sla_met_expr(F.col("resolution_days"), F.col("sla_target_days")))
 
 
-def derive_sla_columns(t: DataFrame, targets: DataFrame | dict[str, int] | None = None) -> DataFrame:
+def derive_sla_columns(
+    t: DataFrame, targets: DataFrame | dict[str, int] | None = None, also: tuple[str, ...] = ()
+) -> DataFrame:
     """Every ticket row with its three derived columns recomputed; stored values are ignored.
 
     The base columns are kept as stored except that NaN in the two doubles
-    becomes NULL.
+    becomes NULL.  Columns named in ``also`` follow unchanged.
     """
     base = t.select(
         *[nan_to_null(c).alias(c) if c in ("resolution_days", "satisfaction_score") else F.col(c)
-          for c in BASE_TICKET_COLUMNS]
+          for c in BASE_TICKET_COLUMNS],
+        *also,
     )
     target = F.col("sla_target_days")
     return with_sla_target(base, targets).select(
@@ -70,7 +74,8 @@ def derive_sla_columns(t: DataFrame, targets: DataFrame | dict[str, int] | None
         resolution_date_expr(F.col("open_date"), F.col("resolution_days")).alias("resolution_date"),
         target,
         sla_met_expr(F.col("resolution_days"), target).alias("sla_met"),
-    ).select(*TICKET_COLUMNS)
+        *also,
+    ).select(*TICKET_COLUMNS, *also)
 
 
 DERIVE_SLA_COLUMNS_SQL = """

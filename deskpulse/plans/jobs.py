@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskpulse.operators import agents, approx, dashboards, enrich, models, quality, reports, updates
+from deskpulse.operators import agents, approx, dashboards, enrich, history, models, quality, repair, reports, updates
 from deskpulse.plans import outputs
+from deskpulse.plans.consolidate import store_consolidated_tickets
 from deskpulse.session import ensure_checkpoint_dir, output_dir
 from deskpulse.sources import export_files, tables
 
@@ -308,14 +309,12 @@ def publish_ticket_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def run_standalone_sql(spark: SparkSession, base_dir: str) -> DataFrame:
-    """An example user statement (SLA compliance and backlog by seniority and priority) over the two tables."""
-    return outputs.run_sql(
-        spark,
-        outputs.SENIORITY_PRIORITY_STATEMENT,
-        tickets=tables.tickets(spark, base_dir),
-        agents=tables.agents(spark, base_dir),
-    )
+def run_standalone_sql(
+    spark: SparkSession, base_dir: str, statement: str = outputs.SENIORITY_PRIORITY_STATEMENT
+) -> DataFrame:
+    """Publish tickets and agents as named tables and run a user's SELECT over them."""
+    publish_ticket_tables(spark, base_dir)
+    return outputs.run_sql(spark, statement)
 
 
 def write_tickets_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -379,3 +378,32 @@ def rejected_export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def agent_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Open and escalated tickets per stored agent_id with their age at ``as_of``, for workload balancing."""
     return agents.agent_backlog(tables.tickets(spark, base_dir), tables.agents(spark, base_dir))
+
+
+# Tickets over time and across sources
+
+
+def monthly_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opened, resolved and unresolved tickets per department for every month."""
+    return history.monthly_backlog(tables.tickets(spark, base_dir))
+
+
+def ticket_status_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which status held for each ticket from when to when."""
+    return history.ticket_status_history(tables.ticket_updates(spark, base_dir))
+
+
+def repair_ticket_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ticket rows with values repaired that differ from a known one only in case or outer white space."""
+    return repair.repair_ticket_values(
+        tables.tickets(spark, base_dir), tables.agents(spark, base_dir), tables.sla_targets(spark, base_dir)
+    )
+
+
+def consolidate_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current ticket table from stored tickets, export files and the change feed; returns the stored table."""
+    ensure_checkpoint_dir(spark)
+    return store_consolidated_tickets(
+        tables.tickets(spark, base_dir), tables.export_lines(spark, base_dir), tables.ticket_updates(spark, base_dir),
+        tables.sla_targets(spark, base_dir), output_dir(spark, "consolidated_tickets"),
+    )

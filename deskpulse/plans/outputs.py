@@ -45,8 +45,8 @@ SELECT a.seniority,
        count(t.ticket_id) AS tickets,
        count_if(t.status IN ('Open', 'Escalated')) AS backlog,
        round(try_divide(100D * sum(t.sla_met), count(*)), 2) AS sla_compliance_pct
-FROM {tickets} t
-JOIN {agents} a ON a.agent_id = t.agent_id
+FROM tickets t
+JOIN agents a ON a.agent_id = t.agent_id
 GROUP BY a.seniority, t.priority
 ORDER BY a.seniority NULLS FIRST, t.priority NULLS FIRST
 """

@@ -49,9 +49,10 @@ def test_publish_replaces_rather_than_appends(spark, small_dir, scratch_dir):
     assert spark.table("agents").schema == a.schema
 
 
-def test_run_sql_over_published_tables(spark, small_dir):
+def test_run_sql_over_published_tables(spark, small_dir, scratch_dir):
     t, a = tables.tickets(spark, small_dir), tables.agents(spark, small_dir)
-    out = outputs.run_sql(spark, outputs.SENIORITY_PRIORITY_STATEMENT, tickets=t, agents=a)
+    outputs.publish_ticket_tables(spark, t, a, scratch_dir)
+    out = outputs.run_sql(spark, outputs.SENIORITY_PRIORITY_STATEMENT)
     joined = t.join(a.select("agent_id", "seniority"), "agent_id")
     expected = joined.groupBy("seniority", "priority").agg(
         F.count("ticket_id"), F.count_if(F.col("status").isin("Open", "Escalated")),
