@@ -261,10 +261,12 @@ def export_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_ticket_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted export rows, stored apart from the quarantined lines; returns the stored rows."""
+    """Accepted export rows, published as the table 'ticket_export' apart from the quarantined lines."""
     ensure_checkpoint_dir(spark)
     root = output_dir(spark, "ticket_export")
-    export_files.store_ticket_export(tables.export_lines(spark, base_dir), f"{root}/accepted", f"{root}/rejected")
+    export_files.store_ticket_export(
+        tables.export_lines(spark, base_dir), f"{root}/accepted", f"{root}/rejected", "ticket_export"
+    )
     return spark.read.parquet(f"{root}/accepted")
 
 

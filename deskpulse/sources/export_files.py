@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from deskpulse.functions import csv_fields as C
 from deskpulse.operators.joins import lookup_join
 from deskpulse.schema import EXPORT_HEADER, TICKET_COLUMNS, TICKET_SCHEMA
+from deskpulse.sources.catalog import publish_table
 
 REJECT_REASONS = ("bad_header", "bad_quoting", "field_count", "bad_date", "bad_number")
 
@@ -159,13 +160,20 @@ def rejected_export_lines(lines: DataFrame, **join_options) -> DataFrame:
     return rejected_rows(parse_export_lines(lines, **join_options))
 
 
-def store_ticket_export(lines: DataFrame, accepted_path: str, quarantine_path: str, **join_options) -> dict:
+def store_ticket_export(
+    lines: DataFrame, accepted_path: str, quarantine_path: str, table: str | None = None, **join_options
+) -> dict:
     """Parse once and write accepted rows and rejected lines as two Parquet outputs (replacing both).
 
+    With ``table`` the accepted rows are also published under that name.
+
     The parsed lines are checkpointed to the shared checkpoint folder so the two
     writes do not parse twice.  Returns the row counts written.
     """
     parsed = parse_export_lines(lines, **join_options).checkpoint(eager=True)
-    accepted_rows(parsed).write.mode("overwrite").parquet(accepted_path)
+    if table:
+        publish_table(accepted_rows(parsed), table, accepted_path)
+    else:
+        accepted_rows(parsed).write.mode("overwrite").parquet(accepted_path)
     rejected_rows(parsed).write.mode("overwrite").parquet(quarantine_path)
     return {"accepted": accepted_rows(parsed).count(), "rejected": rejected_rows(parsed).count()}

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 from deskpulse.schema import EXPORT_HEADER, EXPORT_LINE_SCHEMA
+from deskpulse.plans import jobs
 from deskpulse.sources import export_files, tables
 from tests.brute_force_csv import parse
 
@@ -72,3 +73,9 @@ def test_big_files_take_the_split_join(spark, odd_dir):
     plain = export_files.load_ticket_export(lines).collect()
     split = export_files.load_ticket_export(lines, max_broadcast_rows=0, hot_share=0.05).collect()
     assert sorted(map(str, plain)) == sorted(map(str, split))
+
+
+def test_accepted_rows_are_published_by_name_and_replaced(spark, small_dir):
+    for _ in range(2):
+        loaded = jobs.load_ticket_export(spark, small_dir)
+    assert spark.table("ticket_export").count() == loaded.count() > 0
