@@ -1,10 +1,10 @@
-"""Benchmark passages inside documents, found by fingerprints of windows as long as the passages.
+"""Benchmark passages inside documents, found by the word shingles that they must share.
 
-Every window of a document gets a 64-bit SimHash of its word shingles.  Two
-fingerprints at most ``RADIUS`` bits apart have one of four 16-bit blocks that
-differs by at most a quarter of that, so a table for each block leads to all
-items in reach of a window.  Candidates are confirmed by the exact similarity
-of the weighted shingles.
+A passage that agrees with an item in at least ``SIMILARITY`` of the shingles
+holds that share of the item's own.  So of any few more of the item's shingles
+than it may miss, one at least is in the passage.  Each item is looked up by as
+many of its shingles, those that the fewest items have; the places around the
+hits are then compared exactly, wherever in a text they are.
 """
 
 from __future__ import annotations
@@ -22,97 +22,81 @@ from deskpulse.llm import words
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 15
-SIZE_STEP = 1.15  # items up to this much longer share a window size
-STRIDE_SHARE = 8  # windows start an eighth of their length apart
 BLOCK_ITEMS = 10_000
-_BLOCKS = 4
-_CHUNK = 1 << 13
-
-_NEAR = np.array([v for v in range(1 << 16) if bin(v).count("1") <= RADIUS // _BLOCKS], dtype=np.uint16)
-
-
-def _running_sums(shingles: np.ndarray) -> np.ndarray:
-    """How many of the first 0, 1, 2, ... shingles have each bit set, modulo 65536, which windows never exceed."""
-    bits = np.unpackbits(shingles.view(np.uint8)).reshape(-1, 64)
-    sums = np.zeros((len(bits) + 1, 64), dtype=np.uint16)
-    np.cumsum(bits, axis=0, dtype=np.uint16, out=sums[1:])
-    return sums
-
-
-def fingerprints(shingles: np.ndarray, length: int, stride: int) -> np.ndarray:
-    """SimHash of the windows of ``length`` shingles that start at 0, ``stride``, 2 * ``stride``, ..."""
-    sums = _running_sums(shingles)
-    return np.packbits(sums[length::stride] - sums[: len(sums) - length : stride] > length // 2, axis=1).view(np.uint64)[:, 0]
+_TABLE_BITS = 24  # at most; a fuller table only lets more shingles through to the exact lookup
 
 
 class Items:
-    """Benchmark items by window size, with the tables that lead from a fingerprint's blocks to them."""
+    """Benchmark items, with the tables that lead from a text's shingles to them."""
 
     def __init__(self, ids: list, texts: pa.Array):
-        hashed, bounds = words.hash_words(*words.text_buffer(texts))
-        shingles, ends = words.shingle(hashed, bounds, SHINGLE)
-        self.ids = ids
-        self.shingles = [shingles[a:b] for a, b in zip(ends[:-1], ends[1:])]
-        self.by_size: dict[int, tuple[np.ndarray, np.ndarray, list[np.ndarray]]] = {}
-        sizes: dict[int, list[int]] = {}
-        for at, own in enumerate(self.shingles):
-            if len(own):
-                step = math.floor(math.log(len(own), SIZE_STEP) + 1e-9)
-                sizes.setdefault(min(len(own), math.ceil(SIZE_STEP**step - 1e-9)), []).append(at)
-        for size, members in sizes.items():
-            marks = np.array([fingerprints(self.shingles[m], len(self.shingles[m]), 1)[0] for m in members])
-            tables = []
-            for block in marks.view(np.uint16).reshape(-1, _BLOCKS).T:
-                table = np.zeros(1 << 16, dtype=bool)
-                table[(block[:, None] ^ _NEAR).ravel()] = True
-                tables.append(table)
-            self.by_size[size] = (np.array(members), marks, tables)
+        shingles, ends = words.shingle(*words.hash_words(*words.text_buffer(texts)), SHINGLE)
+        self.ids, self.sizes = ids, np.diff(ends)
+        self.least = np.ceil(SIMILARITY * self.sizes - 1e-9).astype(np.int64)  # shingles that a passage shares with the item
+        self.shingles = [np.unique(shingles[a:b], return_counts=True) for a, b in zip(ends[:-1], ends[1:])]
+
+        owner = np.repeat(np.arange(len(ids)), self.sizes)
+        keys, inverse, often = np.unique(shingles, return_inverse=True, return_counts=True)
+        order = np.lexsort((inverse, often[inverse], owner))
+        leads = order[np.arange(len(order)) - ends[owner] <= (self.sizes - self.least)[owner]]
+        pairs = np.unique(np.stack([inverse[leads], owner[leads]]), axis=1)
+        lead, first = np.unique(pairs[0], return_index=True)
+        self.keys, self.first, self.items = keys[lead], np.append(first, pairs.shape[1]), pairs[1]
+
+        self.mask = np.uint64((1 << min(_TABLE_BITS, (16 * len(keys)).bit_length())) - 1)
+        self.table = np.zeros(int(self.mask) + 1, dtype=bool)
+        self.table[(keys & self.mask).view(np.int64)] = True
 
     def similarity(self, item: int, around: np.ndarray) -> tuple[float, int]:
-        """The best similarity of an item-sized window of ``around``, and where it starts.
+        """The best similarity of an item-sized window of ``around``, and where the first such window starts.
 
         Shingles weigh as often as they occur: the smaller counts over the larger.
         """
-        own = self.shingles[item]
-        size = min(len(own), len(around))
-        hits = np.concatenate([[0], np.cumsum(np.isin(around, own))])
-        start = int(np.argmax(hits[size:] - hits[: len(hits) - size]))
-        keys, inverse = np.unique(np.concatenate([own, around[start : start + size]]), return_inverse=True)
-        a, b = np.bincount(inverse[: len(own)], minlength=len(keys)), np.bincount(inverse[len(own) :], minlength=len(keys))
-        return float(np.minimum(a, b).sum() / np.maximum(a, b).sum()), start
+        keys, often = self.shingles[item]
+        size = min(int(self.sizes[item]), len(around))
+        key = np.minimum(np.searchsorted(keys, around), len(keys) - 1)
+        place = np.flatnonzero(keys[key] == around)
+        place = place[np.argsort(key[place], kind="stable")]
+        key = key[place]
+        # A shingle counts in the windows that hold fewer earlier ones like it than the item has.
+        rank = np.arange(len(key)) - often[key]
+        full = (rank >= 0) & (key[rank] == key)
+        begin = np.maximum(np.where(full, place[rank] + 1, 0), place - size + 1)
+        end = np.minimum(place, len(around) - size) + 1
+        counts = begin < end
+        shared = np.cumsum(np.bincount(begin[counts], minlength=len(around) + 1) - np.bincount(end[counts], minlength=len(around) + 1))
+        start = int(np.argmax(shared))
+        return float(shared[start] / (self.sizes[item] + size - shared[start])), start
 
     def find(self, shingles: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, int, float]]:
         """(text, item, first word, similarity) of the best place of each item in each text."""
+        if not len(self.keys):
+            return []
+        seen = np.flatnonzero(self.table[(shingles & self.mask).view(np.int64)])
+        key = np.minimum(np.searchsorted(self.keys, shingles[seen]), len(self.keys) - 1)
+        there = self.keys[key] == shingles[seen]
+        place, key = seen[there], key[there]
+        n = self.first[key + 1] - self.first[key]
+        item = self.items[np.repeat(self.first[key] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        place = np.repeat(place, n)
+        text = np.searchsorted(bounds, place, side="right") - 1
+
+        # Hits of an item in a text that lie close together are compared at once, with all windows that hold one of them.
+        order = np.lexsort((place, item, text))
+        place, item, text = place[order], item[order], text[order]
+        size, new = self.sizes[item], np.ones(len(place), dtype=bool)
+        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (np.diff(place) > 2 * size[1:])
+        low = np.maximum(bounds[text], place - size + 1)[new]
+        high = np.minimum(bounds[text + 1], place + size)[np.append(new[1:], True)[: len(new)]]
+        text, item = text[new], item[new]
+        enough = np.searchsorted(seen, high) - np.searchsorted(seen, low) >= self.least[item]
+
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        longest = max(self.by_size, default=1)
-        for base in range(0, len(shingles), _CHUNK):
-            part = shingles[base : base + _CHUNK + longest]
-            sums = _running_sums(part)
-            for size, (members, marks, tables) in self.by_size.items():
-                step = max(1, size // STRIDE_SHARE)
-                starts = np.arange(0, min(_CHUNK, len(part) - size + 1), step)
-                if not len(starts):
-                    continue
-                count = sums[size::step][: len(starts)] - sums[::step][: len(starts)]
-                made = np.packbits(count > size // 2, axis=1)
-                blocks = made.view(np.uint16)
-                near = np.flatnonzero(tables[0][blocks[:, 0]] | tables[1][blocks[:, 1]] | tables[2][blocks[:, 2]] | tables[3][blocks[:, 3]])
-                made = made.view(np.uint64)[near, 0]
-                for item, mark in zip(members, marks):
-                    for at in near[np.bitwise_count(made ^ mark) <= RADIUS]:
-                        place = base + int(starts[at])
-                        text = int(np.searchsorted(bounds, place, side="right")) - 1
-                        known = best.get((text, item))
-                        if place + size > bounds[text + 1] or known and known[0] == 1:
-                            continue
-                        room = len(self.shingles[item]) // 2
-                        low = max(int(bounds[text]), place - room)
-                        alike, start = self.similarity(item, shingles[low : min(int(bounds[text + 1]), place + size + 2 * room)])
-                        if alike >= SIMILARITY:
-                            found = (alike, -(low + start - int(bounds[text])))
-                            best[text, item] = max(known, found) if known else found
-        return [(text, int(item), -start, alike) for (text, item), (alike, start) in sorted(best.items())]
+        for text, item, low, high in zip(*(values[enough].tolist() for values in (text, item, low, high))):
+            alike, start = self.similarity(item, shingles[low:high])
+            if alike >= SIMILARITY:
+                best[text, item] = max(best.get((text, item), (0.0, 0)), (alike, int(bounds[text]) - low - start))
+        return [(text, item, -start, alike) for (text, item), (alike, start) in sorted(best.items())]
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[Broadcast, pa.DataType]]:

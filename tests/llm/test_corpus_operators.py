@@ -9,12 +9,14 @@ import hashlib
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from deskpulse.llm import archives, decontaminate, forest, licenses, near_duplicates, packing, personal_data, quality, suffix_tree, token_files
+from deskpulse.llm import archives, decontaminate, forest, licenses, near_duplicates, packing, personal_data, quality, suffix_tree, token_files, words
 from deskpulse.llm.components import connected_components
 from deskpulse.llm.queries import vocabulary
 
@@ -191,3 +193,35 @@ def test_benchmark_passages(spark, docs, empty):
     assert got == {**{(n, n): (11 * n, 1.0) for n, _ in items}, (52, 3): (0, 1.0)}
     assert {r.doc_id for r in decontaminate.without_benchmark_passages(df, benchmark).collect()} == {50, 51}
     assert decontaminate.benchmark_passages(docs, benchmark.where("false")).count() == decontaminate.benchmark_passages(empty, benchmark).count() == 0
+
+
+def test_benchmark_passages_at_every_place_and_length():
+    rng = random.Random(8)
+    items = [_text(rng, n) for n in (3, 5, 6, 9, 20, 37, 38, 61, 150, 304)] + [" ".join(["w1", "w2"] * 20)]
+    found = decontaminate.Items(list(range(len(items))), pa.array(items))
+    find = lambda texts: found.find(*words.shingle(*words.hash_words(*words.text_buffer(pa.array(texts))), decontaminate.SHINGLE))
+    for before in range(9):  # words of another text that stand before the copies
+        ahead = _text(rng, 5 + before)
+        assert find([ahead, *items]) == [(n + 1, n, 0, 1.0) for n in range(len(items))]
+        shorter = [" ".join(text.split()[:-2]) for text in items[4:10]]
+        assert [hit[:3] for hit in find([ahead, *shorter])] == [(n + 1, n + 4, 0) for n in range(len(shorter))]
+
+
+def test_benchmark_passages_match_all_windows():
+    rng = random.Random(9)
+    few = lambda n: rng.choices("ab", k=n)
+    items = [few(n) for n in (12, 15, 30)] + [_text(rng, n).split() for n in (20, 45)]
+    texts = [few(60), few(14)]
+    for item in items * 4:
+        copy = [*item]
+        copy[rng.randrange(len(copy))] = "changed"
+        texts.append([*few(rng.randrange(9)), *copy[rng.randrange(3) :], *few(rng.randrange(9))])
+    cut = lambda text: [tuple(text[k : k + 5]) for k in range(len(text) - 4)]
+    expected = []
+    for (t, text), (i, item) in itertools.product(enumerate(map(cut, texts)), enumerate(map(cut, items))):
+        size, own = min(len(item), len(text)), Counter(item)
+        alike = [(own & (window := Counter(text[k : k + size]))).total() / (own | window).total() for k in range(len(text) - size + 1)]
+        if max(alike) >= decontaminate.SIMILARITY:
+            expected.append((t, i, alike.index(max(alike)), max(alike)))
+    found = decontaminate.Items(list(range(len(items))), pa.array(map(" ".join, items)))
+    assert expected and found.find(*words.shingle(*words.hash_words(*words.text_buffer(pa.array(map(" ".join, texts)))), 5)) == expected
