@@ -6,9 +6,11 @@ next shorter context by more than it costs to note them; all others share the
 rest of the probability in the shorter context's proportions.  A word is
 scored by the longest context that the tree has for it.
 
-Words are known by 64-bit hashes.  Contexts of frequent words make a part of
-the tree whose size is bounded, which every task holds; contexts of rarer
-words, of which there are as many as the corpus brings, are met in a join.
+Words and runs of two and three words are known by 64-bit hashes.  The tree is
+a table of what each of them adds to a text's score, so a score is a plain sum:
+a word adds its own log-probability and what it leaves to the words behind it, a
+run adds its difference from the shorter context.  Tasks hold the most frequent
+entries, whose number is bounded; the others are met in a join.
 """
 
 from __future__ import annotations
@@ -23,21 +25,21 @@ from pyspark.sql import DataFrame, Window, functions as F
 from deskpulse.llm.words import hash_words, mix, text_buffer
 from deskpulse.session import new_work_dir
 
-FREQUENT_WORD = 2e-7  # share of all tokens; at most 5 million words reach it
-FREQUENT_RUN = 1e-5  # share of a batch's tokens from which its runs of two and three words may join the shared part
+SHARED = 5e-7  # share of all tokens from which tasks hold an entry; at most 2 million words, and as many runs of each length, reach it
 KEPT_BACK = 0.5  # occurrences that each kept next word leaves to the others
+BATCH_ROWS = 2000  # texts worked on at once, which bounds a task's memory
+_FILTER_BITS = 27
 
 _END = np.uint64(0x1D8E4E27C47D124F)  # closes a text, and stands before its first word
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each token, the one before it, the one before that, and its text."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token, the one before it, and its text."""
     words, bounds = hash_words(*text_buffer(texts))
     tokens = np.insert(words, bounds[1:], _END)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
     before = np.concatenate([[_END], tokens[:-1]])  # the token before a text is the end of another
-    earlier = np.where(before == _END, _END, np.concatenate([[_END], before[:-1]]))
-    return tokens, before, earlier, owner
+    return tokens, before, owner
 
 
 def _run(context: np.ndarray, token: np.ndarray) -> np.ndarray:
@@ -52,66 +54,72 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, keys[at] == wanted
 
 
+def _distinct(context: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs of a context and its tail, and how often each occurs; equal contexts together, as they compress better."""
+    _, first, n = np.unique(_run(context, tail), return_index=True, return_counts=True)
+    order = np.argsort(context[first])
+    first = first[order]
+    return context[first].view(np.int64), tail[first].view(np.int64), n[order]
+
+
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, BATCH_ROWS) for batch in batches for at in range(0, batch.num_rows, BATCH_ROWS))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with their occurrences in learnt texts and in all, and runs (words is false) frequent in this batch."""
-    for batch in batches:
-        tokens, before, earlier, owner = _tokens(batch.column(1))
+    """Words (context is null) and runs of two, with their occurrences in learnt texts (c) and, for words, in all (n)."""
+    for batch in _small(batches):
+        tokens, before, owner = _tokens(batch.column(1))
         learnt = pc.fill_null(batch.column(0), False).to_numpy(zero_copy_only=False)[owner]
         keys, inverse = np.unique(tokens, return_inverse=True)
-        counts = [(True, keys, np.bincount(inverse, learnt, len(keys)), np.bincount(inverse, minlength=len(keys)))]
-        pairs = _run(before[learnt], tokens[learnt])
-        for runs in (pairs, _run(_run(earlier[learnt], before[learnt]), tokens[learnt])):
-            keys, n = np.unique(runs, return_counts=True)
-            often = n >= max(2, FREQUENT_RUN * len(runs))
-            counts.append((False, keys[often], n[often], n[often]))
-        for words, keys, c, n in counts:
-            yield pa.RecordBatch.from_pydict({"words": np.full(len(keys), words), "key": keys.view(np.int64), "c": c.astype(np.int64), "n": n.astype(np.int64)})
-
-
-class SharedTree:
-    """Frequent words' probabilities, and the next words kept after contexts of frequent words."""
-
-    def __init__(self, words: pa.Table, runs: pa.Table, tokens: int):
-        order = np.argsort(words["key"].to_numpy().view(np.uint64))
-        self.words = words["key"].to_numpy().view(np.uint64)[order]
-        self.counts, self.base = words["c"].to_numpy()[order], words["base"].to_numpy()[order]
-        self.levels = []
-        keys, totals, shorter = self.words, self.counts, lambda rows, token: self.base[_find(self.words, token)[0]]
-        for length in (2, 3):
-            rows = runs.filter(pc.equal(runs["length"], length))
-            run, context, token = (rows[c].to_numpy().view(np.uint64) for c in ("run", "context", "token"))
-            n, (at, there) = rows["n"].to_numpy(), _find(keys, context)
-            total = np.maximum(totals[at], n) if len(keys) else n
-            plain = shorter(rows, token) if len(rows) else np.zeros(0)
-            kept = there & (n * (np.log(n / total) - plain * np.log(10)) >= np.log(tokens))
-            contexts, inverse = np.unique(context[kept], return_inverse=True)
-            rest = 1 - np.bincount(inverse, (n[kept] - KEPT_BACK) / total[kept], len(contexts))
-            order = np.argsort(run[kept])
-            level = (run[kept][order], np.log10((n[kept] - KEPT_BACK) / total[kept])[order], contexts, np.log10(np.maximum(rest, KEPT_BACK / tokens)))
-            self.levels.append(level)
-            order = np.argsort(run)
-            keys, totals = run[order], n[order]
-
-            def shorter(rows: pa.Table, token: np.ndarray) -> np.ndarray:
-                before = rows["before"].to_numpy().view(np.uint64)
-                return self._at_level(0, before, _run(before, token), self.base[_find(self.words, token)[0]])
-
-    def _at_level(self, level: int, context: np.ndarray, run: np.ndarray, value: np.ndarray) -> np.ndarray:
-        """``value``, the log10 probability after the shorter context, changed wherever the tree has the context."""
-        runs, values, contexts, rests = self.levels[level]
-        place, known = _find(contexts, context)
-        known = np.flatnonzero(known)
-        if len(known):
-            at, seen = _find(runs, run[known])
-            value = value.copy()
-            value[known] = np.where(seen, values[at], value[known] + rests[place[known]])
-        return value
-
-    def score(self, tokens: np.ndarray, before: np.ndarray, earlier: np.ndarray, base: np.ndarray) -> np.ndarray:
-        """log10 probability of each token, given that behind single words."""
-        value = self._at_level(0, before, _run(before, tokens), base)
-        pair = _run(earlier, before)
-        return self._at_level(1, pair, _run(pair, tokens), value)
+        c, n = np.bincount(inverse, learnt, len(keys)).astype(np.int64), np.bincount(inverse, minlength=len(keys))
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(keys), pa.int64()), pa.array(keys.view(np.int64)), pa.array(c), pa.array(n)], ["context", "tail", "c", "n"])
+        context, tail, c = _distinct(before[learnt], tokens[learnt])
+        yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(tail), pa.array(c), pa.array(np.zeros_like(c))], ["context", "tail", "c", "n"])
+
+
+def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        context, tail = (batch.column(c).to_numpy().view(np.uint64) for c in ("context", "tail"))
+        yield pa.RecordBatch.from_arrays([pa.array(_run(context, tail).view(np.int64)), *batch.columns], ["key", "context", "tail", "c"])
+
+
+class Filter:
+    """Tells most keys that a table lacks from those it has, in bounded memory; a fuller table only lets more through."""
+
+    def __init__(self, table: DataFrame):
+        slot = F.col("key").bitwiseAND((1 << _FILTER_BITS) - 1) + 1
+        maps = table.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
+        self.bits = np.zeros(((1 << _FILTER_BITS) >> 15, 4096), dtype=np.uint8)
+        for at, bits in zip(maps["at"].to_pylist(), maps["bits"]):
+            self.bits[at - 1] = np.frombuffer(bits.as_buffer(), dtype=np.uint8)
+        self.bits = self.bits.ravel()
+
+    def may_have(self, keys: np.ndarray) -> np.ndarray:
+        slot = (keys & np.uint64((1 << _FILTER_BITS) - 1)).view(np.int64)
+        return (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _diverging(runs: DataFrame, shorter: DataFrame, learnt: int) -> DataFrame:
+    """``runs`` (key, context, tail, c) with log_p, what each adds to the shorter context's log10 probability, and what its context leaves to others.
+
+    ``shorter`` has the occurrences of each context and the log10 probability of each tail without it.
+    """
+    runs = runs.join(shorter.select(F.col("key").alias("tail"), F.col("log_p").alias("plain")), "tail")
+    runs = runs.join(shorter.select(F.col("key").alias("context"), F.col("c").alias("total")), "context")
+    chance = (F.col("c") - KEPT_BACK) / F.col("total")
+    runs = runs.withColumn("kept", F.col("c") * (F.ln(F.col("c") / F.col("total")) - F.col("plain") * float(np.log(10))) >= float(np.log(learnt)))
+    taken = F.sum(F.when(F.col("kept"), chance).otherwise(0.0)).over(Window.partitionBy("context"))
+    runs = runs.withColumn("rest", F.when(taken > 0, F.log10(F.greatest(1 - taken, F.lit(KEPT_BACK / learnt)))).otherwise(0.0))
+    runs = runs.withColumn("log_p", F.when(F.col("kept"), F.log10(chance)).otherwise(F.col("plain") + F.col("rest")))
+    return runs.select("key", "context", "c", "total", "kept", "rest", "log_p", (F.col("log_p") - F.col("plain") - F.col("rest")).alias("more"))
+
+
+def _entries(runs: DataFrame) -> DataFrame:
+    """What kept runs and their contexts add to scores."""
+    kept, none = runs.where("kept"), [F.lit(0.0).alias("base"), F.lit(0).cast("long").alias("known")]
+    rests = kept.groupBy("context").agg(F.max("total").alias("n"), F.max("rest").alias("more"))
+    return kept.select("key", F.col("c").alias("n"), *none, "more").unionByName(rests.select(F.col("context").alias("key"), "n", *none, "more"))
 
 
 def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -125,87 +133,72 @@ def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", tex
     whatever their ids; a null ``learn`` counts as false.  Other columns are ignored.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "text_scores")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    # A run is learnt from its second occurrence in the whole corpus on: a single one is no evidence of a pattern.
     texts = docs.select(learn.alias("learn"), F.col(text_column).alias("text"))
-    counted = texts.mapInArrow(_count, "words boolean, key long, c long, n long").groupBy("words", "key").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
-    counted.write.partitionBy("words").parquet(f"{folder}/counts")
-    counts = spark.read.schema("key long, c long, n long, words boolean").parquet(f"{folder}/counts")
-    words = counts.where("words").drop("words")
+    counts = texts.mapInArrow(_count, "context long, tail long, c long, n long").groupBy("context", "tail").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
+    counts = stored(counts.where("context is null or c > 1"), "counts")
+    words = counts.where("context is null").select(F.col("tail").alias("key"), "c", "n")
     learnt, distinct, tokens = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
-    words = words.withColumn("base", F.log10((F.col("c") + 0.1) / (learnt + 0.1 * (distinct + 1))))
-    is_frequent = F.col("n") >= FREQUENT_WORD * tokens
-
-    candidates = counts.where(~F.col("words")).select("key").toArrow()["key"].to_numpy().view(np.uint64)
-    candidates = spark.sparkContext.broadcast(np.sort(candidates))
-
-    def count_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, before, earlier, _ = _tokens(batch.column(0))
-            pairs, contexts = _run(before, tokens), _run(earlier, before)
-            for length, context, run in ((2, before, pairs), (3, contexts, _run(contexts, tokens))):
-                there = np.flatnonzero(_find(candidates.value, run)[1])
-                keys, first, n = np.unique(run[there], return_index=True, return_counts=True)
-                first = there[first]
-                yield pa.RecordBatch.from_pydict({
-                    "length": np.full(len(keys), length), "run": keys.view(np.int64), "context": context[first].view(np.int64),
-                    "before": before[first].view(np.int64), "token": tokens[first].view(np.int64), "n": n,
-                })
-
-    runs = texts.where("learn").select("text").mapInArrow(count_runs, "length long, run long, context long, before long, token long, n long")
-    runs = runs.groupBy("length", "run", "context", "before", "token").agg(F.sum("n").alias("n")).toArrow()
-    shared = spark.sparkContext.broadcast(SharedTree(words.where(is_frequent).select("key", "c", "base").toArrow(), runs, max(2, learnt)))
+    words = words.withColumn("log_p", F.log10((F.col("c") + 0.1) / (learnt + 0.1 * (distinct + 1))))
+    named = "key long, context long, tail long, c long"
+    pairs = counts.where("context is not null").select("context", "tail", "c").mapInArrow(_name_runs, named)
+    pairs = stored(_diverging(pairs, words, max(2, learnt)), "pairs")
+
+    # Three words can only recur where both pairs in them do.
+    recurring = spark.sparkContext.broadcast(Filter(pairs))
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small(batches):
+            tokens, before, _ = _tokens(batch.column(0))
+            last = _run(before, tokens)
+            again = recurring.value.may_have(last)
+            inner = np.flatnonzero(again[1:] & again[:-1] & (before[1:] != _END)) + 1
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _distinct(last[inner - 1], last[inner]))], ["context", "tail", "c"])
+
+    triples = texts.where("learn").select("text").mapInArrow(count_triples, "context long, tail long, c long").groupBy("context", "tail").agg(F.sum("c").alias("c")).where("c > 1")
+    triples = stored(_diverging(triples.mapInArrow(_name_runs, named), pairs, max(2, learnt)).where("kept"), "triples")
+
+    own = words.select("key", "n", F.col("log_p").alias("base"), (F.col("c") > 0).cast("long").alias("known"), F.col("log_p").alias("more"))
+    tree = own.unionByName(_entries(pairs)).unionByName(_entries(triples)).groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("base", "known", "more")))
+    tree = stored(tree, "tree")
+    is_shared = F.col("n") >= SHARED * tokens
+    shared = tree.where(is_shared).drop("n").toArrow()
+    order = np.argsort(shared["key"].to_numpy().view(np.uint64))
+    shared = spark.sparkContext.broadcast([shared["key"].to_numpy().view(np.uint64)[order], *(shared[c].to_numpy()[order] for c in ("base", "known", "more"))])
+    others = spark.sparkContext.broadcast(Filter(tree.where(~is_shared)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
-        for batch in batches:
-            tokens, before, earlier, owner = _tokens(batch.column(2))
-            at, frequent = _find(tree.words, tokens)
-            led = np.concatenate([_find(tree.words, before[:1])[1], frequent[:-1]])
-            base = np.where(frequent, tree.base[at], 0) if len(tree.words) else np.zeros(len(tokens))
-            known = frequent & (tree.counts[at] > 0) if len(tree.words) else frequent
-            value = np.zeros(len(tokens))
-            value[led] = tree.score(tokens[led], before[led], earlier[led], base[led])
-            # What is left: rare words, and frequent ones behind a rare context.
-            left = np.flatnonzero(~(frequent & led))
-            context = np.where(led, np.uint64(0), before)[left]
-            order = np.argsort(mix(tokens[left] ^ context), kind="stable")  # equal pairs of a text together
-            order = order[np.argsort(owner[left][order], kind="stable")]
-            left, context = left[order], context[order]
-            new = np.ones(len(left), dtype=bool)
-            new[1:] = (owner[left][1:] != owner[left][:-1]) | (tokens[left][1:] != tokens[left][:-1]) | (context[1:] != context[:-1])
-            first = np.flatnonzero(new)
-            one, context = left[first], context[first]
-            rest = pa.StructArray.from_arrays([
-                pa.array(tokens[one].view(np.int64)), pa.array(context.view(np.int64), mask=context == 0), pa.array(base[one], mask=~frequent[one]), pa.array(np.diff(np.append(first, len(left)))),
-            ], ["key", "context", "base", "n"])
-            rows = batch.num_rows
+        keys, *values = shared.value
+        for batch in _small(batches):
+            tokens, before, owner = _tokens(batch.column(1))
+            rows, last = batch.num_rows, _run(before, tokens)
+            inner = np.flatnonzero(before[1:] != _END) + 1
+            sums, asked = np.zeros((3, rows)), []
+            for wanted, of in ((tokens, owner), (last, owner), (_run(last[inner - 1], last[inner]), owner[inner])):
+                at, there = _find(keys, wanted)
+                for total, value in zip(sums, values):
+                    total += np.bincount(of[there], value[at[there]], rows)
+                left = np.flatnonzero(~there)
+                left = left[others.value.may_have(wanted[left])]
+                asked.append((of[left], wanted[left]))
+            of, wanted = map(np.concatenate, zip(*asked))
+            order = np.argsort(of, kind="stable")
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), pa.array(np.bincount(owner, minlength=rows)), pa.array(np.bincount(owner, known, rows).astype(np.int64)),
-                pa.array(np.bincount(owner, base, rows)), pa.array(np.bincount(owner, value, rows)), pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[one], np.arange(rows + 1)).astype(np.int32)), rest),
-            ], ["id", "learn", "n_tokens", "n_known", "base_score", "score", "rest"])
+                batch.column(0), pa.array(np.bincount(owner, minlength=rows)), pa.array(sums[0]), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]),
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(of[order], np.arange(rows + 1)).astype(np.int32)), pa.array(wanted[order].view(np.int64))),
+            ], ["id", "n_tokens", "base", "known", "more", "asked"])
 
     kind = docs.schema[id_column].dataType.simpleString()
-    scored = docs.select(F.col(id_column).alias("id"), learn.alias("learn"), F.col(text_column).alias("text")).mapInArrow(
-        score, f"id {kind}, learn boolean, n_tokens long, n_known long, base_score double, score double, rest array<struct<key:long,context:long,base:double,n:long>>"
-    )
-    scored.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
-    scored = spark.read.parquet(f"{folder}/texts")
-
-    # Rare words meet their counts; then words behind rare contexts meet each other.
-    rest = scored.select("row", "learn", F.inline("rest"))
-    rare = rest.where("base is null").drop("base").join(words.where(~is_frequent).select("key", "base", (F.col("c") > 0).alias("known")), "key").withColumn("rare", F.lit(True))
-    rest = rare.unionByName(rest.where("base is not null").withColumns({"known": F.lit(False), "rare": F.lit(False)}))
-    context, pair = Window.partitionBy("context"), Window.partitionBy("context", "key")
-    learnt_n = F.when(F.col("learn"), F.col("n")).otherwise(0)
-    behind = rest.where("context is not null").withColumn("together", F.sum(learnt_n).over(pair)).withColumn("total", F.sum(learnt_n).over(context))
-    kept = F.coalesce(F.col("together") * (F.ln(F.try_divide("together", "total")) - F.col("base") * float(np.log(10))) >= float(np.log(max(2, learnt))), F.lit(False))
-    behind = behind.withColumn("kept", kept).withColumn("taken", F.sum(F.when(F.col("kept"), learnt_n * (1 - KEPT_BACK / F.col("together"))).otherwise(0.0)).over(context))
-    chance = F.when(F.col("kept"), F.log10((F.col("together") - KEPT_BACK) / F.col("total"))).when(F.col("taken") > 0, F.col("base") + F.log10(1 - F.col("taken") / F.col("total"))).otherwise(F.col("base"))
-    rest = behind.withColumn("score", chance).select("row", "n", "known", "rare", "base", "score").unionByName(rest.where("context is null").select("row", "n", "known", "rare", "base", F.col("base").alias("score")))
-    added = rest.select(
-        "row", F.lit(None).cast(kind).alias("id"), F.lit(0).cast("long").alias("n_tokens"), F.when(F.col("known"), F.col("n")).otherwise(0).alias("n_known"),
-        F.when(F.col("rare"), F.col("base") * F.col("n")).otherwise(0.0).alias("base_score"), (F.col("score") * F.col("n")).alias("score"),
-    )
-    both = scored.select(*added.columns).unionByName(added).groupBy("row")
-    return both.agg(F.max("id").alias(id_column), *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score"))).select(
-        id_column, "n_tokens", "n_known", F.lit(learnt).cast("long").alias("train_tokens"), "base_score", "score"
+    scored = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(score, f"id {kind}, n_tokens long, base double, known long, more double, asked array<long>")
+    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "texts")
+    added = scored.select("row", F.explode("asked").alias("key")).join(tree.where(~is_shared).drop("n"), "key")
+    added = added.select("row", F.lit(None).cast(kind).alias("id"), F.lit(0).cast("long").alias("n_tokens"), "base", "known", "more")
+    sums = scored.select(*added.columns).unionByName(added).groupBy("row").agg(F.max("id").alias("id"), *(F.sum(c).alias(c) for c in ("n_tokens", "base", "known", "more")))
+    return sums.select(
+        F.col("id").alias(id_column), "n_tokens", F.col("known").alias("n_known"), F.lit(learnt).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), F.col("more").alias("score")
     )

@@ -157,6 +157,24 @@ def test_text_scores(spark, docs, empty):
     assert suffix_tree.text_scores(empty, F.lit(True)).count() == 0
 
 
+def test_text_scores_learn_from_runs_spread_over_batches(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(n, f"{_text(rng, 40)} rare{n % 20} follower{n % 20} {_text(rng, 40)}", True) for n in range(400)]
+    rows += [(1000 + n, f"rare{n} follower{n}", False) for n in range(20)] + [(2000 + n, f"rare{n} follower{(n + 1) % 20}", False) for n in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    scores = lambda: {r.doc_id: (r.n_known, r.base_score, r.score) for r in suffix_tree.text_scores(df, F.col("learn")).collect()}
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        shared = scores()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", usual)
+    assert all(shared[1000 + n][2] > shared[2000 + n][2] + 2 for n in range(20))
+    monkeypatch.setattr(suffix_tree, "SHARED", 1e-3)  # nearly all of the tree is met in the join
+    for doc, values in scores().items():
+        assert values == pytest.approx(shared[doc])
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = {n: v.tolist() for n, v in enumerate(rng.normal(size=(300, 8)))} | {n: [1.0] * 8 for n in range(300, 330)}
