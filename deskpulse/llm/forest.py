@@ -48,13 +48,16 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
             first[rest, tree] = np.searchsorted(sorted_codes, low[tree])
             last[rest, tree] = np.searchsorted(sorted_codes, low[tree] + np.uint64((1 << rest) - 1), side="right")
     reached = (last - first).sum(axis=1)
-    found, least, taken = [], min(least, len(vectors)), np.zeros(len(vectors), dtype=bool)
+    # Vectors under the query's own id are no neighbours, so k others must be reached besides them.
+    by_id = np.sort(ids)
+    own = np.searchsorted(by_id, query_ids, side="right") - np.searchsorted(by_id, query_ids)
+    found, enough, taken = [], np.minimum(np.maximum(least, k + own), len(vectors)), np.zeros(len(vectors), dtype=bool)
     for q in range(len(queries)):
-        rest = int(np.argmax(reached[:, q] >= least))
+        rest = int(np.argmax(reached[:, q] >= enough[q]))
         while True:
             for tree, own in enumerate(order):
                 taken[own[first[rest, tree, q] : last[rest, tree, q]]] = True
-            if rest == BITS or taken.sum() >= least:
+            if rest == BITS or taken.sum() >= enough[q]:
                 break
             rest += 1
         under = np.flatnonzero(taken)

@@ -189,6 +189,13 @@ def test_nearest_vectors(spark):
     assert forest.nearest(df.where("false"), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_of_small_tables():
+    for rows in (2, 8, 11, 13, 16):
+        vectors, ids = np.random.default_rng(rows).normal(size=(rows, 8)), np.arange(rows)
+        found = forest.search(vectors, ids, vectors, ids, forest.fit_planes(vectors), 10, int(np.ceil(forest.CANDIDATE_SHARE * rows)))
+        assert np.bincount([query for query, *_ in found]).tolist() == [min(10, rows - 1)] * rows
+
+
 def test_archives_round_trip(spark, scratch_dir):
     long = "ä" * 600
     rows = [(1, "http://a/ b", long, 0), (2, None, long, 0), (3, "http://c", None, 0), (4, "http://d", "short", 0), (5, "http://e", "short", 0), (9, "http://f", long, 0), (None, "http://g", long, 0)]
