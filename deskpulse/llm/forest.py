@@ -10,17 +10,20 @@ ascends in all trees together until enough vectors stand under the prefixes.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
+from deskpulse.llm.vector_blocks import VectorTable, blocks
+from deskpulse.session import new_work_dir
+
 TREES = 16
 BITS = 32
 SAMPLE_ROWS = 2000
-CANDIDATE_SHARE = 0.6  # of a block's vectors, at least, that a search compares; vectors without clusters need this many
-BLOCK_ROWS = 50_000
-BLOCK_QUERIES = 5_000
+CANDIDATE_SHARE = 0.7  # of a block's vectors, at least, that a search compares; vectors without clusters need this many
+BLOCK_ROWS = 16_384
 
 
 def fit_planes(sample: np.ndarray, trees: int = TREES, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
@@ -35,11 +38,17 @@ def hash_strings(vectors: np.ndarray, normals: np.ndarray, offsets: np.ndarray)
     return np.stack([((vectors @ n.T > o) * weights).sum(axis=1, dtype=np.uint64) for n, o in zip(normals, offsets)])
 
 
-def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, planes: tuple[np.ndarray, np.ndarray], k: int, least: int) -> list[tuple[int, int, float]]:
-    """(query id, id, distance) of up to ``k`` nearest vectors found for each query."""
-    codes, wanted = hash_strings(vectors, *planes), hash_strings(queries, *planes)
+def hash_index(columns: dict[str, np.ndarray], planes: tuple[np.ndarray, np.ndarray]) -> dict[str, np.ndarray]:
+    """A block's columns with each tree's sorted hash strings (``codes``) and the vectors that they belong to (``order``)."""
+    codes = hash_strings(columns["vector"], *planes)
     order = np.argsort(codes, axis=1, kind="stable")
-    codes = np.take_along_axis(codes, order, axis=1)
+    return columns | {"order": order.astype(np.int32), "codes": np.take_along_axis(codes, order, axis=1)}
+
+
+def search(index: dict[str, np.ndarray], asked: dict[str, np.ndarray], planes: tuple[np.ndarray, np.ndarray], k: int, share: float = CANDIDATE_SHARE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query, id and distance of up to ``k`` nearest vectors found for each of the asking rows."""
+    vectors, ids, rows, codes, order = (index[name] for name in ("vector", "id", "row", "codes", "order"))
+    queries, wanted = asked["vector"], hash_strings(asked["vector"], *planes)
     # The range under the query's prefix of every length, in every tree.
     first, last = np.empty((2, BITS + 1, len(codes), len(queries)), dtype=np.int64)
     for rest in range(BITS + 1):
@@ -48,28 +57,26 @@ def search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
             first[rest, tree] = np.searchsorted(sorted_codes, low[tree])
             last[rest, tree] = np.searchsorted(sorted_codes, low[tree] + np.uint64((1 << rest) - 1), side="right")
     reached = (last - first).sum(axis=1)
-    # Vectors under the query's own id are no neighbours, so k others must be reached besides them.
-    by_id = np.sort(ids)
-    own = np.searchsorted(by_id, query_ids, side="right") - np.searchsorted(by_id, query_ids)
-    found, enough, taken = [], np.minimum(np.maximum(least, k + own), len(vectors)), np.zeros(len(vectors), dtype=bool)
+    # The query's own row is no neighbour, so k others must be reached besides it.
+    enough, taken, found = min(max(math.ceil(share * len(vectors)), k + 1), len(vectors)), np.zeros(len(vectors), dtype=bool), []
     for q in range(len(queries)):
-        rest = int(np.argmax(reached[:, q] >= enough[q]))
+        rest = int(np.argmax(reached[:, q] >= enough))
         while True:
             for tree, own in enumerate(order):
                 taken[own[first[rest, tree, q] : last[rest, tree, q]]] = True
-            if rest == BITS or taken.sum() >= enough[q]:
+            if rest == BITS or taken.sum() >= enough:
                 break
             rest += 1
         under = np.flatnonzero(taken)
         taken[under] = False
-        under = under[ids[under] != query_ids[q]]
+        under = under[rows[under] != asked["row"][q]]
         apart = np.sqrt(((vectors[under] - queries[q]) ** 2).sum(axis=1))
         if len(under) > k:
             close = apart <= np.partition(apart, k - 1)[k - 1]
             under, apart = under[close], apart[close]
         best = np.lexsort((ids[under], apart))[:k]
-        found += zip([int(query_ids[q])] * len(best), ids[under[best]].tolist(), apart[best].tolist())
-    return found
+        found.append((np.full(len(best), q), ids[under[best]], apart[best]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def nearest(vectors: DataFrame, queries: F.Column, k: int = 10, share: float = CANDIDATE_SHARE, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -77,37 +84,37 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 10, share: float = C
 
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller id.  The planes are fitted on at most ``SAMPLE_ROWS`` rows; every row is
-    indexed.  Rows are dealt into blocks of bounded size, each with its own
-    trees, and each block of queries meets each block of rows.
+    indexed, in a block of bounded size with its own trees.
 
     Null ids and vectors take no part, nor do vectors that are all zero, hold a
     null or non-finite component, or differ in length from most others.  Rows
-    that repeat an id are told apart by their vectors only.
+    that repeat an id are different rows: each can ask, and find the others.
     """
-    spark = vectors.sparkSession
-    rows = vectors.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = rows.where(F.col("id").isNotNull() & F.col("vector").isNotNull()).where(finite & F.exists("vector", lambda x: x != 0))
-    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("asking")).orderBy(F.desc("n"), "size").first()
+    spark, folder = vectors.sparkSession, new_work_dir(vectors.sparkSession, "nearest")
+    table = VectorTable(vectors, folder, queries, id_column, vector_column)
+    table.keep(F.exists("vector", lambda x: x != 0))
     schema = f"query_id long, rank int, {id_column} long, score double"
-    if not sizes or not sizes.asking:
+    if not table.asking:
         return spark.createDataFrame([], schema)
-    rows = rows.where(F.size("vector") == sizes.size)
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].combine_chunks()
-    planes = spark.sparkContext.broadcast(fit_planes(sample.flatten().to_numpy().reshape(-1, sizes.size)))
-
-    blocks, parts = math.ceil(sizes.n / BLOCK_ROWS), math.ceil(sizes.asking / BLOCK_QUERIES)
-    own = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-    indexed = rows.select("id", "vector", F.lit(False).alias("asks"), own(blocks).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    asking = rows.where("asks").select("id", "vector", "asks", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), own(parts).alias("part"))
-
-    def run(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        ids, flat = table["id"].to_numpy(), table["vector"].combine_chunks().flatten().to_numpy().reshape(len(asks), -1)
-        found = search(flat[~asks], ids[~asks], flat[asks], ids[asks], planes.value, k, math.ceil(share * (~asks).sum())) if asks.any() and not asks.all() else []
-        query, other, score = zip(*found) if found else ((), (), ())
-        return pa.table({"query_id": pa.array(query, pa.int64()), "id": pa.array(other, pa.int64()), "score": pa.array(score, pa.float64())})
-
-    found = indexed.unionByName(asking).groupBy("block", "part").applyInArrow(run, "query_id long, id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_column), "score")
+    sample = table.rows.orderBy(F.xxhash64("row"), "row").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].combine_chunks()
+    planes = fit_planes(sample.flatten().to_numpy().reshape(-1, table.size))
+    trees = table.indexed(lambda columns: hash_index(columns, planes), BLOCK_ROWS)
+
+    for part, asked in enumerate(table.queries()):
+        sent = spark.sparkContext.broadcast((asked, planes))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked, planes = sent.value
+            best = (np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))
+            for index in blocks(batches):
+                query, ids, score = map(np.concatenate, zip(best, search(index, asked, planes, k, share)))
+                order = np.lexsort((ids, score, query))
+                place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+                best = tuple(values[order[place < k]] for values in (query, ids, score))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (best[0], asked["id"][best[0]], best[1], best[2]))], ["query", "query_id", "id", "score"])
+
+        found = trees.mapInArrow(run, "query long, query_id long, id long, score double")
+        rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "id"))
+        found = found.withColumn("rank", rank).where(F.col("rank") <= k)
+        found.select("query_id", "rank", F.col("id").alias(id_column), "score").write.parquet(f"{folder}/found/part={part}")
+    return spark.read.schema(schema).parquet(f"{folder}/found").select("query_id", "rank", id_column, "score")

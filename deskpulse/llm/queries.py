@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from deskpulse.llm import archives, decontaminate, forest, licenses, near_duplicates, packing, personal_data, quality, suffix_tree, token_files
+from deskpulse.llm import archives, decontaminate, forest, licenses, near_duplicates, packing, personal_data, quality, repeated_lines, suffix_tree, token_files
 from deskpulse.session import new_work_dir
 
 
@@ -86,3 +86,9 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every benchmark passage that a document contains, with its place and similarity."""
     return decontaminate.benchmark_passages(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's lines, how many of them an earlier document holds, and a digest of the text without these."""
+    shorter = repeated_lines.without_repeated_lines(_table(spark, base_dir, "documents"))
+    return shorter.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

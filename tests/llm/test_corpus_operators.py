@@ -192,8 +192,21 @@ def test_nearest_vectors(spark):
 def test_nearest_vectors_of_small_tables():
     for rows in (2, 8, 11, 13, 16):
         vectors, ids = np.random.default_rng(rows).normal(size=(rows, 8)), np.arange(rows)
-        found = forest.search(vectors, ids, vectors, ids, forest.fit_planes(vectors), 10, int(np.ceil(forest.CANDIDATE_SHARE * rows)))
-        assert np.bincount([query for query, *_ in found]).tolist() == [min(10, rows - 1)] * rows
+        table, planes = {"vector": vectors, "id": ids, "row": ids}, forest.fit_planes(vectors)
+        query, *_ = forest.search(forest.hash_index(table, planes), table, planes, 10)
+        assert np.bincount(query).tolist() == [min(10, rows - 1)] * rows
+
+
+def test_nearest_vectors_with_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(forest, "BLOCK_ROWS", 40)
+    vectors = np.random.default_rng(6).normal(size=(100, 4))
+    rows = [(n // 2, v.tolist()) for n, v in enumerate(vectors)]  # every id stands twice
+    found = forest.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 7, k=5, share=1.0).collect()
+    expected = []
+    for row in (14, 15):
+        apart = sorted((float(np.linalg.norm(v - vectors[row])), n // 2) for n, v in enumerate(vectors) if n != row)
+        expected += [(rank, other, round(score, 9)) for rank, (score, other) in enumerate(apart[:5], 1)]
+    assert sorted((r.rank, r.vec_id, round(r.score, 9)) for r in found) == sorted(expected)
 
 
 def test_archives_round_trip(spark, scratch_dir):
