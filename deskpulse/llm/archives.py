@@ -46,18 +46,13 @@ def _record(page: int | None, url: str | None, payload: bytes, digest: str, refe
 
 def _writer(folder: str, file_bytes: int, date: str) -> callable:
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
-        known: dict[str, int] = {}
-        of = object()
+        known = None
         for batch in batches:
-            for page, is_page, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
-                if page != of:
-                    of, known = page, {}
-                if not is_page:  # stands before its page
-                    known[digest] = refers_to
-                    continue
-                payload = (html or "").encode()
-                own = hashlib.sha1(payload).hexdigest()
-                yield _record(page, url, payload, own, known.get(own), date)
+            for page, digest, is_page, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+                if is_page:
+                    yield _record(page, url, (html or "").encode(), digest, known[2] if known and known[:2] == (page, digest) else None, date)
+                else:  # stands before the pages that it is about
+                    known = page, digest, refers_to
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made, more = TaskContext.get().partitionId(), 0, records(batches)
@@ -79,19 +74,21 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     """Write ``pages`` (page_id, url, html) as WARC files in ``folder``; return their manifest (path, records, bytes).
 
     Of equal payloads of at least ``SHARED_PAYLOAD_BYTES`` the page with the
-    largest id is stored and the others are revisits of it.  A null html is an
-    empty payload, a null url is ``about:blank``, a null id is never referred to
-    nor a revisit, and rows that repeat the largest id are each stored.  Other
-    columns are ignored.
+    largest id is stored and the others are revisits of it, those without an id
+    too.  A null html is an empty payload, a null url is ``about:blank``, and rows
+    that repeat the largest id, or equal pages of which none has an id, are each
+    stored.  Other columns are ignored.
     """
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     long = pages.where(F.octet_length("html") >= SHARED_PAYLOAD_BYTES).select("page_id", F.sha1("html").alias("digest"))
-    stored = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    revisits = long.join(stored, "digest").where("page_id < refers_to").select("page_id", F.lit(False).alias("is_page"), F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "digest", "refers_to")
+    stored = long.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    revisits = long.join(stored, "digest").where("page_id < refers_to or page_id is null and refers_to is not null").distinct()
+    revisits = revisits.select("page_id", "digest", F.lit(False).alias("is_page"), F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"), "refers_to")
     revisits.write.parquet(f"{folder}/revisits")
-    rows = pages.select("page_id", F.lit(True).alias("is_page"), "url", "html", F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("refers_to"))
-    ordered = rows.unionByName(spark.read.parquet(f"{folder}/revisits")).repartitionByRange("page_id").sortWithinPartitions("page_id", "is_page")
+    digest = F.sha1(F.coalesce("html", F.lit(""))).alias("digest")
+    rows = pages.select("page_id", digest, F.lit(True).alias("is_page"), "url", "html", F.lit(None).cast("long").alias("refers_to"))
+    ordered = rows.unionByName(spark.read.parquet(f"{folder}/revisits")).repartitionByRange("page_id", "digest").sortWithinPartitions("page_id", "digest", "is_page", "url")
     ordered.mapInArrow(_writer(folder, file_bytes, date), "path string, records long, bytes long").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
@@ -148,4 +145,5 @@ def read_archives(manifest: DataFrame, with_html: bool = True) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, kinds)
 
-    return manifest.select("path").repartition("path").mapInArrow(run, schema)
+    files = manifest.select("path")
+    return files.repartition(max(1, files.count())).mapInArrow(run, schema)  # one file for a task, however small

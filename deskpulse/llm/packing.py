@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from deskpulse.llm.tokens import encode_batches
+from deskpulse.llm.tokens import encode_batches, encoder
 
 OPEN_BINS = 16_384
 WINDOW_TOKENS = 4_000_000
@@ -44,7 +44,7 @@ class BestFit:
         else:
             free, sequence = self.capacity, self.made
             self.made += 1
-            if self.open >= self.open_bins:
+            if self.open >= self.open_bins and length < self.capacity:
                 self._take((self.free_bits & -self.free_bits).bit_length() - 1)
         if free > length:
             self.by_free[free - length].append(sequence)
@@ -79,6 +79,7 @@ def _packed(vocabulary: str, capacity: int, end_id: int, open_bins: int) -> call
                     held, size = [], 0
         if held:
             yield window(held)
+        encoder(vocabulary).forget()  # the worker goes on to other tasks
 
     return run
 

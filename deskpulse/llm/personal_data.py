@@ -26,7 +26,7 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}").match
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+").match
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]").match
 _HOST = re.compile(r"://[^\s/@\"'<>]*[A-Za-z0-9][^\s\"'<>]*").match
-_IDENTIFIER = re.compile(r"""\s*(?:no\.?|number)?\s*[:=#]\s*["']?((?=[A-Za-z._-]*[0-9])[A-Za-z0-9._-]{6,})""").match
+_IDENTIFIER = re.compile(r"""\s*+(?:no\.?|number)?+\s*+[:=#]\s*+["']?((?=[A-Za-z._-]*+[0-9])[A-Za-z0-9._-]{6,})""").match
 
 
 @cache

@@ -23,7 +23,6 @@ TRAINING_ROWS = 4000
 EPOCHS = 8
 LEARNING_RATE = 0.5
 _NGRAMS = (2, 3, 4)
-_AGAIN = 0  # the bucket of a word that repeats the one before it
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,32 +59,23 @@ def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owners.append(np.searchsorted(stops, at, side="right"))
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
-    buckets = (np.concatenate(hashes)[order] >> np.uint64(40)).astype(np.int64) % (BUCKETS - 1) + 1
+    buckets = (np.concatenate(hashes)[order] >> np.uint64(40)).astype(np.int64) % BUCKETS
     return buckets, np.searchsorted(owner[order], np.arange(len(sizes) + 1))
 
 
-def _again(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How often each text repeats a word at once."""
-    same = np.zeros(len(words) + 1, dtype=np.int64)
-    same[2:] = np.cumsum(words[1:] == words[:-1]) if len(words) > 1 else 0
-    first = np.minimum(bounds[:-1] + 1, bounds[1:])
-    return same[bounds[1:]] - same[first]
-
-
 def train(texts: pa.Array, good: np.ndarray, seed: int = 5) -> tuple[np.ndarray, float]:
     """Each bucket's weight for the better class, and the bias, fitted by stochastic gradient descent."""
     rng = np.random.default_rng(seed)
     words, bounds, spelt = _cut(texts)
-    again = _again(words, bounds)
     buckets, ends = _features(spelt)
     samples = []
-    for a, b, more in zip(bounds[:-1], bounds[1:], again):
+    for a, b in zip(bounds[:-1], bounds[1:]):
         distinct, counts = np.unique(words[a:b], return_counts=True)
         sizes = ends[distinct + 1] - ends[distinct]
         stops = np.cumsum(sizes)
         own = buckets[np.repeat(ends[distinct] - stops + sizes, sizes) + np.arange(sizes.sum())]
-        seen, inverse = np.unique(np.append(own, _AGAIN), return_inverse=True)
-        share = np.bincount(inverse, np.append(np.repeat(counts, sizes), more * 10)).astype(np.float32)
+        seen, inverse = np.unique(own, return_inverse=True)
+        share = np.bincount(inverse, np.repeat(counts, sizes)).astype(np.float32)
         samples.append((seen, share / max(1.0, share.sum())))
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     output, bias = np.zeros((DIMENSIONS, 2), dtype=np.float32), np.zeros(2, dtype=np.float32)
@@ -112,9 +102,8 @@ def score(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     sums = np.concatenate([[0], np.cumsum(weights[buckets], dtype=np.float64)])
     sums = np.concatenate([[0], np.cumsum((sums[ends[1:]] - sums[ends[:-1]])[words])])
     counts = np.concatenate([[0], np.cumsum(np.diff(ends)[words])])
-    again = _again(words, bounds) * 10
-    total = sums[bounds[1:]] - sums[bounds[:-1]] + again * float(weights[_AGAIN])
-    mean = total / np.maximum(1, counts[bounds[1:]] - counts[bounds[:-1]] + again)
+    total = sums[bounds[1:]] - sums[bounds[:-1]]
+    mean = total / np.maximum(1, counts[bounds[1:]] - counts[bounds[:-1]])
     return 1 / (1 + np.exp(-np.clip(mean + bias, -50, 50)))
 
 

@@ -47,25 +47,32 @@ def record(hashes: np.ndarray, bits: int, probes: int = 2) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(blocks.astype(np.int32)), _cut(once, blocks), _cut(again, blocks)], ["part", "block", "once", "again"])
 
 
-def _merge(table: pa.Table) -> pa.Table:
-    seen = np.zeros(1 << _PART_BITS, dtype=np.uint8)
-    for batch in table.to_batches():
-        start = (batch["block"].to_numpy().astype(np.int64) << _BLOCK_BITS) & ((1 << _PART_BITS) - 1)
-        for column in ("once", "again"):  # what a batch has twice is in both
-            for first, places in zip(start.tolist(), batch[column]):
-                at = np.frombuffer(places.as_buffer(), dtype="<u2")
-                own = seen[first : first + (1 << _BLOCK_BITS)]
-                own[at] = np.minimum(own[at] + 1, 2)
-    return pa.table({"part": pa.array([table["part"][0].as_py()], pa.int32()), "bits": pa.array([np.packbits(seen > 1, bitorder="little").tobytes()], pa.binary())})
+def _merged(times: int) -> callable:
+    def run(table: pa.Table) -> pa.Table:
+        seen = np.zeros(1 << _PART_BITS, dtype=np.uint8)
+        for batch in table.to_batches():
+            start = (batch["block"].to_numpy().astype(np.int64) << _BLOCK_BITS) & ((1 << _PART_BITS) - 1)
+            # What a batch has twice is in both columns, and may be in it any number of times.
+            for column, more in (("once", 1), ("again", times - 1)):
+                for first, places in zip(start.tolist(), batch[column]):
+                    at = np.frombuffer(places.as_buffer(), dtype="<u2")
+                    own = seen[first : first + (1 << _BLOCK_BITS)]
+                    own[at] = np.minimum(own[at] + more, times)
+        return pa.table({"part": pa.array([table["part"][0].as_py()], pa.int32()), "bits": pa.array([np.packbits(seen == times, bitorder="little").tobytes()], pa.binary())})
+
+    return run
 
 
 class SeenTwice:
-    """The second filter of all batches that ``record`` made with the same ``bits`` and ``probes``."""
+    """The second filter of all batches that ``record`` made with the same ``bits`` and ``probes``.
 
-    def __init__(self, recorded: DataFrame, bits: int, probes: int = 2):
+    With ``times`` above 2 it has the hashes that occur so often, and those that one batch has twice.
+    """
+
+    def __init__(self, recorded: DataFrame, bits: int, probes: int = 2, times: int = 2):
         self.size, self.probes = bits, probes
         self.bits = np.zeros(max(1 << bits, 1 << _PART_BITS) >> 3, dtype=np.uint8)
-        merged = recorded.groupBy("part").applyInArrow(_merge, "part int, bits binary").toArrow()
+        merged = recorded.groupBy("part").applyInArrow(_merged(times), "part int, bits binary").toArrow()
         for part, found in zip(merged["part"].to_pylist(), merged["bits"]):
             width = 1 << _PART_BITS - 3
             self.bits[part * width : (part + 1) * width] = np.frombuffer(found.as_buffer(), dtype=np.uint8)

@@ -1,12 +1,14 @@
 """Log-probabilities of texts from a probabilistic suffix tree over words.
 
-A context is the one or two words before a word.  After a context the tree
-keeps those next words whose distribution there diverges from that after the
-next shorter context by more than it costs to note them; all others share the
-rest of the probability in the shorter context's proportions.  A word is
-scored by the longest context that the tree has for it.
-
-Words and runs of two and three words are known by 64-bit hashes.  The tree is
+A context is what stands before a word.  After a context the tree keeps those
+next words whose distribution there diverges from that after the next shorter
+context by more than it costs to note them; all others share the rest of the
+probability in the shorter context's proportions.  A context grows by one more
+word where the tree has it already, for as long as any next word is kept.  A word is scored by the longest
+context that the tree has for it.
+
+Words and runs of words are known by 64-bit hashes.  A filter tells before any
+shuffle which runs occur often enough to be learnt.  The tree is
 a table of what each of them adds to a text's score, so a score is a plain sum:
 a word adds its own log-probability and what it leaves to the words behind it, a
 run adds its difference from the shorter context.  Tasks hold the most frequent
@@ -16,17 +18,20 @@ entries, whose number is bounded; the others are met in a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from deskpulse.llm.seen_twice import COLUMNS, SeenTwice, filter_bits, record
 from deskpulse.llm.words import hash_words, mix, text_buffer
 from deskpulse.session import new_work_dir
 
 SHARED = 5e-7  # share of all tokens from which tasks hold an entry; at most 2 million words, and as many runs of each length, reach it
 KEPT_BACK = 0.5  # occurrences that each kept next word leaves to the others
+LEAST_RUNS = 4  # occurrences in the whole corpus from which on a run is learnt
 BATCH_ROWS = 2000  # texts worked on at once, which bounds a task's memory
 _FILTER_BITS = 27
 
@@ -34,12 +39,27 @@ _END = np.uint64(0x1D8E4E27C47D124F)  # closes a text, and stands before its fir
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token, the one before it, and its text."""
+    """Each token, its text, and its place there."""
     words, bounds = hash_words(*text_buffer(texts))
     tokens = np.insert(words, bounds[1:], _END)
-    owner = np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
-    before = np.concatenate([[_END], tokens[:-1]])  # the token before a text is the end of another
-    return tokens, before, owner
+    sizes = np.diff(bounds) + 1
+    return tokens, np.repeat(np.arange(len(texts)), sizes), np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _runs(tokens: np.ndarray, place: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For runs of two tokens and more: where they end, the run before the last token, the run after the first, and their own hash.
+
+    The end of a text stands before its first word.
+    """
+    before, at = np.append(_END, tokens[:-1]), np.arange(len(tokens))
+    context, tail = np.where(place == 0, _END, before), tokens
+    for size in range(2, longest + 1):
+        run = _run(context, tail)
+        yield at, context, tail, run
+        whole = np.zeros(len(tokens), dtype=np.uint64)
+        whole[at] = run
+        at = np.flatnonzero(place >= size - 1)
+        context, tail = whole[at - 1], whole[at]
 
 
 def _run(context: np.ndarray, token: np.ndarray) -> np.ndarray:
@@ -66,16 +86,14 @@ def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, BATCH_ROWS) for batch in batches for at in range(0, batch.num_rows, BATCH_ROWS))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words (context is null) and runs of two, with their occurrences in learnt texts (c) and, for words, in all (n)."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with their occurrences in learnt texts (c) and in all (n)."""
     for batch in _small(batches):
-        tokens, before, owner = _tokens(batch.column(1))
+        tokens, owner, _ = _tokens(batch.column(1))
         learnt = pc.fill_null(batch.column(0), False).to_numpy(zero_copy_only=False)[owner]
         keys, inverse = np.unique(tokens, return_inverse=True)
         c, n = np.bincount(inverse, learnt, len(keys)).astype(np.int64), np.bincount(inverse, minlength=len(keys))
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(keys), pa.int64()), pa.array(keys.view(np.int64)), pa.array(c), pa.array(n)], ["context", "tail", "c", "n"])
-        context, tail, c = _distinct(before[learnt], tokens[learnt])
-        yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(tail), pa.array(c), pa.array(np.zeros_like(c))], ["context", "tail", "c", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(c), pa.array(n)], ["key", "c", "n"])
 
 
 def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,19 +118,23 @@ class Filter:
         return (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _diverging(runs: DataFrame, shorter: DataFrame, learnt: int) -> DataFrame:
+def _diverging(runs: DataFrame, shorter: DataFrame, learnt: int, size: int) -> DataFrame:
     """``runs`` (key, context, tail, c) with log_p, what each adds to the shorter context's log10 probability, and what its context leaves to others.
 
-    ``shorter`` has the occurrences of each context and the log10 probability of each tail without it.
+    ``shorter`` has the occurrences of each context and the log10 probability of
+    each tail without it.  Noting a run costs as much for each word of its context.
     """
     runs = runs.join(shorter.select(F.col("key").alias("tail"), F.col("log_p").alias("plain")), "tail")
-    runs = runs.join(shorter.select(F.col("key").alias("context"), F.col("c").alias("total")), "context")
+    runs = runs.join(shorter.select(F.col("key").alias("context"), F.col("c").alias("total")), "context").drop("tail")
     chance = (F.col("c") - KEPT_BACK) / F.col("total")
-    runs = runs.withColumn("kept", F.col("c") * (F.ln(F.col("c") / F.col("total")) - F.col("plain") * float(np.log(10))) >= float(np.log(learnt)))
-    taken = F.sum(F.when(F.col("kept"), chance).otherwise(0.0)).over(Window.partitionBy("context"))
-    runs = runs.withColumn("rest", F.when(taken > 0, F.log10(F.greatest(1 - taken, F.lit(KEPT_BACK / learnt)))).otherwise(0.0))
+    cost = (size - 1) * float(np.log(learnt))
+    runs = runs.withColumn("kept", F.col("c") * (F.ln(F.col("c") / F.col("total")) - F.col("plain") * float(np.log(10))) >= cost)
+    taken = runs.where("kept").groupBy("context").agg(F.sum(chance).alias("taken"))
+    runs = runs.join(taken, "context", "left")
+    runs = runs.withColumn("rest", F.when(F.col("taken") > 0, F.log10(F.greatest(1 - F.col("taken"), F.lit(KEPT_BACK / learnt)))).otherwise(0.0))
     runs = runs.withColumn("log_p", F.when(F.col("kept"), F.log10(chance)).otherwise(F.col("plain") + F.col("rest")))
-    return runs.select("key", "context", "c", "total", "kept", "rest", "log_p", (F.col("log_p") - F.col("plain") - F.col("rest")).alias("more"))
+    more = F.when(F.col("kept"), F.col("log_p") - F.col("plain") - F.col("rest")).alias("more")
+    return runs.select("key", "context", "c", F.when(F.col("kept"), F.col("total")).alias("total"), "kept", F.when(F.col("kept"), F.col("rest")).alias("rest"), "log_p", more)
 
 
 def _entries(runs: DataFrame) -> DataFrame:
@@ -138,33 +160,59 @@ def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", tex
         table.write.parquet(f"{folder}/{name}")
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
-    # A run is learnt from its second occurrence in the whole corpus on: a single one is no evidence of a pattern.
     texts = docs.select(learn.alias("learn"), F.col(text_column).alias("text"))
-    counts = texts.mapInArrow(_count, "context long, tail long, c long, n long").groupBy("context", "tail").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
-    counts = stored(counts.where("context is null or c > 1"), "counts")
-    words = counts.where("context is null").select(F.col("tail").alias("key"), "c", "n")
+    words = stored(texts.mapInArrow(_count_words, "key long, c long, n long").groupBy("key").agg(F.sum("c").alias("c"), F.sum("n").alias("n")), "words")
     learnt, distinct, tokens = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count_if(F.col("c") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
     words = words.withColumn("log_p", F.log10((F.col("c") + 0.1) / (learnt + 0.1 * (distinct + 1))))
-    named = "key long, context long, tail long, c long"
-    pairs = counts.where("context is not null").select("context", "tail", "c").mapInArrow(_name_runs, named)
-    pairs = stored(_diverging(pairs, words, max(2, learnt)), "pairs")
-
-    # Three words can only recur where both pairs in them do.
-    recurring = spark.sparkContext.broadcast(Filter(pairs))
+    learning, bits = texts.where("learn").select("text"), filter_bits(2 * learnt, each=4)
 
-    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Runs of two and three words that are too rare to be learnt are never shuffled.
+    def see(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
-            tokens, before, _ = _tokens(batch.column(0))
-            last = _run(before, tokens)
-            again = recurring.value.may_have(last)
-            inner = np.flatnonzero(again[1:] & again[:-1] & (before[1:] != _END)) + 1
-            yield pa.RecordBatch.from_arrays([*map(pa.array, _distinct(last[inner - 1], last[inner]))], ["context", "tail", "c"])
+            tokens, _, place = _tokens(batch.column(0))
+            yield record(np.concatenate([run for *_, run in _runs(tokens, place, 3)]), bits, probes=1)
 
-    triples = texts.where("learn").select("text").mapInArrow(count_triples, "context long, tail long, c long").groupBy("context", "tail").agg(F.sum("c").alias("c")).where("c > 1")
-    triples = stored(_diverging(triples.mapInArrow(_name_runs, named), pairs, max(2, learnt)).where("kept"), "triples")
+    often = spark.sparkContext.broadcast(SeenTwice(learning.mapInArrow(see, COLUMNS), bits, probes=1, times=LEAST_RUNS))
+
+    def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _small(batches):
+            tokens, _, place = _tokens(batch.column(0))
+            for size, (_, context, tail, run) in enumerate(_runs(tokens, place, 3), 2):
+                kept = often.value.may_have(run)
+                context, tail, c = _distinct(context[kept], tail[kept])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(c), size, dtype=np.int32)), *map(pa.array, (context, tail, c))], ["size", "context", "tail", "c"])
+
+    counted, named = "size int, context long, tail long, c long", "key long, context long, tail long, c long"
+
+    def total(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("size", "context", "tail").agg(F.sum("c").alias("c")).where(F.col("c") >= LEAST_RUNS)
+
+    counts = stored(total(learning.mapInArrow(count_short, counted)), "counts")
+    found, size = [words], 1
+    while True:
+        size += 1
+        if size > 3:
+            # Longer runs recur only where both shorter ones in them do, and a context grows only where the tree has it.
+            sent = spark.sparkContext.broadcast((size, Filter(found[-1]), Filter(found[-1].where("kept").select(F.col("context").alias("key")))))
+
+            def count_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                size, recurring, grown = sent.value
+                for batch in _small(batches):
+                    tokens, _, place = _tokens(batch.column(0))
+                    *_, (ends, shorter, _, _), (at, context, tail, _) = _runs(tokens, place, size)
+                    kept = grown.may_have(shorter[np.searchsorted(ends, at)]) & recurring.may_have(context) & recurring.may_have(tail)
+                    context, tail, c = _distinct(context[kept], tail[kept])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(c), size, dtype=np.int32)), *map(pa.array, (context, tail, c))], ["size", "context", "tail", "c"])
+
+            counts = total(learning.mapInArrow(count_long, counted))
+        runs = counts.where(F.col("size") == size).select("context", "tail", "c").mapInArrow(_name_runs, named)
+        found.append(stored(_diverging(runs, found[-1], max(2, learnt), size), f"runs-{size}"))
+        if found[-1].where("kept").isEmpty():
+            break
+    longest = size
 
     own = words.select("key", "n", F.col("log_p").alias("base"), (F.col("c") > 0).cast("long").alias("known"), F.col("log_p").alias("more"))
-    tree = own.unionByName(_entries(pairs)).unionByName(_entries(triples)).groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("base", "known", "more")))
+    tree = reduce(DataFrame.unionByName, map(_entries, found[1:]), own).groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("base", "known", "more")))
     tree = stored(tree, "tree")
     is_shared = F.col("n") >= SHARED * tokens
     shared = tree.where(is_shared).drop("n").toArrow()
@@ -175,11 +223,9 @@ def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", tex
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, *values = shared.value
         for batch in _small(batches):
-            tokens, before, owner = _tokens(batch.column(1))
-            rows, last = batch.num_rows, _run(before, tokens)
-            inner = np.flatnonzero(before[1:] != _END) + 1
-            sums, asked = np.zeros((3, rows)), []
-            for wanted, of in ((tokens, owner), (last, owner), (_run(last[inner - 1], last[inner]), owner[inner])):
+            tokens, owner, place = _tokens(batch.column(1))
+            rows, sums, asked = batch.num_rows, np.zeros((3, batch.num_rows)), []
+            for wanted, of in ((tokens, owner), *((run, owner[at]) for at, _, _, run in _runs(tokens, place, longest))):
                 at, there = _find(keys, wanted)
                 for total, value in zip(sums, values):
                     total += np.bincount(of[there], value[at[there]], rows)

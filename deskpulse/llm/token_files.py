@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from deskpulse.llm.shared_files import committed, locate
-from deskpulse.llm.tokens import encode_batches
+from deskpulse.llm.tokens import encode_batches, encoder
 from deskpulse.session import new_work_dir
 
 MAGIC = b"TOKDAC01"
@@ -122,6 +122,7 @@ def _writer(folder: str, vocabulary: str, end_id: int, file_tokens: int) -> call
                     docs, texts, size, made = [], [], 0, made + 1
         if docs:
             yield store()
+        encoder(vocabulary).forget()  # the worker goes on to other tasks
 
     return run
 
@@ -164,7 +165,8 @@ def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_tokens(manifest: DataFrame) -> DataFrame:
     """One row for each document of the files: ``doc_id``, ``start``, ``n_tokens``, ``token_ids`` (little-endian 32-bit)."""
-    files = manifest.select("path", "start").repartition("path")
+    files = manifest.select("path", "start")
+    files = files.repartition(max(1, files.count()))  # a number of its own keeps small files from being merged into one task
     return files.mapInArrow(_reader, "doc_id long, start long, n_tokens long, token_ids binary")
 
 

@@ -12,19 +12,20 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 300_000  # about 60 MB
 BATCH_BYTES = 8_000_000
 _SPACES = r"[\x09-\x0d\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 # The split rule of byte-level vocabularies of this kind.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
-_LATIN = re.compile("[\n!-~¡-ɏ]*").fullmatch
+_LATIN = re.compile("[\n -~¡-ɏ]*").fullmatch
+
+_NONE, _SPACE = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
 
 _encoders: dict[str, "Encoder"] = {}
 
@@ -37,7 +38,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 class Encoder:
-    """Encodes lists of texts with one vocabulary file; keeps at most ``KEPT_PIECES`` pieces between calls."""
+    """Encodes lists of texts with one vocabulary file; keeps about ``KEPT_PIECES`` pieces between calls."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -48,34 +49,45 @@ class Encoder:
         before = self.whole.pre_tokenizer
         self.by_piece = isinstance(before, pre_tokenizers.ByteLevel) and not before.add_prefix_space and before.use_regex and self.whole.normalizer is None
         self.letters = _byte_letters()
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
-        self.heads: dict[str, int] = {}
-        self.pieces: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {}
+    def forget(self) -> None:
+        """Drop all pieces, which frees most of the memory in use."""
+        self.known: dict[str, int] = {}  # the place of each piece, its space included, in ``ends``
         self.ids, self.ends = array("I"), array("q", [0])
 
-    def _part(self, part: str) -> list[int]:
-        found = self.parts.get(part)
-        if found is None:
-            spelt = "Ġ" + part[1:] if part[0] == " " and part.isascii() else part.encode().decode("latin-1").translate(self.letters)
-            found = self.parts[part] = [t.id for t in self.whole.model.tokenize(spelt)]
-        return found
-
-    def _learn(self, new: set[str], known: dict[str, int], lead: str) -> None:
-        part, plain, hard, made = self._part, [], [], []
-        for piece in new:
-            if _LATIN(piece):
-                plain.append(piece)
-                words = _WORDS(lead + piece)
-                made.append(part(words[0]) if len(words) == 1 else [i for w in words for i in part(w)])
-            else:
+    def _add(self, piece: str, ids: list[int] | array) -> int:
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+        place = self.known[piece] = len(self.ends) - 2
+        return place
+
+    def _word(self, word: str) -> int:
+        spelt = "Ġ" + word[1:] if word[0] == " " and word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return self._add(word, [t.id for t in self.whole.model.tokenize(spelt)])
+
+    def _learn(self, pieces: list[str]) -> None:
+        known, hard = self.known, []
+        for piece in pieces:
+            if piece in known:
+                continue
+            if not _LATIN(piece):
                 hard.append(piece)
-        made += [e.ids for e in self.whole.encode_batch_fast([lead + p for p in hard], add_special_tokens=False)]
-        known.update(zip(plain + hard, range(len(self.ends) - 1, len(self.ends) - 1 + len(made))))
-        self.ends.extend((np.cumsum([len(m) for m in made], dtype=np.int64) + len(self.ids)).tolist())
-        self.ids.extend(chain.from_iterable(made))
+                continue
+            words = _WORDS(piece)
+            if len(words) == 1:
+                self._word(piece)
+                continue
+            ids = array("I")
+            for word in words:
+                at = known.get(word)
+                if at is None:
+                    at = self._word(word)
+                ids += self.ids[self.ends[at] : self.ends[at + 1]]
+            self._add(piece, ids)
+        for piece, e in zip(hard, self.whole.encode_batch_fast(hard, add_special_tokens=False)):
+            if piece not in known:
+                self._add(piece, e.ids)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit arrays; null counts as empty."""
@@ -90,19 +102,19 @@ class Encoder:
                 out[at] = np.array(e.ids, dtype=np.uint32)
         if whole.all():
             return out
-        if len(self.ends) + len(self.parts) > KEPT_PIECES:
-            self._forget()
+        if len(self.known) > KEPT_PIECES:
+            self.forget()
         cut = pc.split_pattern(texts.filter(pa.array(~whole)), " ")
         bounds = cut.offsets.to_numpy()
         bounds, pieces = bounds - bounds[0], cut.flatten()
-        heads = pieces.take(pa.array(bounds[:-1])).to_pylist()
+        heads = pieces.take(pa.array(bounds[:-1])).to_pylist()  # no space stands before these
         pieces = pieces.dictionary_encode()
-        spelt = pieces.dictionary.to_pylist()
-        self._learn(set(heads).difference(self.heads), self.heads, "")
-        self._learn(set(spelt).difference(self.pieces), self.pieces, " ")
+        spelt = pc.binary_join_element_wise(_NONE, pieces.dictionary, _SPACE).to_pylist()
+        self._learn(heads)
+        self._learn(spelt)
         flat, ends = np.frombuffer(self.ids, dtype=np.uint32), np.frombuffer(self.ends, dtype=np.int64)
-        at = np.fromiter(map(self.pieces.__getitem__, spelt), dtype=np.int64, count=len(spelt))[pieces.indices.to_numpy()]
-        at[bounds[:-1]] = np.fromiter(map(self.heads.__getitem__, heads), dtype=np.int64, count=len(heads))
+        at = np.fromiter(map(self.known.__getitem__, spelt), dtype=np.int64, count=len(spelt))[pieces.indices.to_numpy()]
+        at[bounds[:-1]] = np.fromiter(map(self.known.__getitem__, heads), dtype=np.int64, count=len(heads))
         sizes = ends[at + 1] - ends[at]
         stops = np.concatenate([[0], np.cumsum(sizes)])
         ids = flat[np.repeat(ends[at] - stops[:-1], sizes) + np.arange(stops[-1])]

@@ -100,6 +100,8 @@ def test_packing_is_gapless_and_whole(docs, empty, encoded):
 def test_fullest_sequence_closes_first():
     fit = packing.BestFit(10, 2)
     assert [fit.place(n) for n in (6, 8, 7, 4, 2)] == [(0, 0), (1, 0), (2, 0), (0, 6), (2, 7)]
+    fit = packing.BestFit(10, 2)  # a full sequence closes none
+    assert [fit.place(n) for n in (6, 8, 10, 2)] == [(0, 0), (1, 0), (2, 0), (1, 8)]
 
 
 def test_token_files_round_trip(docs, empty, encoded, scratch_dir):
@@ -175,6 +177,29 @@ def test_text_scores_learn_from_runs_spread_over_batches(spark, monkeypatch):
         assert values == pytest.approx(shared[doc])
 
 
+def test_text_scores_learn_contexts_of_three_words(spark):
+    rng = random.Random(7)
+    rows = [(n, f"{_text(rng, 20)} start{n % 4} so it end{n % 4} it {_text(rng, 9)} it {_text(rng, 9)} it {_text(rng, 9)}", True) for n in range(2000)]
+    rows += [(5000 + n, f"start{n} so it end{n}", False) for n in range(4)] + [(6000 + n, f"start{n} so it end{(n + 1) % 4}", False) for n in range(4)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    score = {r.doc_id: r.score for r in suffix_tree.text_scores(df, F.col("learn")).collect()}
+    assert all(score[5000 + n] > score[6000 + n] + 1.5 for n in range(4))
+
+
+def test_files_are_read_by_several_tasks(spark, scratch_dir, empty):
+    df = spark.range(200).selectExpr("id doc_id", "id page_id", "concat('http://example.org/', id) url", "repeat(cast(id as string), 50) html", "repeat(cast(id as string), 50) text")
+    archived = archives.read_archives(archives.write_archives(df, f"file://{scratch_dir}/w", file_bytes=1500))
+    stored = token_files.read_tokens(token_files.write_tokens(df, f"file://{scratch_dir}/t", vocabulary(), file_tokens=600))
+    for read in (archived, stored):
+        assert read.count() == 200 and read.select(F.spark_partition_id()).distinct().count() > 5
+
+
+def test_slow_texts_of_a_megabyte():
+    notices = "Released under the MIT License. " * 30_000
+    assert len(licenses.find_places(notices)[1]) == 60_000  # each has a phrase and a notice
+    assert personal_data.find_spans("token" + " " * 1_000_000) == []  # takes hours where white space is searched again from each place
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(5)
     vectors = {n: v.tolist() for n, v in enumerate(rng.normal(size=(300, 8)))} | {n: [1.0] * 8 for n in range(300, 330)}
@@ -211,12 +236,12 @@ def test_nearest_vectors_with_repeated_ids(spark, monkeypatch):
 
 def test_archives_round_trip(spark, scratch_dir):
     long = "ä" * 600
-    rows = [(1, "http://a/ b", long, 0), (2, None, long, 0), (3, "http://c", None, 0), (4, "http://d", "short", 0), (5, "http://e", "short", 0), (9, "http://f", long, 0), (None, "http://g", long, 0)]
+    rows = [(1, "http://a/ b", long, 0), (2, None, long, 0), (3, "http://c", None, 0), (4, "http://d", "short", 0), (5, "http://e", "short", 0), (9, "http://f", long, 0), (None, "http://g", long, 0), (None, "http://h", "short", 0)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest int")
     manifest = archives.write_archives(pages, f"file://{scratch_dir}/w", file_bytes=800)
-    got = {r.page_id: r for r in archives.read_archives(manifest).collect()}
-    for n, _, html, _ in rows:
-        payload, revisit = (html or "").encode(), n in (1, 2)
+    got = {r.url: r for r in archives.read_archives(manifest).collect()}
+    for n, url, html, _ in rows:
+        payload, revisit, n = (html or "").encode(), html == long and n != 9, (url or "about:blank").replace(" ", "%20")
         assert (got[n].payload_bytes, got[n].payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
         assert (got[n].record_type, got[n].refers_to, got[n].html) == (("revisit", 9, None) if revisit else ("response", None, html or ""))
     assert manifest.count() > 1 and not [f for f in os.listdir(f"{scratch_dir}/w") if f.endswith(".tmp")]
