@@ -34,16 +34,18 @@ def _places(hashes: np.ndarray, bits: int, probes: int) -> np.ndarray:
 
 def _cut(places: np.ndarray, blocks: np.ndarray) -> pa.Array:
     """The places within each block, as one binary value for each."""
-    ends = np.append(np.searchsorted(places >> np.uint64(_BLOCK_BITS), blocks), len(places)).astype(np.int32) * 2
+    ends = np.append(np.searchsorted(places >> np.uint32(_BLOCK_BITS), blocks), len(places)).astype(np.int32) * 2
     return pa.Array.from_buffers(pa.binary(), len(blocks), [None, pa.py_buffer(ends), pa.py_buffer(places.astype("<u2"))])
 
 
 def record(hashes: np.ndarray, bits: int, probes: int = 2) -> pa.RecordBatch:
     """The bits that one batch of hashes sets in both filters."""
-    keys, counts = np.unique(hashes, return_counts=True)
-    once, again = (np.unique(_places(k, bits, probes)) for k in (keys, keys[counts > 1]))
-    blocks = np.unique(once >> np.uint64(_BLOCK_BITS))
-    part = blocks >> np.uint64(_PART_BITS - _BLOCK_BITS)
+    places = np.sort(_places(hashes, bits, probes).astype(np.uint32))
+    new = np.ones(len(places), dtype=bool)
+    new[1:] = places[1:] != places[:-1]
+    once, again = places[new], places[np.flatnonzero(new & ~np.append(new[1:], True))]
+    blocks = np.unique(once >> np.uint32(_BLOCK_BITS))
+    part = blocks >> np.uint32(_PART_BITS - _BLOCK_BITS)
     return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(blocks.astype(np.int32)), _cut(once, blocks), _cut(again, blocks)], ["part", "block", "once", "again"])
 
 

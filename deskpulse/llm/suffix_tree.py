@@ -33,7 +33,7 @@ SHARED = 5e-7  # share of all tokens from which tasks hold an entry; at most 2 m
 KEPT_BACK = 0.5  # occurrences that each kept next word leaves to the others
 LEAST_RUNS = 4  # occurrences in the whole corpus from which on a run is learnt
 BATCH_ROWS = 2000  # texts worked on at once, which bounds a task's memory
-_FILTER_BITS = 27
+_AT_ONCE = 3  # lengths of runs that are counted in one pass
 
 _END = np.uint64(0x1D8E4E27C47D124F)  # closes a text, and stands before its first word
 
@@ -103,18 +103,19 @@ def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Filter:
-    """Tells most keys that a table lacks from those it has, in bounded memory; a fuller table only lets more through."""
+    """Tells most keys that a stored table lacks from those it has, in bounded memory; a fuller table only lets more through."""
 
     def __init__(self, table: DataFrame):
-        slot = F.col("key").bitwiseAND((1 << _FILTER_BITS) - 1) + 1
+        self.size = filter_bits(table.count())
+        slot = F.col("key").bitwiseAND((1 << self.size) - 1) + 1
         maps = table.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
-        self.bits = np.zeros(((1 << _FILTER_BITS) >> 15, 4096), dtype=np.uint8)
+        self.bits = np.zeros((max(1, (1 << self.size) >> 15), 4096), dtype=np.uint8)
         for at, bits in zip(maps["at"].to_pylist(), maps["bits"]):
             self.bits[at - 1] = np.frombuffer(bits.as_buffer(), dtype=np.uint8)
         self.bits = self.bits.ravel()
 
     def may_have(self, keys: np.ndarray) -> np.ndarray:
-        slot = (keys & np.uint64((1 << _FILTER_BITS) - 1)).view(np.int64)
+        slot = (keys & np.uint64((1 << self.size) - 1)).view(np.int64)
         return (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
@@ -122,9 +123,11 @@ def _diverging(runs: DataFrame, shorter: DataFrame, learnt: int, size: int) -> D
     """``runs`` (key, context, tail, c) with log_p, what each adds to the shorter context's log10 probability, and what its context leaves to others.
 
     ``shorter`` has the occurrences of each context and the log10 probability of
-    each tail without it.  Noting a run costs as much for each word of its context.
+    each tail without it.  Noting a run costs as much for each word of its context,
+    and from two words on a context grows only where the tree has it already.
     """
-    runs = runs.join(shorter.select(F.col("key").alias("tail"), F.col("log_p").alias("plain")), "tail")
+    tails = shorter.where("grown") if "grown" in shorter.columns else shorter
+    runs = runs.join(tails.select(F.col("key").alias("tail"), F.col("log_p").alias("plain")), "tail")
     runs = runs.join(shorter.select(F.col("key").alias("context"), F.col("c").alias("total")), "context").drop("tail")
     chance = (F.col("c") - KEPT_BACK) / F.col("total")
     cost = (size - 1) * float(np.log(learnt))
@@ -134,7 +137,7 @@ def _diverging(runs: DataFrame, shorter: DataFrame, learnt: int, size: int) -> D
     runs = runs.withColumn("rest", F.when(F.col("taken") > 0, F.log10(F.greatest(1 - F.col("taken"), F.lit(KEPT_BACK / learnt)))).otherwise(0.0))
     runs = runs.withColumn("log_p", F.when(F.col("kept"), F.log10(chance)).otherwise(F.col("plain") + F.col("rest")))
     more = F.when(F.col("kept"), F.col("log_p") - F.col("plain") - F.col("rest")).alias("more")
-    return runs.select("key", "context", "c", F.when(F.col("kept"), F.col("total")).alias("total"), "kept", F.when(F.col("kept"), F.col("rest")).alias("rest"), "log_p", more)
+    return runs.select("key", "context", "c", F.when(F.col("kept"), F.col("total")).alias("total"), "kept", F.col("taken").isNotNull().alias("grown"), F.when(F.col("kept"), F.col("rest")).alias("rest"), "log_p", more)
 
 
 def _entries(runs: DataFrame) -> DataFrame:
@@ -188,28 +191,33 @@ def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", tex
         return counts.groupBy("size", "context", "tail").agg(F.sum("c").alias("c")).where(F.col("c") >= LEAST_RUNS)
 
     counts = stored(total(learning.mapInArrow(count_short, counted)), "counts")
+    often.destroy()
     found, size = [words], 1
-    while True:
+    while size < 3 or not found[-1].where("kept").isEmpty():
         size += 1
-        if size > 3:
-            # Longer runs recur only where both shorter ones in them do, and a context grows only where the tree has it.
-            sent = spark.sparkContext.broadcast((size, Filter(found[-1]), Filter(found[-1].where("kept").select(F.col("context").alias("key")))))
+        if size > 3 and size % _AT_ONCE == 1:
+            # Longer runs recur only where all shorter ones in them do, and their contexts grow only where the tree has them.
+            sent = spark.sparkContext.broadcast((size, Filter(found[-1]), Filter(found[-1].where("grown").select(F.col("context").alias("key")))))
 
             def count_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 size, recurring, grown = sent.value
                 for batch in _small(batches):
                     tokens, _, place = _tokens(batch.column(0))
-                    *_, (ends, shorter, _, _), (at, context, tail, _) = _runs(tokens, place, size)
-                    kept = grown.may_have(shorter[np.searchsorted(ends, at)]) & recurring.may_have(context) & recurring.may_have(tail)
-                    context, tail, c = _distinct(context[kept], tail[kept])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(c), size, dtype=np.int32)), *map(pa.array, (context, tail, c))], ["size", "context", "tail", "c"])
-
-            counts = total(learning.mapInArrow(count_long, counted))
+                    (at, context, _, run), *longer = list(_runs(tokens, place, size + _AT_ONCE - 1))[size - 3 :]
+                    recurs, grows = np.zeros((2, len(tokens)), dtype=bool)
+                    recurs[at] = recurring.may_have(run)
+                    grows[at] = recurs[at] & grown.may_have(context)
+                    for more, (at, context, tail, _) in enumerate(longer):
+                        again = recurs[at] & recurs[at - 1]
+                        recurs[at] = again
+                        kept = again & grows[at]
+                        context, tail, c = _distinct(context[kept], tail[kept])
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(c), size + more, dtype=np.int32)), *map(pa.array, (context, tail, c))], ["size", "context", "tail", "c"])
+
+            counts = stored(total(learning.mapInArrow(count_long, counted)), f"counts-{size}")
+            sent.destroy()
         runs = counts.where(F.col("size") == size).select("context", "tail", "c").mapInArrow(_name_runs, named)
         found.append(stored(_diverging(runs, found[-1], max(2, learnt), size), f"runs-{size}"))
-        if found[-1].where("kept").isEmpty():
-            break
-    longest = size
 
     own = words.select("key", "n", F.col("log_p").alias("base"), (F.col("c") > 0).cast("long").alias("known"), F.col("log_p").alias("more"))
     tree = reduce(DataFrame.unionByName, map(_entries, found[1:]), own).groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("base", "known", "more")))
@@ -218,7 +226,8 @@ def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", tex
     shared = tree.where(is_shared).drop("n").toArrow()
     order = np.argsort(shared["key"].to_numpy().view(np.uint64))
     shared = spark.sparkContext.broadcast([shared["key"].to_numpy().view(np.uint64)[order], *(shared[c].to_numpy()[order] for c in ("base", "known", "more"))])
-    others = spark.sparkContext.broadcast(Filter(tree.where(~is_shared)))
+    has, others = (spark.sparkContext.broadcast(Filter(table)) for table in (tree, tree.where(~is_shared)))
+    longest = size - 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, *values = shared.value
@@ -226,6 +235,8 @@ def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", tex
             tokens, owner, place = _tokens(batch.column(1))
             rows, sums, asked = batch.num_rows, np.zeros((3, batch.num_rows)), []
             for wanted, of in ((tokens, owner), *((run, owner[at]) for at, _, _, run in _runs(tokens, place, longest))):
+                likely = np.flatnonzero(has.value.may_have(wanted))
+                of, wanted = of[likely], wanted[likely]
                 at, there = _find(keys, wanted)
                 for total, value in zip(sums, values):
                     total += np.bincount(of[there], value[at[there]], rows)
