@@ -32,8 +32,8 @@ from deskpulse.session import new_work_dir
 SHARED = 5e-7  # share of all tokens from which tasks hold an entry; at most 2 million words, and as many runs of each length, reach it
 KEPT_BACK = 0.5  # occurrences that each kept next word leaves to the others
 LEAST_RUNS = 4  # occurrences in the whole corpus from which on a run is learnt
-BATCH_ROWS = 2000  # texts worked on at once, which bounds a task's memory
-_AT_ONCE = 3  # lengths of runs that are counted in one pass
+BATCH_ROWS = 1000  # texts worked on at once, which bounds a task's memory
+_AT_ONCE = 5  # lengths of runs that are counted in one pass
 
 _END = np.uint64(0x1D8E4E27C47D124F)  # closes a text, and stands before its first word
 
@@ -76,7 +76,11 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _distinct(context: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct runs of a context and its tail, and how often each occurs; equal contexts together, as they compress better."""
-    _, first, n = np.unique(_run(context, tail), return_index=True, return_counts=True)
+    run = _run(context, tail)
+    order = np.argsort(run)
+    run = run[order]
+    starts = np.flatnonzero(np.append(True, run[1:] != run[:-1])[: len(run)])
+    first, n = order[starts], np.diff(np.append(starts, len(run)))
     order = np.argsort(context[first])
     first = first[order]
     return context[first].view(np.int64), tail[first].view(np.int64), n[order]
@@ -91,9 +95,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _small(batches):
         tokens, owner, _ = _tokens(batch.column(1))
         learnt = pc.fill_null(batch.column(0), False).to_numpy(zero_copy_only=False)[owner]
-        keys, inverse = np.unique(tokens, return_inverse=True)
-        c, n = np.bincount(inverse, learnt, len(keys)).astype(np.int64), np.bincount(inverse, minlength=len(keys))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(c), pa.array(n)], ["key", "c", "n"])
+        for own, counts in ((tokens[learnt], 1), (tokens[~learnt], 0)):
+            keys, n = np.unique(own, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n * counts), pa.array(n)], ["key", "c", "n"])
 
 
 def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +199,7 @@ def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", tex
     found, size = [words], 1
     while size < 3 or not found[-1].where("kept").isEmpty():
         size += 1
-        if size > 3 and size % _AT_ONCE == 1:
+        if size > 3 and (size - 4) % _AT_ONCE == 0:
             # Longer runs recur only where all shorter ones in them do, and their contexts grow only where the tree has them.
             sent = spark.sparkContext.broadcast((size, Filter(found[-1]), Filter(found[-1].where("grown").select(F.col("context").alias("key")))))
 
@@ -203,16 +207,19 @@ def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", tex
                 size, recurring, grown = sent.value
                 for batch in _small(batches):
                     tokens, _, place = _tokens(batch.column(0))
-                    (at, context, _, run), *longer = list(_runs(tokens, place, size + _AT_ONCE - 1))[size - 3 :]
-                    recurs, grows = np.zeros((2, len(tokens)), dtype=bool)
-                    recurs[at] = recurring.may_have(run)
-                    grows[at] = recurs[at] & grown.may_have(context)
-                    for more, (at, context, tail, _) in enumerate(longer):
-                        again = recurs[at] & recurs[at - 1]
-                        recurs[at] = again
-                        kept = again & grows[at]
-                        context, tail, c = _distinct(context[kept], tail[kept])
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(c), size + more, dtype=np.int32)), *map(pa.array, (context, tail, c))], ["size", "context", "tail", "c"])
+                    for at, context, _, run in _runs(tokens, place, size - 1):
+                        pass
+                    again = recurring.may_have(run)
+                    at, context, run = at[again], context[again], run[again]
+                    grows, runs = np.zeros(len(tokens), dtype=bool), np.zeros(len(tokens), dtype=np.uint64)
+                    grows[at] = grown.may_have(context)
+                    for longer in range(size, size + _AT_ONCE):
+                        runs[:], runs[at] = 0, run
+                        at = at[(runs[at - 1] != 0) & (place[at] >= longer - 2)]
+                        context, tail, run = runs[at - 1], runs[at], _run(runs[at - 1], runs[at])
+                        kept = grows[at]
+                        found = _distinct(context[kept], tail[kept])
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found[0]), longer, dtype=np.int32)), *map(pa.array, found)], ["size", "context", "tail", "c"])
 
             counts = stored(total(learning.mapInArrow(count_long, counted)), f"counts-{size}")
             sent.destroy()
