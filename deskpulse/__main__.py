@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted([*registry, "analyse_csv"]))
     parser.add_argument("base_dir", help="folder holding <table>.parquet datasets; for analyse_csv the ticket CSV")
     parser.add_argument("--agents", help="agent CSV, for analyse_csv")
+    parser.add_argument("--no-line-breaks", action="store_true", help="for analyse_csv: no text holds a line break, so large files can be split")
     parser.add_argument("--sql", help="the SELECT that run_standalone_sql runs over the tables tickets and agents")
     parser.add_argument("--out", help="write the result here instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.results:
         spark.conf.set("spark.deskpulse.output.dir", args.results)
     if args.agents:
-        result = analyse_csv(spark, args.base_dir, args.agents, output_dir(spark, "analysis"))
+        result = analyse_csv(spark, args.base_dir, args.agents, output_dir(spark, "analysis"), not args.no_line_breaks)
     else:
         result = registry[args.job](spark, args.base_dir, **({"statement": args.sql} if args.sql else {}))
     if args.out:

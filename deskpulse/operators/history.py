@@ -83,21 +83,42 @@ def ticket_status_history(u: DataFrame) -> DataFrame:
         u.where("status IS NOT NULL")
         .groupBy("ticket_id", "updated_at")
         .agg(F.max_by("status", "update_id").alias("status"))
+        .withColumn("day", F.to_date("updated_at"))
     )
-    in_order = Window.partitionBy("ticket_id").orderBy("updated_at")
-    begins = F.coalesce(F.lag("status").over(in_order) != F.col("status"), F.lit(True))
-    place = F.row_number().over(in_order)
-    size = F.count(F.lit(1)).over(Window.partitionBy("ticket_id"))
-    starts = counted.withColumns({"_begins": begins, "_place": place, "_size": size}).where("_begins")
-    return starts.select(
+    # Each day of a ticket is ordered on its own; only one row a day is ordered per ticket.
+    in_day, days = Window.partitionBy("ticket_id", "day").orderBy("updated_at"), Window.partitionBy("ticket_id").orderBy("day")
+    rows = counted.withColumns({"_before": F.lag("status").over(in_day), "_place": F.row_number().over(in_day)})
+    edges = counted.groupBy("ticket_id", "day").agg(F.count(F.lit(1)).alias("_n"), F.max_by("status", "updated_at").alias("_last"))
+    edges = edges.select(
+        "ticket_id",
+        "day",
+        F.lag("_last").over(days).alias("_previous"),
+        F.coalesce(F.sum("_n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"),
+        F.sum("_n").over(Window.partitionBy("ticket_id")).alias("_size"),
+    )
+    starts = (
+        _join_days(rows.where("_before IS NULL OR _before != status"), edges)
+        .where("coalesce(_before, _previous) IS NULL OR coalesce(_before, _previous) != status")
+        .withColumn("_place", F.col("_earlier") + F.col("_place"))
+    )
+    firsts = starts.groupBy("ticket_id", "day").agg(F.min("updated_at").alias("_at"), F.min("_place").alias("_from"))
+    following = firsts.select("ticket_id", "day", F.lead("_at").over(days).alias("_next_at"), F.lead("_from").over(days).alias("_next_from"))
+    ends = starts.withColumns({"_until": F.lead("updated_at").over(in_day), "_to": F.lead("_place").over(in_day)})
+    return _join_days(ends, following).select(
         "ticket_id",
         "status",
         F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(in_order).alias("valid_to"),
-        (F.coalesce(F.lead("_place").over(in_order), F.col("_size") + 1) - F.col("_place")).cast("bigint").alias("updates"),
+        F.coalesce("_until", "_next_at").alias("valid_to"),
+        (F.coalesce("_to", "_next_from", F.col("_size") + 1) - F.col("_place")).cast("bigint").alias("updates"),
     )
 
 
+def _join_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their ticket's day; a NULL ticket is one like others."""
+    keyed = days.withColumnsRenamed({"ticket_id": "_ticket", "day": "_day"})
+    return rows.join(keyed, rows["ticket_id"].eqNullSafe(keyed["_ticket"]) & (rows["day"] == keyed["_day"])).drop("_ticket", "_day")
+
+
 TICKET_STATUS_HISTORY_SQL = """
 WITH u AS (
   SELECT ticket_id, updated_at, arg_max(status, update_id) AS status

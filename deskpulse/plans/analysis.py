@@ -38,16 +38,18 @@ def report_figures(name: str, report: DataFrame) -> DataFrame:
     ).unpivot(["report", "position", "label"], measures, "measure", "value")
 
 
-def analyse_csv(spark: SparkSession, tickets_csv: str, agents_csv: str, out_dir: str) -> DataFrame:
+def analyse_csv(spark: SparkSession, tickets_csv: str, agents_csv: str, out_dir: str, line_breaks: bool = True) -> DataFrame:
     """Run the analysis on two headed CSV files (or folders of them) and return every figure of its seven reports.
 
     Tickets and agents are published as named tables.  ``out_dir`` receives,
     replacing what an earlier run left: ``tables``, ``reports`` (seven headed
     CSV outputs), ``validation_report``, ``dashboards`` and ``kpi_summary``.
+    Where no quoted text holds a line break, say so with ``line_breaks=False``:
+    several tasks can then share a large file.
     """
     ensure_checkpoint_dir(spark)
     out = out_dir.rstrip("/")
-    outputs.publish_ticket_tables(spark, read_tickets(spark, tickets_csv), read_agents(spark, agents_csv), f"{out}/tables")
+    outputs.publish_ticket_tables(spark, read_tickets(spark, tickets_csv, line_breaks), read_agents(spark, agents_csv, line_breaks), f"{out}/tables")
     t, a = (spark.read.parquet(f"{out}/tables/{name}") for name in ("tickets", "agents"))
     figures = []
     for name, report in outputs.analysis_reports_shared_scan(t, a).items():

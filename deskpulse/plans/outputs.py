@@ -112,13 +112,14 @@ def dashboard_refresh(spark: SparkSession, t: DataFrame, out_dir: str) -> DataFr
 def write_tickets_by_month(t: DataFrame, path: str) -> DataFrame:
     """Store tickets partitioned by open month, replacing only the months present in ``t``.
 
-    NULL open dates go to Spark's default partition.  Rows are not shuffled
-    by month (a busy month would land in one task); each task writes the months
-    it holds.  Returns (month, rows_written) for the months written.
+    NULL open dates go to Spark's default partition.  Rows are brought together
+    by month, so that a month gets few files however many tasks read the input; a
+    busy month is split over tasks by its size.  Returns (month, rows_written) for
+    the months written.
     """
     with_month = t.withColumn("month", month_of("open_date"))
     (
-        with_month.write.mode("overwrite")
+        with_month.hint("rebalance", "month").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(path)

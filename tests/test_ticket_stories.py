@@ -113,3 +113,38 @@ def test_user_select_and_csv_analysis_from_the_command_line(spark, small_dir, sc
     finally:
         spark.conf.unset("spark.deskpulse.output.dir")
     assert spark.read.parquet(f"{scratch_dir}/figures").select("report").distinct().count() == 7
+
+
+def test_status_history_of_a_ticket_with_most_updates(spark):
+    """Invented updates: one ticket changes every few hours for weeks, also across midnight without a new status."""
+    import datetime as dt
+
+    from deskpulse.operators.history import ticket_status_history
+
+    start = dt.datetime(2025, 1, 1)
+    statuses = ["Open", "Open", "Escalated", "Resolved", "Resolved", "Resolved", "Open", None]
+    rows = [(n, "TKT_1", statuses[(n * n) % 8], start + dt.timedelta(hours=5 * n)) for n in range(300)] + [(900, "TKT_2", "Open", start)]
+    periods: list[list] = []
+    for _, ticket, status, at in rows:
+        if status is None:
+            continue
+        if periods and periods[-1][:2] == [ticket, status]:
+            periods[-1][4] += 1
+            continue
+        if periods and periods[-1][0] == ticket:
+            periods[-1][3] = at
+        periods.append([ticket, status, at, None, 1])
+    feed = spark.createDataFrame(rows, "update_id long, ticket_id string, status string, updated_at timestamp_ntz")
+    found = ticket_status_history(feed.union(feed)).orderBy("ticket_id", "valid_from").collect()
+    assert [list(r) for r in found] == periods
+
+
+def test_months_get_few_files(spark, scratch_dir):
+    import glob
+
+    from deskpulse.plans.outputs import write_tickets_by_month
+
+    days = spark.range(4000, numPartitions=16).selectExpr("id ticket_id", "date_add(date'2025-01-01', cast(id % 120 as int)) open_date")
+    written = write_tickets_by_month(days, scratch_dir).collect()
+    assert sum(r.rows_written for r in written) == spark.read.parquet(scratch_dir).count() == 4000
+    assert len(glob.glob(f"{scratch_dir}/month=*/*.parquet")) <= 8  # 4 months, written by 16 tasks
