@@ -135,8 +135,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     whole numbers.
 
     Null and empty texts have no shingles and are linked with nothing.  Equal
-    sets are one class from the start.  Rows that repeat an id share its
-    verdict.  A row with a null id never represents a group: it has a null
+    sets are one class from the start.  Rows that repeat an id and its text share
+    a verdict.  A row with a null id never represents a group: it has a null
     ``component_id`` and is kept when its text has no copy under another id.
     Other columns of ``docs`` are ignored.
     """
@@ -183,7 +183,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_column
     )
 
 
-def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, that represent their group of near copies; rows with a null id stay."""
-    copies = near_duplicates(docs, size, percent, id_column, text_column).where(~F.col("kept") & F.col(id_column).isNotNull())
-    return docs.join(copies.select(id_column).hint("merge"), id_column, "left_anti").select(docs.columns)
+def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80, text_column: str = "text") -> DataFrame:
+    """One row of each group of near copies in ``docs``, unchanged, and all rows that have none.
+
+    Rows count by themselves, whatever their ids: of equal rows one stays.  Null
+    and empty texts have no copies, so all of them stay.
+    """
+    spark, folder, number = docs.sparkSession, new_work_dir(docs.sparkSession, "numbered"), "row"
+    while number in docs.columns:
+        number += "_"
+    docs.withColumn(number, F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    copies = near_duplicates(numbered, size, percent, number, text_column).where("not kept")
+    return numbered.join(copies.select(number).hint("merge"), number, "left_anti").select(docs.columns)
