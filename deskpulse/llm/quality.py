@@ -1,7 +1,7 @@
 """Text quality from supervised subword embeddings.
 
-Words and their character n-grams are hashed to vectors, a text is the mean of
-its vectors, and a softmax over that mean gives the classes.  The vectors are
+Words, pairs of neighbouring words and character n-grams are hashed to vectors,
+a text is the mean of its vectors, and a softmax over that mean gives the classes.  The vectors are
 trained by plain stochastic gradient descent on labelled texts.  As the output
 is linear in the mean, a trained vector counts only by its projection, so
 scoring sums one number for each feature.
@@ -22,6 +22,7 @@ DIMENSIONS = 8
 TRAINING_ROWS = 4000
 EPOCHS = 8
 LEARNING_RATE = 0.5
+PAIR_WEIGHT = 5  # of a pair of words beside one n-gram
 _NGRAMS = (2, 3, 4)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -37,8 +38,8 @@ def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return flat.indices.to_numpy(), kept[bounds - bounds[0]], flat.dictionary
 
 
-def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of each word and its n-grams (of UTF-8 bytes, with marks at both ends), and each word's bounds in them."""
+def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Buckets of each word and its n-grams (of UTF-8 bytes, with marks at both ends), each word's bounds in them, and its hash."""
     data = np.frombuffer(b"".join(b"<" + w + b">" for w in words.cast(pa.large_binary()).to_pylist()), dtype=np.uint8).astype(np.uint64) + np.uint64(1)
     sizes = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64) + 2
     stops = np.cumsum(sizes)
@@ -60,22 +61,28 @@ def _features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
     buckets = (np.concatenate(hashes)[order] >> np.uint64(40)).astype(np.int64) % BUCKETS
-    return buckets, np.searchsorted(owner[order], np.arange(len(sizes) + 1))
+    return buckets, np.searchsorted(owner[order], np.arange(len(sizes) + 1)), whole * _BASE
+
+
+def _pairs(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Buckets of each word with the next; the order within a pair does not count, and all words that repeat at once share a bucket."""
+    return ((hashes[words[1:]] ^ hashes[words[:-1]]) * _BASE >> np.uint64(40)).astype(np.int64) % BUCKETS
 
 
 def train(texts: pa.Array, good: np.ndarray, seed: int = 5) -> tuple[np.ndarray, float]:
     """Each bucket's weight for the better class, and the bias, fitted by stochastic gradient descent."""
     rng = np.random.default_rng(seed)
     words, bounds, spelt = _cut(texts)
-    buckets, ends = _features(spelt)
+    buckets, ends, hashes = _features(spelt)
     samples = []
     for a, b in zip(bounds[:-1], bounds[1:]):
         distinct, counts = np.unique(words[a:b], return_counts=True)
         sizes = ends[distinct + 1] - ends[distinct]
         stops = np.cumsum(sizes)
         own = buckets[np.repeat(ends[distinct] - stops + sizes, sizes) + np.arange(sizes.sum())]
-        seen, inverse = np.unique(own, return_inverse=True)
-        share = np.bincount(inverse, np.repeat(counts, sizes)).astype(np.float32)
+        pairs = _pairs(words[a:b], hashes)
+        seen, inverse = np.unique(np.append(own, pairs), return_inverse=True)
+        share = np.bincount(inverse, np.append(np.repeat(counts, sizes), np.full(len(pairs), PAIR_WEIGHT)), len(seen)).astype(np.float32)
         samples.append((seen, share / max(1.0, share.sum())))
     vectors = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     output, bias = np.zeros((DIMENSIONS, 2), dtype=np.float32), np.zeros(2, dtype=np.float32)
@@ -98,12 +105,14 @@ def train(texts: pa.Array, good: np.ndarray, seed: int = 5) -> tuple[np.ndarray,
 def score(texts: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
     """Probability of the better class for each text."""
     words, bounds, spelt = _cut(texts)
-    buckets, ends = _features(spelt)
+    buckets, ends, hashes = _features(spelt)
     sums = np.concatenate([[0], np.cumsum(weights[buckets], dtype=np.float64)])
     sums = np.concatenate([[0], np.cumsum((sums[ends[1:]] - sums[ends[:-1]])[words])])
     counts = np.concatenate([[0], np.cumsum(np.diff(ends)[words])])
-    total = sums[bounds[1:]] - sums[bounds[:-1]]
-    mean = total / np.maximum(1, counts[bounds[1:]] - counts[bounds[:-1]])
+    pairs = np.concatenate([[0, 0], np.cumsum(weights[_pairs(words, hashes)], dtype=np.float64)])  # of the pairs that end before a word
+    last, first = np.maximum(bounds[1:], 1), np.minimum(bounds[:-1] + 1, np.maximum(bounds[1:], 1))
+    total = sums[bounds[1:]] - sums[bounds[:-1]] + PAIR_WEIGHT * (pairs[last] - pairs[first])
+    mean = total / np.maximum(1, counts[bounds[1:]] - counts[bounds[:-1]] + PAIR_WEIGHT * (last - first))
     return 1 / (1 + np.exp(-np.clip(mean + bias, -50, 50)))
 
 

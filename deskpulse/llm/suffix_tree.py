@@ -29,8 +29,9 @@ from deskpulse.llm.seen_twice import COLUMNS, SeenTwice, filter_bits, record
 from deskpulse.llm.words import hash_words, mix, text_buffer
 from deskpulse.session import new_work_dir
 
-SHARED = 5e-7  # share of all tokens from which tasks hold an entry; at most 2 million words, and as many runs of each length, reach it
+SHARED = 2e-7  # share of all tokens from which tasks hold an entry; at most 5 million words, and as many runs of each length, reach it
 KEPT_BACK = 0.5  # occurrences that each kept next word leaves to the others
+LEAST_RATIO = 1.5  # by which a context must raise the probability of a next word that it keeps
 LEAST_RUNS = 4  # occurrences in the whole corpus from which on a run is learnt
 BATCH_ROWS = 1000  # texts worked on at once, which bounds a task's memory
 _AT_ONCE = 5  # lengths of runs that are counted in one pass
@@ -135,7 +136,8 @@ def _diverging(runs: DataFrame, shorter: DataFrame, learnt: int, size: int) -> D
     runs = runs.join(shorter.select(F.col("key").alias("context"), F.col("c").alias("total")), "context").drop("tail")
     chance = (F.col("c") - KEPT_BACK) / F.col("total")
     cost = (size - 1) * float(np.log(learnt))
-    runs = runs.withColumn("kept", F.col("c") * (F.ln(F.col("c") / F.col("total")) - F.col("plain") * float(np.log(10))) >= cost)
+    raised = F.ln(F.col("c") / F.col("total")) - F.col("plain") * float(np.log(10))
+    runs = runs.withColumn("kept", (raised >= float(np.log(LEAST_RATIO))) & (F.col("c") * raised >= cost))
     taken = runs.where("kept").groupBy("context").agg(F.sum(chance).alias("taken"))
     runs = runs.join(taken, "context", "left")
     runs = runs.withColumn("rest", F.when(F.col("taken") > 0, F.log10(F.greatest(1 - F.col("taken"), F.lit(KEPT_BACK / learnt)))).otherwise(0.0))
