@@ -4,8 +4,9 @@ A context is what stands before a word.  After a context the tree keeps those
 next words whose distribution there diverges from that after the next shorter
 context by more than it costs to note them; all others share the rest of the
 probability in the shorter context's proportions.  A context grows by one more
-word where the tree has it already, for as long as any next word is kept.  A word is scored by the longest
-context that the tree has for it.
+word where the tree has it already, for as long as any next word is kept.  Beyond
+two words it grows only for next words that are not near certain yet.  A word is
+scored by the longest context that the tree has for it.
 
 Words and runs of words are known by 64-bit hashes.  A filter tells before any
 shuffle which runs occur often enough to be learnt.  The tree is
@@ -34,6 +35,7 @@ KEPT_BACK = 0.5  # occurrences that each kept next word leaves to the others
 LEAST_RATIO = 1.5  # by which a context must raise the probability of a next word that it keeps
 LEAST_RUNS = 4  # occurrences in the whole corpus from which on a run is learnt
 BATCH_ROWS = 1000  # texts worked on at once, which bounds a task's memory
+GATHERED = 2_000_000  # words or runs that a task counts at once
 _AT_ONCE = 5  # lengths of runs that are counted in one pass
 
 _END = np.uint64(0x1D8E4E27C47D124F)  # closes a text, and stands before its first word
@@ -67,12 +69,34 @@ def _run(context: np.ndarray, token: np.ndarray) -> np.ndarray:
     return mix(context * np.uint64(0x9E3779B97F4A7C15) ^ token)
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of ``wanted`` in sorted ``keys``, and which of them are there."""
-    if not len(keys):
-        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+class _Lookup:
+    """Finds hashes among sorted ones: their highest bits tell where to start, as hashes are spread evenly."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.append(keys, np.uint64(2**64 - 1))
+        self.shift = np.uint64(64 - max(1, len(keys).bit_length()))
+        firsts = np.arange(1 << 64 - int(self.shift), dtype=np.uint64) << self.shift
+        self.starts = np.searchsorted(keys, firsts).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of ``wanted``, and which of them are there."""
+        at = self.starts[wanted >> self.shift]
+        while (behind := self.keys[at] < wanted).any():
+            at += behind
+        return at, (self.keys[at] == wanted) & (at < len(self.keys) - 1)
+
+
+def _gathered(pieces: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same columns in fewer and longer pieces."""
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece[0])
+        if size >= GATHERED:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if size:
+        yield tuple(map(np.concatenate, zip(*held)))
 
 
 def _distinct(context: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,18 +111,33 @@ def _distinct(context: np.ndarray, tail: np.ndarray) -> tuple[np.ndarray, np.nda
     return context[first].view(np.int64), tail[first].view(np.int64), n[order]
 
 
+def _counted(pieces: Iterator[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """How often each run occurs, from pieces of a run's size, contexts and tails."""
+    sized = ((np.full(len(context), size, dtype=np.int8), context, tail) for size, context, tail in pieces)
+    for sizes, context, tail in _gathered(sized):
+        for size in np.unique(sizes):
+            own = sizes == size
+            found = _distinct(context[own], tail[own])
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found[0]), size, dtype=np.int32)), *map(pa.array, found)], ["size", "context", "tail", "c"])
+
+
 def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, BATCH_ROWS) for batch in batches for at in range(0, batch.num_rows, BATCH_ROWS))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words with their occurrences in learnt texts (c) and in all (n)."""
-    for batch in _small(batches):
-        tokens, owner, _ = _tokens(batch.column(1))
-        learnt = pc.fill_null(batch.column(0), False).to_numpy(zero_copy_only=False)[owner]
-        for own, counts in ((tokens[learnt], 1), (tokens[~learnt], 0)):
-            keys, n = np.unique(own, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n * counts), pa.array(n)], ["key", "c", "n"])
+    def words() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for batch in _small(batches):
+            tokens, owner, _ = _tokens(batch.column(1))
+            yield tokens, pc.fill_null(batch.column(0), False).to_numpy(zero_copy_only=False)[owner]
+
+    for tokens, learnt in _gathered(words()):
+        order = np.argsort(tokens)
+        tokens = tokens[order]
+        starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+        c, n = np.add.reduceat(learnt[order].astype(np.int64), starts), np.diff(np.append(starts, len(tokens)))
+        yield pa.RecordBatch.from_arrays([pa.array(tokens[starts].view(np.int64)), pa.array(c), pa.array(n)], ["key", "c", "n"])
 
 
 def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,9 +149,10 @@ def _name_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Filter:
     """Tells most keys that a stored table lacks from those it has, in bounded memory; a fuller table only lets more through."""
 
-    def __init__(self, table: DataFrame):
-        self.size = filter_bits(table.count())
-        slot = F.col("key").bitwiseAND((1 << self.size) - 1) + 1
+    def __init__(self, table: DataFrame, skip: int = 0):
+        """``skip``: lowest bits of a key to leave out, so that two filters err on different keys."""
+        self.size, self.skip = filter_bits(table.count()), np.uint64(skip)
+        slot = F.shiftrightunsigned("key", skip).bitwiseAND((1 << self.size) - 1) + 1
         maps = table.groupBy(F.bitmap_bucket_number(slot).alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).toArrow()
         self.bits = np.zeros((max(1, (1 << self.size) >> 15), 4096), dtype=np.uint8)
         for at, bits in zip(maps["at"].to_pylist(), maps["bits"]):
@@ -120,20 +160,20 @@ class Filter:
         self.bits = self.bits.ravel()
 
     def may_have(self, keys: np.ndarray) -> np.ndarray:
-        slot = (keys & np.uint64((1 << self.size) - 1)).view(np.int64)
+        slot = (keys >> self.skip & np.uint64((1 << self.size) - 1)).view(np.int64)
         return (self.bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _diverging(runs: DataFrame, shorter: DataFrame, learnt: int, size: int) -> DataFrame:
+def _diverging(runs: DataFrame, shorter: DataFrame, totals: DataFrame, learnt: int, size: int) -> DataFrame:
     """``runs`` (key, context, tail, c) with log_p, what each adds to the shorter context's log10 probability, and what its context leaves to others.
 
-    ``shorter`` has the occurrences of each context and the log10 probability of
+    ``totals`` has the occurrences of each context, ``shorter`` the log10 probability of
     each tail without it.  Noting a run costs as much for each word of its context,
     and from two words on a context grows only where the tree has it already.
     """
     tails = shorter.where("grown") if "grown" in shorter.columns else shorter
     runs = runs.join(tails.select(F.col("key").alias("tail"), F.col("log_p").alias("plain")), "tail")
-    runs = runs.join(shorter.select(F.col("key").alias("context"), F.col("c").alias("total")), "context").drop("tail")
+    runs = runs.join(totals.select(F.col("key").alias("context"), F.col("c").alias("total")), "context").drop("tail")
     chance = (F.col("c") - KEPT_BACK) / F.col("total")
     cost = (size - 1) * float(np.log(learnt))
     raised = F.ln(F.col("c") / F.col("total")) - F.col("plain") * float(np.log(10))
@@ -183,50 +223,52 @@ def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", tex
 
     often = spark.sparkContext.broadcast(SeenTwice(learning.mapInArrow(see, COLUMNS), bits, probes=1, times=LEAST_RUNS))
 
-    def count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for batch in _small(batches):
             tokens, _, place = _tokens(batch.column(0))
             for size, (_, context, tail, run) in enumerate(_runs(tokens, place, 3), 2):
                 kept = often.value.may_have(run)
-                context, tail, c = _distinct(context[kept], tail[kept])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(c), size, dtype=np.int32)), *map(pa.array, (context, tail, c))], ["size", "context", "tail", "c"])
+                yield size, context[kept], tail[kept]
 
     counted, named = "size int, context long, tail long, c long", "key long, context long, tail long, c long"
 
     def total(counts: DataFrame) -> DataFrame:
         return counts.groupBy("size", "context", "tail").agg(F.sum("c").alias("c")).where(F.col("c") >= LEAST_RUNS)
 
-    counts = stored(total(learning.mapInArrow(count_short, counted)), "counts")
+    counts = stored(total(learning.mapInArrow(lambda batches: _counted(short(batches)), counted)), "counts")
     often.destroy()
-    found, size = [words], 1
+    found, totals, size = [words], words, 1
     while size < 3 or not found[-1].where("kept").isEmpty():
         size += 1
         if size > 3 and (size - 4) % _AT_ONCE == 0:
-            # Longer runs recur only where all shorter ones in them do, and their contexts grow only where the tree has them.
-            sent = spark.sparkContext.broadcast((size, Filter(found[-1]), Filter(found[-1].where("grown").select(F.col("context").alias("key")))))
+            # Longer runs recur only where all shorter ones in them do.  They can be kept only where the
+            # tree has their context and leaves their last word in doubt; what stands before it counts the context.
+            in_doubt = F.col("grown") & (F.col("log_p") <= -float(np.log10(LEAST_RATIO)))
+            sent = spark.sparkContext.broadcast((size, Filter(found[-1]), Filter(found[-1].where(in_doubt), skip=32)))
 
-            def count_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                size, recurring, grown = sent.value
+            def long(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+                size, recurring, doubted = sent.value
                 for batch in _small(batches):
                     tokens, _, place = _tokens(batch.column(0))
-                    for at, context, _, run in _runs(tokens, place, size - 1):
+                    for at, _, _, run in _runs(tokens, place, size - 1):
                         pass
                     again = recurring.may_have(run)
-                    at, context, run = at[again], context[again], run[again]
+                    at, run = at[again], run[again]
                     grows, runs = np.zeros(len(tokens), dtype=bool), np.zeros(len(tokens), dtype=np.uint64)
-                    grows[at] = grown.may_have(context)
+                    grows[at] = doubted.may_have(run)
+                    grows[:-1] |= grows[1:]
                     for longer in range(size, size + _AT_ONCE):
                         runs[:], runs[at] = 0, run
                         at = at[(runs[at - 1] != 0) & (place[at] >= longer - 2)]
                         context, tail, run = runs[at - 1], runs[at], _run(runs[at - 1], runs[at])
                         kept = grows[at]
-                        found = _distinct(context[kept], tail[kept])
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found[0]), longer, dtype=np.int32)), *map(pa.array, found)], ["size", "context", "tail", "c"])
+                        yield longer, context[kept], tail[kept]
 
-            counts = stored(total(learning.mapInArrow(count_long, counted)), f"counts-{size}")
+            counts = stored(total(learning.mapInArrow(lambda batches: _counted(long(batches)), counted)), f"counts-{size}")
             sent.destroy()
         runs = counts.where(F.col("size") == size).select("context", "tail", "c").mapInArrow(_name_runs, named)
-        found.append(stored(_diverging(runs, found[-1], max(2, learnt), size), f"runs-{size}"))
+        found.append(stored(_diverging(runs, found[-1], totals, max(2, learnt), size), f"runs-{size}"))
+        totals = runs
 
     own = words.select("key", "n", F.col("log_p").alias("base"), (F.col("c") > 0).cast("long").alias("known"), F.col("log_p").alias("more"))
     tree = reduce(DataFrame.unionByName, map(_entries, found[1:]), own).groupBy("key").agg(F.max("n").alias("n"), *(F.sum(c).alias(c) for c in ("base", "known", "more")))
@@ -234,19 +276,22 @@ def text_scores(docs: DataFrame, learn: F.Column, id_column: str = "doc_id", tex
     is_shared = F.col("n") >= SHARED * tokens
     shared = tree.where(is_shared).drop("n").toArrow()
     order = np.argsort(shared["key"].to_numpy().view(np.uint64))
-    shared = spark.sparkContext.broadcast([shared["key"].to_numpy().view(np.uint64)[order], *(shared[c].to_numpy()[order] for c in ("base", "known", "more"))])
-    has, others = (spark.sparkContext.broadcast(Filter(table)) for table in (tree, tree.where(~is_shared)))
+    shared = spark.sparkContext.broadcast([_Lookup(shared["key"].to_numpy().view(np.uint64)[order]), *(shared[c].to_numpy()[order] for c in ("base", "known", "more"))])
+    has, others = (spark.sparkContext.broadcast(Filter(table, skip)) for table, skip in ((tree, 0), (tree.where(~is_shared), 32)))
     longest = size - 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, *values = shared.value
         for batch in _small(batches):
             tokens, owner, place = _tokens(batch.column(1))
-            rows, sums, asked = batch.num_rows, np.zeros((3, batch.num_rows)), []
-            for wanted, of in ((tokens, owner), *((run, owner[at]) for at, _, _, run in _runs(tokens, place, longest))):
-                likely = np.flatnonzero(has.value.may_have(wanted))
-                of, wanted = of[likely], wanted[likely]
-                at, there = _find(keys, wanted)
+            rows, sums, asked, known = batch.num_rows, np.zeros((3, batch.num_rows)), [], np.ones(len(tokens), dtype=bool)
+            for ends, wanted in ((np.arange(len(tokens)), tokens), *((at, run) for at, _, _, run in _runs(tokens, place, longest))):
+                # The tree has a run only where it has the shorter one that ends with it or just before.
+                likely = np.flatnonzero(known[ends] | known[ends - 1])
+                likely = likely[has.value.may_have(wanted[likely])]
+                ends, wanted = ends[likely], wanted[likely]
+                known[:], known[ends], of = False, True, owner[ends]
+                at, there = keys.find(wanted)
                 for total, value in zip(sums, values):
                     total += np.bincount(of[there], value[at[there]], rows)
                 left = np.flatnonzero(~there)
