@@ -30,8 +30,8 @@ def build_session(master: str | None = None, app_name: str = "deskpulse", **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
-        # Streaming state (seen update ids, per-ticket values, per-file line
-        # numbers) can outgrow executor memory; RocksDB keeps it on local disk
+        # Streaming state (seen update ids, per-ticket values, export
+        # lines) can outgrow executor memory; RocksDB keeps it on local disk
         # and snapshots it to the checkpoint folder.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
