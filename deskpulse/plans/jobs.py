@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskpulse.operators import agents, approx, dashboards, enrich, history, models, quality, repair, reports, updates
 from deskpulse.plans import outputs
 from deskpulse.plans.consolidate import store_consolidated_tickets
+from deskpulse.plans.ticket_state import store_ticket_state
 from deskpulse.session import ensure_checkpoint_dir, output_dir
 from deskpulse.sources import export_files, tables
 
@@ -244,7 +245,7 @@ def orphan_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 def apply_ticket_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merged ticket state, stored with orphan updates quarantined; returns the stored state."""
     out_dir = output_dir(spark, "ticket_state")
-    return outputs.store_ticket_state(tables.tickets(spark, base_dir), tables.ticket_updates(spark, base_dir), out_dir)
+    return store_ticket_state(tables.tickets(spark, base_dir), tables.ticket_updates(spark, base_dir), out_dir)
 
 
 def ticket_state_as_of(spark: SparkSession, base_dir: str) -> DataFrame:

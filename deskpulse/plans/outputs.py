@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse.functions.measures import month_of
-from deskpulse.operators import agents, dashboards, quality, reports, updates
+from deskpulse.operators import agents, dashboards, quality, reports
 from deskpulse.sources.catalog import publish_keyed_table, publish_table
 from deskpulse.sources.csv_files import write_csv
 
@@ -148,14 +148,3 @@ def store_quarantine(t: DataFrame, out_dir: str, targets: DataFrame | None = Non
     versions = store(quality.ticket_versions(t), f"{out_dir}/versions")
     store(quality.clean_tickets(t, targets, versions), f"{out_dir}/clean")
     return store(quality.quarantine_invalid_tickets(t, versions), f"{out_dir}/quarantine")
-
-
-def store_ticket_state(t: DataFrame, u: DataFrame, out_dir: str) -> DataFrame:
-    """Upsert the change feed into the stored ticket state and quarantine orphan updates.
-
-    The state is a deterministic function of the tickets and the feed (latest
-    value wins, replays count once), so rerunning with the same feed writes the
-    same table.  Returns the stored state.
-    """
-    store(updates.orphan_updates(t, u), f"{out_dir}/orphan_updates")
-    return store(updates.apply_ticket_updates(t, u), f"{out_dir}/ticket_state")

@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from deskpulse.operators import dashboards
+from deskpulse.operators import dashboards, updates
 from deskpulse.plans import outputs
+from deskpulse.plans.ticket_state import store_ticket_state, upsert_ticket_updates
 from deskpulse.schema import TICKET_SCHEMA
 from deskpulse.sources import csv_files, export_files, tables
 from tests.conftest import as_multiset
@@ -123,10 +124,40 @@ def test_clean_table_is_published_keyed_by_ticket_id(spark, small_dir, scratch_d
 
 def test_ticket_state_rerun_changes_nothing(spark, small_dir, scratch_dir):
     t, u = tables.tickets(spark, small_dir), tables.ticket_updates(spark, small_dir)
-    first = as_multiset(outputs.store_ticket_state(t, u, scratch_dir).collect())
-    second = as_multiset(outputs.store_ticket_state(t, u, scratch_dir).collect())
+    first = as_multiset(store_ticket_state(t, u, scratch_dir).collect())
+    second = as_multiset(store_ticket_state(t, u, scratch_dir).collect())
     assert first == second
+    expected = updates.orphan_updates(t, u)
+    orphans = spark.read.parquet(os.path.join(scratch_dir, "orphan_updates")).select(expected.columns)
+    assert as_multiset(orphans.collect()) == as_multiset(expected.collect())
+
+
+def test_later_feeds_rewrite_only_the_buckets_they_change(spark, odd_dir, scratch_dir):
+    t, u = tables.tickets(spark, odd_dir), tables.ticket_updates(spark, odd_dir)
+    last = u.join(t.select("ticket_id"), "ticket_id", "left_semi").agg(F.max("update_id")).first()[0]
+
+    def files() -> set[str]:
+        return {f for table in ("ticket_state", "updates") for f in glob.glob(f"{scratch_dir}/{table}/bucket=*/*.parquet")}
+
+    def buckets(paths: set[str]) -> set[str]:
+        return {os.path.basename(os.path.dirname(f)) for f in paths}
+
+    store_ticket_state(t, u.where((F.col("update_id") % 2 == 0) & (F.col("update_id") != last)), scratch_dir, buckets=8)
+    upsert_ticket_updates(u.where(F.col("update_id") != last), scratch_dir)
+    before = files()
+    upsert_ticket_updates(u.where(F.col("update_id") != last), scratch_dir)  # replayed whole
+    assert files() == before
+    state = upsert_ticket_updates(u.where(F.col("update_id") == last), scratch_dir)
+    assert len(buckets(files() - before)) == len(buckets(before - files())) == 1
+    assert as_multiset(state.collect()) == as_multiset(updates.apply_ticket_updates(t, u).collect())
+    expected = updates.orphan_updates(t, u)
+    orphans = spark.read.parquet(os.path.join(scratch_dir, "orphan_updates")).select(expected.columns)
+    assert as_multiset(orphans.collect()) == as_multiset(expected.collect())
+
+
+def test_ticket_state_of_empty_tables(spark, odd_dir, scratch_dir):
+    t, u = tables.tickets(spark, odd_dir), tables.ticket_updates(spark, odd_dir)
+    assert store_ticket_state(t.limit(0), u.limit(0), scratch_dir, buckets=4).count() == 0
+    assert upsert_ticket_updates(u, scratch_dir).count() == 0
     orphans = spark.read.parquet(os.path.join(scratch_dir, "orphan_updates"))
-    from deskpulse.operators import updates
-
-    assert as_multiset(orphans.collect()) == as_multiset(updates.orphan_updates(t, u).collect())
+    assert orphans.count() == u.distinct().count()
