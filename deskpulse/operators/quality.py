@@ -16,6 +16,7 @@ one row per task before it is shuffled.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from deskpulse.schema import SLA_REPORT_PRIORITIES, TICKET_COLUMNS, VALID_PRIORI
 
 MISSING_COLUMNS = ("resolution_days", "satisfaction_score", "resolution_date")
 ALLOWED_VALUES = {"status": VALID_STATUSES, "priority": VALID_PRIORITIES}
+MANY_VALUES = 200_000
+VALUES_PER_TASK = 1_000_000
 
 
 def _is_floating(df: DataFrame, column: str) -> bool:
@@ -356,37 +359,44 @@ UNION ALL SELECT 'sla_met', COUNT(*), COUNT(*) FILTER (WHERE m IS DISTINCT FROM
 """
 
 
-def ticket_column_profile(t: DataFrame) -> DataFrame:
-    """Missing and distinct-value counts for every column, in one aggregation.
+def ticket_column_profile(t: DataFrame, many: int = MANY_VALUES) -> DataFrame:
+    """Missing and exact distinct-value counts for every column.
 
-    Spark rewrites the per-column exact distinct counts into one expanded
-    aggregation with a partial step, so low-cardinality columns collapse
-    map-side and only high-cardinality ones (ids, dates) carry real shuffle.
+    A first pass counts rows and missing values and estimates how many values
+    each column has.  Columns with few are then counted together, where equal
+    values collapse before any shuffle.  A column with more than ``many`` (ids)
+    is counted on its own, dealt by value over as many tasks as its rows need,
+    so that no task holds more values when the table grows.
     """
     cols = t.columns
-    measures = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        floating = _is_floating(t, c)
-        value = nan_to_null(c) if floating else F.col(c)
-        measures += [
-            F.count_if(is_missing(c, floating=floating)).alias(f"_m{i}"),
-            F.count_distinct(value).alias(f"_d{i}"),
-        ]
-    agg = t.agg(*measures)
-    return agg.select(
-        _rows(
-            *[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col("_rows").alias("rows"),
-                    F.col(f"_m{i}").alias("missing_count"),
-                    F.col(f"_d{i}").alias("distinct_values"),
-                    pct(f"_m{i}", "_rows", 1).alias("missing_pct"),
-                )
-                for i, c in enumerate(cols)
-            ]
+    values = {c: nan_to_null(c) if _is_floating(t, c) else F.col(c) for c in cols}
+    found = t.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(_missing(t, c)).alias(f"_m{i}") for i, c in enumerate(cols)],
+        *[F.approx_count_distinct(values[c]).alias(f"_a{i}") for i, c in enumerate(cols)],
+    ).first()
+
+    def row(i: int, distinct: Column) -> Column:
+        rows, missing = (F.lit(found[name]).cast("bigint") for name in ("_rows", f"_m{i}"))
+        return F.struct(
+            F.lit(cols[i]).alias("column_name"),
+            rows.alias("rows"),
+            missing.alias("missing_count"),
+            distinct.alias("distinct_values"),
+            pct(missing, rows, 1).alias("missing_pct"),
         )
-    )
+
+    few = [i for i in range(len(cols)) if found[f"_a{i}"] <= many]
+    parts = []
+    if few:
+        together = t.agg(*[F.count_distinct(values[cols[i]]).alias(f"_d{i}") for i in few])
+        parts.append(together.select(_rows(*[row(i, F.col(f"_d{i}")) for i in few])))
+    tasks = found["_rows"] // VALUES_PER_TASK + 1
+    for i in sorted(set(range(len(cols))) - set(few)):
+        own = t.select(values[cols[i]].alias("_value")).where(F.col("_value").isNotNull())
+        distinct = own.repartition(tasks, "_value").agg(F.count_distinct("_value").alias("_d"))
+        parts.append(distinct.select(_rows(row(i, F.col("_d")))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _profile_sql() -> str:

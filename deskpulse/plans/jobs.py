@@ -152,7 +152,7 @@ def derived_column_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ticket_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Missing and distinct-value counts for every column, in one aggregation."""
+    """Missing and exact distinct-value counts for every column."""
     return quality.ticket_column_profile(tables.tickets(spark, base_dir))
 
 

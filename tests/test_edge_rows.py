@@ -180,3 +180,13 @@ def test_enrichment_steps_one_at_a_time(spark, t):
     assert got[("T4", D("2025-02-10"))] == (14, 1)
     assert got[("T1", D("2025-01-31"))] == (None, 0)
     assert got[(None, D("2025-03-06"))] == (3, 1)
+
+
+def test_column_profile_is_the_same_for_columns_counted_on_their_own(t):
+    """A column with many values is dealt by value before anything is held; the counts stay exact."""
+    together = {r["column_name"]: r for r in quality.ticket_column_profile(t).collect()}
+    alone = quality.ticket_column_profile(t, many=0)
+    assert "REPARTITION_BY_NUM" in alone._jdf.queryExecution().executedPlan().toString()
+    assert {r["column_name"]: r for r in alone.collect()} == together
+    assert (together["ticket_id"]["missing_count"], together["ticket_id"]["distinct_values"]) == (2, 5)
+    assert (together["satisfaction_score"]["missing_count"], together["satisfaction_score"]["distinct_values"]) == (3, 5)
