@@ -137,6 +137,26 @@ def keep_matching(
     return df.join(distinct_keys, on=key, how=how)
 
 
+def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+    """The non-NULL values of ``key`` that two or more rows hold; only the key column is shuffled."""
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+
+
+def split_repeated(
+    df: DataFrame, key: str, repeated: DataFrame | None = None, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone with their ``key``, and the rows that share it; a NULL key is in neither.
+
+    Where few keys repeat they are broadcast, and whole rows stay where they
+    are.  ``repeated`` (from ``repeated_keys``) may be passed in when it is stored.
+    """
+    repeated = repeated_keys(df, key) if repeated is None else repeated
+    if row_count_at_most(repeated, max_broadcast_rows):
+        repeated = F.broadcast(repeated)
+    keyed = df.where(F.col(key).isNotNull())
+    return keyed.join(repeated, on=key, how="left_anti"), keyed.join(repeated, on=key, how="left_semi")
+
+
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Number rows 1..n in ``order`` without moving them all into one task.
 

@@ -8,9 +8,10 @@ matter) and NULL is invalid.
 Scale notes.  The counting checks are one aggregation each, fused where they
 share a scan (``validation_report`` reads the table twice: once for every
 counter, once for the key-only duplicate count).  Anything keyed by
-``ticket_id`` first collapses exact copies with a partial aggregation over the
-whole row, so a group of copies holding a large share of the table shrinks to
-one row per task before it is shuffled.
+``ticket_id`` first finds the ids that are stored more than once, from the id
+column alone.  Only their rows are compared whole, and exact copies collapse in
+a partial aggregation, so a group of copies holding a large share of the table
+shrinks to one row per task before it is shuffled.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import types as T
 from deskpulse.functions.measures import is_missing, nan_to_null, not_in_list, pct
 from deskpulse.functions.reference_sql import pct_sql
 from deskpulse.operators import enrich
+from deskpulse.operators.joins import lookup_join, split_repeated
 from deskpulse.schema import SLA_REPORT_PRIORITIES, TICKET_COLUMNS, VALID_PRIORITIES, VALID_STATUSES
 
 MISSING_COLUMNS = ("resolution_days", "satisfaction_score", "resolution_date")
@@ -425,13 +427,17 @@ def ticket_versions(t: DataFrame) -> DataFrame:
     return t.where(F.col("ticket_id").isNotNull()).groupBy(*TICKET_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def repeated_ticket_versions(t: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """The ``ticket_versions`` of the ids that are stored more than once."""
+    return ticket_versions(split_repeated(t, "ticket_id", repeated)[1])
+
+
 def duplicate_ticket_ids(t: DataFrame) -> DataFrame:
     """Every non-NULL ticket id stored more than once, with its row and distinct-version counts."""
     return (
-        ticket_versions(t)
+        repeated_ticket_versions(t)
         .groupBy("ticket_id")
         .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_versions"))
-        .where(F.col("rows") >= 2)
     )
 
 
@@ -450,7 +456,7 @@ FROM v GROUP BY ticket_id HAVING SUM(c) >= 2
 def conflicting_ticket_ids(t: DataFrame, versions: DataFrame | None = None) -> DataFrame:
     """Ids stored in two or more rows that differ in some column."""
     return (
-        (versions if versions is not None else ticket_versions(t))
+        (versions if versions is not None else repeated_ticket_versions(t))
         .groupBy("ticket_id")
         .agg(F.count(F.lit(1)).alias("_versions"))
         .where(F.col("_versions") >= 2)

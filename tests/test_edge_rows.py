@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from deskpulse.operators import agents, enrich, quality, reports
+from deskpulse.operators.joins import split_repeated
 from deskpulse.schema import AGENT_SCHEMA, TICKET_SCHEMA
 
 D = dt.date.fromisoformat
@@ -190,3 +191,11 @@ def test_column_profile_is_the_same_for_columns_counted_on_their_own(t):
     assert {r["column_name"]: r for r in alone.collect()} == together
     assert (together["ticket_id"]["missing_count"], together["ticket_id"]["distinct_values"]) == (2, 5)
     assert (together["satisfaction_score"]["missing_count"], together["satisfaction_score"]["distinct_values"]) == (3, 5)
+
+
+def test_only_rows_that_share_an_id_are_compared_whole(spark, t):
+    for most in (100, 0):  # repeated ids broadcast, and joined by a shuffle
+        once, more = split_repeated(t, "ticket_id", max_broadcast_rows=most)
+        assert sorted(r["ticket_id"] for r in once.collect()) == ["T1", "T2", "T3", "T5"]
+        assert [r["ticket_id"] for r in more.collect()] == ["T4", "T4"]
+    assert {r["ticket_id"] for r in quality.repeated_ticket_versions(t).collect()} == {"T4"}
