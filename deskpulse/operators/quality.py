@@ -473,12 +473,11 @@ def quarantine_invalid_tickets(t: DataFrame, versions: DataFrame | None = None)
     Rules: ``null_id``; ``conflicting_versions`` (its id is stored in rows that
     differ); ``bad_status`` and ``bad_priority`` (outside the allowed lists,
     NULL included); ``reversed_dates``.  Exact repeats alone and missing
-    values break no rule.  The conflicting ids are found on the collapsed
-    versions and joined back on ``ticket_id``; a left outer join, so adaptive
-    execution can split a hot id's partition across tasks.  ``versions``
-    (from ``ticket_versions``) may be passed in when it is already stored.
+    values break no rule.  The conflicting ids are found among the ids stored
+    more than once and looked up for every row.  ``versions`` (from
+    ``repeated_ticket_versions``) may be passed in when it is already stored.
     """
-    flagged = t.join(conflicting_ticket_ids(t, versions), on="ticket_id", how="left")
+    flagged = lookup_join(t, conflicting_ticket_ids(t, versions), "ticket_id")
     reasons = F.array_compact(
         F.array(
             F.when(not_in_list("priority", VALID_PRIORITIES), F.lit("bad_priority")),
@@ -521,14 +520,16 @@ def clean_tickets(
 ) -> DataFrame:
     """One trustworthy row per ticket: rows breaking a rule removed, repeats collapsed, SLA recomputed.
 
-    Works on the collapsed versions: an id is kept when it has exactly one
-    distinct row and that row passes every rule.  The per-id version count is
-    a window over versions, whose partitions hold a few rows each because
-    copies were already combined.
+    An id is kept when it has exactly one distinct row and that row passes every
+    rule.  Rows that are alone with their id stay where they are; only ids stored
+    more than once have versions to count.  ``versions`` (from
+    ``repeated_ticket_versions``) may be passed in when it is already stored.
     """
-    versions = versions if versions is not None else ticket_versions(t)
+    once, more = split_repeated(t, "ticket_id", None if versions is None else versions.select("ticket_id").distinct())
+    versions = versions if versions is not None else ticket_versions(more)
     per_id = Window.partitionBy("ticket_id")
-    single = versions.withColumn("_versions", F.count(F.lit(1)).over(per_id)).where(F.col("_versions") == 1)
+    alike = versions.withColumn("_versions", F.count(F.lit(1)).over(per_id)).where(F.col("_versions") == 1)
+    single = once.select(*TICKET_COLUMNS).unionByName(alike.select(*TICKET_COLUMNS))
     passing = single.where(
         ~not_in_list("status", VALID_STATUSES)
         & ~not_in_list("priority", VALID_PRIORITIES)

@@ -142,9 +142,9 @@ def publish_clean_tickets(t: DataFrame, targets: DataFrame | None, location: str
 def store_quarantine(t: DataFrame, out_dir: str, targets: DataFrame | None = None) -> DataFrame:
     """Write quarantined rows (with reasons) and the clean table to separate outputs; return the quarantine.
 
-    The collapsed row versions both outputs start from are computed once and
-    stored alongside.
+    Both outputs need the versions of the ids stored more than once; these are
+    computed once and stored alongside.
     """
-    versions = store(quality.ticket_versions(t), f"{out_dir}/versions")
+    versions = store(quality.repeated_ticket_versions(t), f"{out_dir}/versions")
     store(quality.clean_tickets(t, targets, versions), f"{out_dir}/clean")
     return store(quality.quarantine_invalid_tickets(t, versions), f"{out_dir}/quarantine")

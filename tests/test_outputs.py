@@ -161,3 +161,11 @@ def test_ticket_state_of_empty_tables(spark, odd_dir, scratch_dir):
     assert upsert_ticket_updates(u, scratch_dir).count() == 0
     orphans = spark.read.parquet(os.path.join(scratch_dir, "orphan_updates"))
     assert orphans.count() == u.distinct().count()
+
+
+def test_quarantine_stores_versions_of_repeated_ids_only(spark, odd_dir, scratch_dir):
+    t = tables.tickets(spark, odd_dir)
+    outputs.store_quarantine(t, scratch_dir, tables.sla_targets(spark, odd_dir))
+    kept = spark.read.parquet(f"{scratch_dir}/versions").groupBy("ticket_id").agg(F.sum("copies").alias("rows"))
+    expected = t.where("ticket_id IS NOT NULL").groupBy("ticket_id").agg(F.count("*").alias("rows")).where("rows > 1")
+    assert as_multiset(kept.collect()) == as_multiset(expected.collect())
