@@ -135,8 +135,12 @@ def store(df: DataFrame, path: str) -> DataFrame:
 
 def publish_clean_tickets(t: DataFrame, targets: DataFrame | None, location: str | None = None,
                           name: str = "clean_tickets") -> DataFrame:
-    """Publish the clean ticket table, keyed (bucketed) by ticket_id."""
-    return publish_keyed_table(quality.clean_tickets(t, targets), name, "ticket_id", location)
+    """Publish the clean ticket table, keyed (bucketed) by ticket_id.
+
+    Rows are brought together by id once, so that each bucket is one file.
+    """
+    clean = quality.clean_tickets(t, targets).repartition("ticket_id")
+    return publish_keyed_table(clean, name, "ticket_id", location)
 
 
 def store_quarantine(t: DataFrame, out_dir: str, targets: DataFrame | None = None) -> DataFrame:
