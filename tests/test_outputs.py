@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deskpulse.operators import dashboards, updates
 from deskpulse.plans import outputs
 from deskpulse.plans.ticket_state import store_ticket_state, upsert_ticket_updates
-from deskpulse.schema import TICKET_SCHEMA
+from deskpulse.schema import TICKET_SCHEMA, UPDATE_SCHEMA
 from deskpulse.sources import csv_files, export_files, tables
 from tests.conftest import as_multiset
 
@@ -163,9 +163,25 @@ def test_ticket_state_of_empty_tables(spark, odd_dir, scratch_dir):
     assert orphans.count() == u.distinct().count()
 
 
-def test_quarantine_stores_versions_of_repeated_ids_only(spark, odd_dir, scratch_dir):
-    t = tables.tickets(spark, odd_dir)
-    outputs.store_quarantine(t, scratch_dir, tables.sla_targets(spark, odd_dir))
-    kept = spark.read.parquet(f"{scratch_dir}/versions").groupBy("ticket_id").agg(F.sum("copies").alias("rows"))
-    expected = t.where("ticket_id IS NOT NULL").groupBy("ticket_id").agg(F.count("*").alias("rows")).where("rows > 1")
-    assert as_multiset(kept.collect()) == as_multiset(expected.collect())
+def _tickets(spark, *ids_and_scores):
+    return spark.createDataFrame(
+        [(i, "IT", "Access", "High", "Open", None, 1.0, "A1", score, None, 3, 1) for i, score in ids_and_scores], TICKET_SCHEMA
+    )
+
+
+def test_an_incomplete_ticket_state_takes_no_feed(spark, scratch_dir):
+    t, u = _tickets(spark, ("T1", 1.0), ("T2", 2.0), ("T2", 3.0)), spark.createDataFrame([], UPDATE_SCHEMA)
+    assert store_ticket_state(t, u, scratch_dir, buckets=4).count() == 2
+    assert upsert_ticket_updates(u, scratch_dir).count() == 2
+    outputs.store(spark.sql("SELECT CAST(NULL AS INT) AS id_buckets"), f"{scratch_dir}/layout")  # as a stopped run leaves it
+    with pytest.raises(RuntimeError, match="no complete ticket state"):
+        upsert_ticket_updates(u, scratch_dir)
+
+
+def test_quarantine_stores_versions_of_repeated_ids_only(spark, scratch_dir):
+    t = _tickets(spark, ("T1", 1.0), ("T2", 2.0), ("T2", 3.0), ("T3", 4.0), ("T3", 4.0), (None, 5.0), (None, 5.0))
+    quarantined = outputs.store_quarantine(t, scratch_dir)
+    versions = spark.read.parquet(f"{scratch_dir}/versions").select("ticket_id", "satisfaction_score", "copies")
+    assert as_multiset(versions.collect()) == as_multiset([("T2", 2.0, 1), ("T2", 3.0, 1), ("T3", 4.0, 2)])
+    assert sorted(str(r["ticket_id"]) for r in quarantined.collect()) == ["None", "None", "T2", "T2"]
+    assert sorted(r["ticket_id"] for r in spark.read.parquet(f"{scratch_dir}/clean").collect()) == ["T1", "T3"]
