@@ -1,11 +1,11 @@
-"""Which hashes occur at least twice in a corpus, told by two Bloom filters.
-
-The first filter has a bit for what was seen once, the second for what was seen
-again.  Tasks send the places of the bits they set, not the bits, so that what
-is shuffled grows with the distinct hashes of a batch (two bytes for each
-probe).  Each range of places is merged on its own; only the second filter is
-kept.  It never misses a repeated hash.  A fuller filter lets more single ones
-through, which costs whoever counts exactly behind it time but no result.
+"""Which hashes occur at least twice, or more often, in a corpus, told by a Bloom filter.
+
+Tasks send the places of the bits they would set, each no more often than
+matters, so that what is shuffled grows with the distinct hashes of a batch (two
+bytes for each probe).  Each range of places is counted on its own; the filter
+has those that were set often enough.  It never misses a repeated hash.  A
+fuller filter lets more single ones through, which costs whoever counts exactly
+behind it time but no result.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-COLUMNS = "part int, block int, once binary, again binary"
+COLUMNS = "part int, block int, places binary"
 MOST_BITS = 29  # 64 MB
 _BLOCK_BITS, _PART_BITS = 16, 22
 
@@ -32,43 +32,38 @@ def _places(hashes: np.ndarray, bits: int, probes: int) -> np.ndarray:
     return high if probes == 1 else np.concatenate([high, hashes & np.uint64((1 << bits) - 1)])
 
 
-def _cut(places: np.ndarray, blocks: np.ndarray) -> pa.Array:
-    """The places within each block, as one binary value for each."""
-    ends = np.append(np.searchsorted(places >> np.uint32(_BLOCK_BITS), blocks), len(places)).astype(np.int32) * 2
-    return pa.Array.from_buffers(pa.binary(), len(blocks), [None, pa.py_buffer(ends), pa.py_buffer(places.astype("<u2"))])
-
-
-def record(hashes: np.ndarray, bits: int, probes: int = 2) -> pa.RecordBatch:
-    """The bits that one batch of hashes sets in both filters."""
+def record(hashes: np.ndarray, bits: int, probes: int = 2, times: int = 2) -> pa.RecordBatch:
+    """The places that one batch of hashes sets, each as often as it occurs there, but at most ``times``: one binary value for each block."""
     places = np.sort(_places(hashes, bits, probes).astype(np.uint32))
-    new = np.ones(len(places), dtype=bool)
-    new[1:] = places[1:] != places[:-1]
-    once, again = places[new], places[np.flatnonzero(new & ~np.append(new[1:], True))]
-    blocks = np.unique(once >> np.uint32(_BLOCK_BITS))
-    part = blocks >> np.uint32(_PART_BITS - _BLOCK_BITS)
-    return pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(blocks.astype(np.int32)), _cut(once, blocks), _cut(again, blocks)], ["part", "block", "once", "again"])
+    more = np.ones(len(places), dtype=bool)
+    more[times:] = places[times:] != places[:-times]
+    places = places[more]
+    of = places >> np.uint32(_BLOCK_BITS)
+    starts = np.flatnonzero(np.append(True, of[1:] != of[:-1])[: len(of)])
+    blocks, ends = of[starts].astype(np.int32), np.append(starts, len(places)).astype(np.int32) * 2
+    cut = pa.Array.from_buffers(pa.binary(), len(blocks), [None, pa.py_buffer(ends), pa.py_buffer(places.astype("<u2"))])
+    return pa.RecordBatch.from_arrays([pa.array(blocks >> (_PART_BITS - _BLOCK_BITS)), pa.array(blocks), cut], ["part", "block", "places"])
 
 
 def _merged(times: int) -> callable:
     def run(table: pa.Table) -> pa.Table:
-        seen = np.zeros(1 << _PART_BITS, dtype=np.uint8)
-        for batch in table.to_batches():
-            start = (batch["block"].to_numpy().astype(np.int64) << _BLOCK_BITS) & ((1 << _PART_BITS) - 1)
-            # What a batch has twice is in both columns, and may be in it any number of times.
-            for column, more in (("once", 1), ("again", times - 1)):
-                for first, places in zip(start.tolist(), batch[column]):
-                    at = np.frombuffer(places.as_buffer(), dtype="<u2")
-                    own = seen[first : first + (1 << _BLOCK_BITS)]
-                    own[at] = np.minimum(own[at] + more, times)
-        return pa.table({"part": pa.array([table["part"][0].as_py()], pa.int32()), "bits": pa.array([np.packbits(seen == times, bitorder="little").tobytes()], pa.binary())})
+        often = np.zeros((1 << _PART_BITS - _BLOCK_BITS, 1 << _BLOCK_BITS), dtype=bool)
+        blocks = table["block"].to_numpy()
+        order = np.argsort(blocks, kind="stable")
+        places, blocks = table["places"].to_pylist(), blocks[order]
+        starts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1]))
+        for block, own in zip(blocks[starts], np.split(order, starts[1:])):
+            at = np.frombuffer(b"".join([places[n] for n in own]), dtype="<u2")
+            often[block % len(often)] = np.bincount(at, minlength=1 << _BLOCK_BITS) >= times
+        return pa.table({"part": pa.array([table["part"][0].as_py()], pa.int32()), "bits": pa.array([np.packbits(often, bitorder="little").tobytes()], pa.binary())})
 
     return run
 
 
 class SeenTwice:
-    """The second filter of all batches that ``record`` made with the same ``bits`` and ``probes``.
+    """The filter of all batches that ``record`` made with the same ``bits``, ``probes`` and ``times``.
 
-    With ``times`` above 2 it has the hashes that occur so often, and those that one batch has twice.
+    With ``times`` above 2 it has the hashes that occur so often.
     """
 
     def __init__(self, recorded: DataFrame, bits: int, probes: int = 2, times: int = 2):

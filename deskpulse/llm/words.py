@@ -12,11 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SEGMENT_BYTES = 1 << 20
+SEGMENT_BYTES = 1 << 16  # so that a processor's cache holds what is worked on
 _INSIDE = np.ones(256, dtype=bool)
 _INSIDE[[9, 10, 11, 12, 13, 32]] = False
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _POSITIONS = 4096
 _WEIGHTS = np.random.default_rng(20240601).integers(1, 1 << 63, _POSITIONS, dtype=np.uint64) | np.uint64(1)
 _STEP = np.random.default_rng(7).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
@@ -67,7 +65,7 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def _segment(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    inside = _INSIDE[data]
+    inside = (data != 32) & (data - np.uint8(9) > 4)
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     text_starts = text_starts[text_starts < len(data)]
@@ -75,14 +73,16 @@ def _segment(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.
     starts = np.flatnonzero(first)
     if not len(starts):
         return np.zeros(0, dtype=np.uint64), starts
-    chars = np.flatnonzero(inside)
-    word_of = np.cumsum(first[chars]) - 1
-    place = chars - starts[word_of]
+    # White space behind a word counts as zeros at its end.
+    own, begin = slice(starts[0], None), starts - starts[0]
+    sizes = np.diff(begin, append=len(data) - starts[0])
+    place = np.arange(len(data) - starts[0]) - np.repeat(begin, sizes)
     weight = _WEIGHTS[place & (_POSITIONS - 1)]
-    if len(place) and place.max() >= _POSITIONS:
-        weight = weight * (2 * (place >> 12) + 1).astype(np.uint64)
-    value = (_LOWER[data[chars]].astype(np.uint64) + np.uint64(1)) * weight
-    return mix(np.add.reduceat(value, np.searchsorted(chars, starts))), starts
+    if sizes.max() > _POSITIONS:
+        weight *= (2 * (place >> 12) + 1).astype(np.uint64)
+    lower = data[own] + np.uint8(32) * (data[own] - np.uint8(65) < 26)
+    weight *= (lower.astype(np.uint16) + np.uint16(1)) * inside[own]
+    return mix(np.add.reduceat(weight, begin)), starts
 
 
 def shingle(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -186,6 +186,13 @@ def test_text_scores_learn_contexts_of_three_words(spark):
     assert all(score[5000 + n] > score[6000 + n] + 1.5 for n in range(4))
 
 
+def test_text_scores_keep_no_counts_on_disk(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "new_work_dir", lambda *_: f"file://{scratch_dir}/scores")
+    df = spark.createDataFrame([(n, "one two three four") for n in range(40)], "doc_id long, text string")
+    scored = suffix_tree.text_scores(df, F.lit(True))
+    assert sorted(os.listdir(f"{scratch_dir}/scores")) == ["texts", "tree"] and scored.count() == 40
+
+
 def test_files_are_read_by_several_tasks(spark, scratch_dir, empty):
     df = spark.range(200).selectExpr("id doc_id", "id page_id", "concat('http://example.org/', id) url", "repeat(cast(id as string), 50) html", "repeat(cast(id as string), 50) text")
     archived = archives.read_archives(archives.write_archives(df, f"file://{scratch_dir}/w", file_bytes=1500))

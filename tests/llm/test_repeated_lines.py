@@ -46,3 +46,11 @@ def test_filters_miss_no_repeated_hash(spark):
     batches = [record(np.concatenate([part, again[:500]]), 20) for part in np.split(single, 5)] + [record(np.repeat(again[500:], 2), 20), record(again[:0], 20)]
     seen = SeenTwice(spark.createDataFrame(pa.Table.from_batches(batches)).selectExpr(*(f"cast({c.split()[0]} as {c.split()[1]}) {c.split()[0]}" for c in COLUMNS.split(", "))), 20)
     assert seen.may_have(again).all() and seen.may_have(single).mean() < 0.01
+
+
+def test_filters_count_what_one_batch_repeats(spark):
+    rare, often = np.split(np.random.default_rng(2).integers(0, 1 << 63, 2000, dtype=np.uint64), 2)
+    batches = [record(np.concatenate([np.repeat(rare, 2), np.repeat(often, 3)]), 20, probes=1, times=4), record(np.concatenate([rare, often]), 20, probes=1, times=4)]
+    table = spark.createDataFrame(pa.Table.from_batches(batches)).selectExpr(*(f"cast({c.split()[0]} as {c.split()[1]}) {c.split()[0]}" for c in COLUMNS.split(", ")))
+    seen = SeenTwice(table, 20, probes=1, times=4)
+    assert seen.may_have(often).all() and seen.may_have(rare).mean() < 0.01
